@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 FAILURE_REASON_SCHEMA = StructType(
@@ -36,7 +37,10 @@ def failure_reasons(spark: SparkSession, path: str | None = None) -> DataFrame:
     The table is a handful of rows, so joins to it are broadcast.
     """
     if path is None:
-        return spark.createDataFrame(FAILURE_REASONS, FAILURE_REASON_SCHEMA)
+        # Built from literals inside the JVM (no Python rows to ship to executors).
+        names = FAILURE_REASON_SCHEMA.fieldNames()
+        rows = F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in FAILURE_REASONS])
+        return spark.range(1).select(F.inline(rows))
     return (
         spark.read.option("header", "true")
         .schema(StructType([*FAILURE_REASON_SCHEMA.fields, StructField("notes", StringType(), True)]))
