@@ -10,7 +10,7 @@ every rule except not_null; bounds are inclusive.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -84,14 +84,13 @@ RATE_COLUMNS = [
 ]
 
 
-def rate_bounds(merchant_health: DataFrame) -> DataFrame:
-    """Merchant-health rows with any rate below 0 or above 100 (null rates pass)."""
-    bad = reduce(lambda a, b: a | b, [_out_of_range(c, 0, 100) for c in RATE_COLUMNS])
-    return merchant_health.filter(bad).select("metric_date", "merchant_id", "currency", *RATE_COLUMNS)
+def rate_out_of_bounds() -> Column:
+    """A merchant-health row has a rate below 0 or above 100 (null rates pass)."""
+    return reduce(lambda a, b: a | b, [_out_of_range(c, 0, 100) for c in RATE_COLUMNS])
 
 
-def reconciliation(merchant_health: DataFrame) -> DataFrame:
-    """Merchant-health rows whose counts or values do not reconcile."""
+def does_not_reconcile() -> Column:
+    """A merchant-health row whose counts or values do not add up."""
     c = F.col
     bad = (
         (c("eligible_payment_attempts") != c("successful_transactions") + c("failed_transactions"))
@@ -102,7 +101,19 @@ def reconciliation(merchant_health: DataFrame) -> DataFrame:
         | (c("successful_payment_value") < 0)
         | (c("failed_payment_value") < 0)
     )
-    return merchant_health.filter(F.coalesce(bad, F.lit(False))).select(
+    return F.coalesce(bad, F.lit(False))
+
+
+def rate_bounds(merchant_health: DataFrame) -> DataFrame:
+    """Merchant-health rows with any rate below 0 or above 100 (null rates pass)."""
+    return merchant_health.filter(rate_out_of_bounds()).select(
+        "metric_date", "merchant_id", "currency", *RATE_COLUMNS
+    )
+
+
+def reconciliation(merchant_health: DataFrame) -> DataFrame:
+    """Merchant-health rows whose counts or values do not reconcile."""
+    return merchant_health.filter(does_not_reconcile()).select(
         "metric_date",
         "merchant_id",
         "currency",
@@ -135,8 +146,9 @@ class Rule:
     """One declared rule on a named table.
 
     ``rule_type`` is not_null, unique, accepted_values, relationships, range,
-    length, or a custom check name (whose failures are the rows of a
-    DataFrame given in ``custom``).
+    length, rate_bounds, reconciliation, unique_grain (over ``grain``), or a
+    custom check name (whose failures are the rows of a DataFrame given in
+    ``custom``).
     """
 
     table: str
@@ -148,6 +160,7 @@ class Rule:
     length: int | None = None
     parent: tuple[str, str] | None = None
     custom: str | None = None
+    grain: tuple[str, ...] = ()
 
     @property
     def rule_id(self) -> str:
@@ -155,10 +168,14 @@ class Rule:
         return ".".join(parts)
 
 
-ROW_RULES = ("not_null", "range", "length", "accepted_values")
+ROW_RULES = ("not_null", "range", "length", "accepted_values", "rate_bounds", "reconciliation")
 
 
 def _row_rule_failures(rule: Rule) -> Column:
+    if rule.rule_type == "rate_bounds":
+        return F.count_if(rate_out_of_bounds())
+    if rule.rule_type == "reconciliation":
+        return F.count_if(does_not_reconcile())
     c = F.col(rule.column)
     if rule.rule_type == "not_null":
         return F.count_if(c.isNull())
@@ -215,6 +232,8 @@ def check_suite(
             found = relationships(tables[r.table], r.column, tables[parent_table], key).agg(
                 F.coalesce(F.sum("row_count"), F.lit(0)).alias("r0")
             )
+        elif r.rule_type == "unique_grain":
+            found = unique_grain(tables[r.table], list(r.grain)).agg(F.count(F.lit(1)).alias("r0"))
         elif r.rule_type in ROW_RULES:
             continue
         else:
@@ -327,7 +346,7 @@ MART_RULES = [
     *_nn("merchant_health_daily", "metric_date", "merchant_id", "currency"),
     Rule("merchant_health_daily", "rate_bounds"),
     Rule("merchant_health_daily", "reconciliation"),
-    Rule("merchant_health_daily", "unique_grain"),
+    Rule("merchant_health_daily", "unique_grain", grain=("metric_date", "merchant_id", "currency")),
 ]
 
 STAR_RULES = [
@@ -345,15 +364,6 @@ STAR_RULES = [
 ]
 
 
-def merchant_health_checks(merchant_health: DataFrame) -> dict[str, DataFrame]:
-    """The three merchant-health tests, by rule type, for :func:`check_suite`."""
-    return {
-        "rate_bounds": rate_bounds(merchant_health),
-        "reconciliation": reconciliation(merchant_health),
-        "unique_grain": unique_grain(merchant_health, ["metric_date", "merchant_id", "currency"]),
-    }
-
-
 # --------------------------------------------------------------------------- violation reports
 
 

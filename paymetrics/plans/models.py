@@ -166,11 +166,7 @@ class Models:
         return dq.check_suite(self.intermediate_tables(), dq.INTERMEDIATE_RULES)
 
     def mart_checks(self) -> DataFrame:
-        return dq.check_suite(
-            self.mart_tables(),
-            dq.MART_RULES,
-            custom=dq.merchant_health_checks(self.merchant_health_daily),
-        )
+        return dq.check_suite(self.mart_tables(), dq.MART_RULES)
 
     def star_checks(self) -> DataFrame:
         return dq.check_suite(self.star_tables(), dq.STAR_RULES)
