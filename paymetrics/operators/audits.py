@@ -13,15 +13,28 @@ from paymetrics.operators.marts import MONEY_SUM
 from paymetrics.sources.schemas import CREATED_AT, FACT_KEYS
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's compact JSON (nulls written out): equal rows, equal digests.
+
+    Grouping by the 32-byte digest instead of every column keeps wide rows
+    (multi-KB payloads) out of the shuffle; a collision would need two
+    different rows with the same SHA-256.
+    """
+    return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+
+
 def duplicate_delivery_profile(df: DataFrame, table: str, key: str) -> DataFrame:
     """Repeated deliveries of one feed: row_count, distinct_keys, distinct_rows,
     repeated_rows and conflicting_keys (keys carrying two or more distinct rows).
 
-    Rows are first reduced to distinct rows with their multiplicity, then to
-    one row per key; both groupings are keyed by the record key, so the data
-    is shuffled once, and exact copies collapse in the map-side aggregation.
+    Rows are reduced to (key, row digest) with their multiplicity, then to one
+    row per key.  Both steps aggregate partially before their shuffle, so even
+    a row delivered an enormous number of times collapses inside the tasks
+    that read it.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    versions = df.select(F.col(key), row_digest(df).alias("__digest")).groupBy(key, "__digest").agg(
+        F.count(F.lit(1)).alias("__copies")
+    )
     per_key = versions.groupBy(key).agg(
         F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__versions")
     )
