@@ -174,6 +174,16 @@ def stored_day_counts(
     return reduce(DataFrame.unionByName, parts)
 
 
+def _writers(df: DataFrame) -> int:
+    """Write parallelism for a partitioned table: the session's shuffle width.
+
+    An explicit count keeps adaptive execution from coalescing the writers
+    into a few tasks that would each write many partition folders in turn;
+    hashing the partition columns still sends each value to one writer.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def publish(
     df: DataFrame,
     path: str,
@@ -183,14 +193,15 @@ def publish(
     """Materialize a mart, replacing earlier contents wholly.
 
     With ``partition_by`` the rows are hash-distributed by the partition
-    columns so each partition value is written by one task (few files), and
+    columns so each partition value is written by one task (one file per
+    value, many values written in parallel), and
     with ``cluster_by`` rows inside each file are sorted by those columns,
     led by the partition columns, so readers filtering on them skip row
     groups by their statistics.
     """
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.repartition(_writers(df), *partition_by)
     if cluster_by:
         out = out.sortWithinPartitions(*(partition_by or []), *cluster_by)
     writer = out.write.mode("overwrite")
@@ -207,7 +218,7 @@ def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> str:
     """Replace only the partitions of a published table that ``df`` has rows for."""
-    out = df.repartition(*partition_by)
+    out = df.repartition(_writers(df), *partition_by)
     if cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)
     (
