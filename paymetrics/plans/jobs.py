@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from paymetrics.operators import audits, events, kpis, star
 from paymetrics.operators import quality as dq
-from paymetrics.operators.staging import stage_payment_methods
 from paymetrics.plans import build
 from paymetrics.plans.models import Models
 from paymetrics.session import configure, new_work_dir
@@ -39,7 +38,7 @@ def _raw(spark: SparkSession, root: str) -> RawTables:
     return RawTables(spark, root)
 
 
-def latest_payment_day(spark: SparkSession, root: str) -> dt.date:
+def _latest_payment_day(spark: SparkSession, root: str) -> dt.date:
     """The last UTC day with a payment: the natural "today" of a daily run."""
     return _models(spark, root).stage_transactions.agg(F.max("transaction_date")).first()[0]
 
@@ -245,7 +244,7 @@ def adjustment_events(spark, root):
 
 def event_log_daily(spark, root, day: dt.date | None = None):
     raw = _raw(spark, root)
-    day = day or latest_payment_day(spark, root)
+    day = day or _latest_payment_day(spark, root)
     return events.event_log_daily(raw["transactions"], raw["refunds"], raw["disputes"], day)
 
 
@@ -352,14 +351,14 @@ def event_status_reconciliation(spark, root):
     return audits.event_status_reconciliation(m.stage_transactions, m.raw["payment_events"])
 
 
-def last_payment_instant(spark: SparkSession, root: str) -> dt.datetime:
+def _last_payment_instant(spark: SparkSession, root: str) -> dt.datetime:
     """The latest payment creation time: refunds after it are late restatements."""
     return _models(spark, root).stage_transactions.agg(F.max("transaction_created_at")).first()[0]
 
 
 def late_refund_restatement(spark, root, cutoff: dt.datetime | None = None):
     m = _models(spark, root)
-    cutoff = cutoff or last_payment_instant(spark, root)
+    cutoff = cutoff or _last_payment_instant(spark, root)
     return audits.late_refund_restatement(m.stage_transactions, m.stage_refunds, cutoff)
 
 
@@ -420,7 +419,7 @@ def daily_increment_load(spark, root, day=None, store=None, enforce: bool = Fals
     """Catch up every earlier day, then run the daily load of ``day`` (default:
     the latest payment day) and rebuild the marts over everything stored."""
     store = store or new_work_dir(spark, "daily")
-    day = day or latest_payment_day(spark, root)
+    day = day or _latest_payment_day(spark, root)
     facts = _facts(spark, root)
     first, _ = build.fact_range(facts)
     build.load_entities(spark, _entities(spark, root), store)
@@ -432,7 +431,7 @@ def daily_increment_load(spark, root, day=None, store=None, enforce: bool = Fals
 def daily_load_retry(spark, root, day=None, store=None):
     """Load D, D again, D+1, then D once more; report what is stored for D and D+1."""
     store = store or new_work_dir(spark, "retry")
-    day = day or (latest_payment_day(spark, root) - dt.timedelta(days=1))
+    day = day or (_latest_payment_day(spark, root) - dt.timedelta(days=1))
     nxt = day + dt.timedelta(days=1)
     facts = _facts(spark, root)
     for d in (day, day, nxt, day):
@@ -458,11 +457,6 @@ def incremental_mart_refresh(spark, root, day=None, store=None):
     return build.refresh_merchant_health(spark, store, mart_path, day)
 
 
-def eligible_payment_methods(spark, root):
-    """Payment methods with cleaned attributes (for snapshotting new payments)."""
-    return stage_payment_methods(_raw(spark, root)["payment_methods"])
-
-
 # --------------------------------------------------------------------------- streaming
 
 
