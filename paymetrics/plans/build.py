@@ -69,8 +69,8 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, e
     }
     models = Models(spark, raw)
     for name, table in staged.items():
-        models.__dict__[name] = table
-    models.__dict__["stage_customers"] = materialize(models.stage_customers, f"{root}/staging/stage_customers")
+        models.use(name, table)
+    models.use("stage_customers", materialize(models.stage_customers, f"{root}/staging/stage_customers"))
     run_checks("staging", models.staging_checks(), root, enforce)
     run_checks("intermediate", models.intermediate_checks(), root, enforce)
 
@@ -81,11 +81,11 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, e
             published[name] = publish_merchant_health(models.merchant_health_daily, path)
         else:
             published[name] = materialize(getattr(models, name), path)
-        models.__dict__[name] = published[name]
+        models.use(name, published[name])
     run_checks("marts", models.mart_checks(), root, enforce)
     for name in PUBLISHED_STAR:
         published[name] = materialize(getattr(models, name), f"{root}/marts/{name}")
-        models.__dict__[name] = published[name]
+        models.use(name, published[name])
     run_checks("star", models.star_checks(), root, enforce)
     return published
 
@@ -149,7 +149,7 @@ def rebuild_marts(spark: SparkSession, root: str, enforce: bool = True) -> dict[
             published[name] = publish_merchant_health(models.merchant_health_daily, path)
         else:
             published[name] = materialize(getattr(models, name), path)
-        models.__dict__[name] = published[name]
+        models.use(name, published[name])
     run_checks("marts", models.mart_checks(), root, enforce)
     return published
 

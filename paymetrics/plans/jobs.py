@@ -60,22 +60,27 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_transactions(spark, root):
+    """Payment attempts typed and cleaned, one row per delivered row."""
     return _models(spark, root).stage_transactions
 
 
 def stage_customers(spark, root):
+    """Customer snapshot with trimmed tokens and case-normalised attributes."""
     return _models(spark, root).stage_customers
 
 
 def stage_merchants(spark, root):
+    """Merchant snapshot with decimal fee, string MCC and cleaned attributes."""
     return _models(spark, root).stage_merchants
 
 
 def stage_refunds(spark, root):
+    """Refunds with timestamps, refund date and major-unit amount; strings as delivered."""
     return _models(spark, root).stage_refunds
 
 
 def stage_disputes(spark, root):
+    """Disputes with all times as timestamps; amount stays in minor units."""
     return _models(spark, root).stage_disputes
 
 
@@ -83,22 +88,27 @@ def stage_disputes(spark, root):
 
 
 def authorization_attempts(spark, root):
+    """Attempts that count for authorization, with success/failure flags and risk bucket."""
     return _models(spark, root).authorization_attempts
 
 
 def classified_failures(spark, root):
+    """Declines classified by the decline-code lookup."""
     return _models(spark, root).classified_failures
 
 
 def customer_daily_activity(spark, root):
+    """Decisive attempts, successes and declines per customer and UTC day."""
     return _models(spark, root).customer_daily_activity
 
 
 def refunds_by_transaction(spark, root):
+    """Refund count and refunded amount per payment."""
     return _models(spark, root).refunds_by_transaction
 
 
 def disputes_by_transaction(spark, root):
+    """Dispute count, first/latest time and lost disputes per payment."""
     return _models(spark, root).disputes_by_transaction
 
 
@@ -106,26 +116,32 @@ def disputes_by_transaction(spark, root):
 
 
 def card_auth_rates_daily(spark, root):
+    """Daily card authorization counts, rate and volume per country, brand and currency."""
     return _models(spark, root).card_auth_rates_daily
 
 
 def failure_opportunity_daily(spark, root):
+    """Failed and recoverable value per daily decline segment with Pareto shares of the day."""
     return _models(spark, root).failure_opportunity_daily
 
 
 def failure_opportunity_per_currency(spark, root):
+    """Failure opportunity with shares computed within each day and currency."""
     return _models(spark, root).failure_opportunity_per_currency
 
 
 def customer_payment_health(spark, root):
+    """Trailing 30-day attempts, successes and failures per customer and active day."""
     return _models(spark, root).customer_payment_health
 
 
 def merchant_health_daily(spark, root):
+    """Daily merchant health per currency with current merchant attributes."""
     return _models(spark, root).merchant_health_daily
 
 
 def monetization_daily(spark, root):
+    """Daily counts and volumes per status and currency, with refunds on the payment's day."""
     return _models(spark, root).monetization_daily
 
 
@@ -133,18 +149,22 @@ def monetization_daily(spark, root):
 
 
 def dim_customer(spark, root):
+    """Customer dimension with an active flag."""
     return _models(spark, root).dim_customer
 
 
 def dim_merchant(spark, root):
+    """Merchant dimension with an active flag and processing-fee band."""
     return _models(spark, root).dim_merchant
 
 
 def fact_transactions(spark, root):
+    """Transaction fact table of the star schema."""
     return _models(spark, root).fact_transactions
 
 
 def star_rollup(spark, root):
+    """Fact rolled up by month, customer segment, merchant tier and currency."""
     m = _models(spark, root)
     return star.star_rollup(m.fact_transactions, m.dim_customer, m.dim_merchant, m.dim_date)
 
@@ -153,58 +173,72 @@ def star_rollup(spark, root):
 
 
 def merchant_health_rate_bounds(spark, root):
+    """Merchant-health rows with a rate outside 0-100."""
     return dq.rate_bounds(_models(spark, root).merchant_health_daily)
 
 
 def merchant_health_reconciliation(spark, root):
+    """Merchant-health rows whose counts or values do not reconcile."""
     return dq.reconciliation(_models(spark, root).merchant_health_daily)
 
 
 def merchant_health_grain_check(spark, root):
+    """Repeated (date, merchant, currency) keys in merchant health."""
     return dq.unique_grain(_models(spark, root).merchant_health_daily, ["metric_date", "merchant_id", "currency"])
 
 
 def not_null_violations(spark, root):
+    """Null rows per column that staging declares not null."""
     return dq.not_null_report(_models(spark, root).staging_tables())
 
 
 def unique_violations(spark, root):
+    """Key values that occur more than once in the staged tables."""
     return dq.unique_report(_models(spark, root).staging_tables())
 
 
 def accepted_values_violations(spark, root):
+    """Status values outside their declared domains."""
     return dq.accepted_values_report(_models(spark, root).staging_tables())
 
 
 def relationship_violations(spark, root):
+    """Refund and dispute parents that match no staged payment."""
     return dq.relationships_report(_models(spark, root).staging_tables())
 
 
 def range_violations(spark, root):
+    """Rows outside the declared numeric ranges."""
     return dq.range_report(_models(spark, root).staging_tables())
 
 
 def length_violations(spark, root):
+    """Cleaned currencies that are not three characters long."""
     return dq.length_report(_models(spark, root).stage_transactions, "currency", 3)
 
 
 def raw_check_suite(spark, root):
+    """Key rules on the raw payments, gating staging."""
     return _models(spark, root).raw_checks()
 
 
 def staging_check_suite(spark, root):
+    """All declared staging rules, gating the intermediate models."""
     return _models(spark, root).staging_checks()
 
 
 def intermediate_check_suite(spark, root):
+    """Declared rules of the intermediate models, gating the marts."""
     return _models(spark, root).intermediate_checks()
 
 
 def mart_check_suite(spark, root):
+    """Declared mart rules including the three merchant-health tests."""
     return _models(spark, root).mart_checks()
 
 
 def star_check_suite(spark, root):
+    """Key and foreign-key rules of the star schema."""
     return _models(spark, root).star_checks()
 
 
@@ -212,37 +246,45 @@ def star_check_suite(spark, root):
 
 
 def activity_profile(spark, root):
+    """Span, daily volume, next day to load and success share of the payment history."""
     return events.activity_profile(_models(spark, root).stage_transactions)
 
 
 def eligible_entities(spark, root):
+    """Active merchants, methods of active customers, and customers holding one."""
     m = _models(spark, root)
     return events.eligible_entities(m.stage_customers, m.stage_merchants, m.raw["payment_methods"])
 
 
 def snapshot_attributes(spark, root):
+    """Payments stamped with their merchant's and method's current attributes."""
     m = _models(spark, root)
     return events.snapshot_attributes(m.stage_transactions, m.stage_merchants, m.raw["payment_methods"])
 
 
 def refundable_payments(spark, root):
+    """Payments open to a refund (succeeded)."""
     return events.adjustable_payments(_models(spark, root).stage_transactions, "refund")
 
 
 def disputable_payments(spark, root):
+    """Payments open to a dispute (succeeded card payments)."""
     return events.adjustable_payments(_models(spark, root).stage_transactions, "dispute")
 
 
 def payment_lifecycle_events(spark, root):
+    """Two or three lifecycle events per payment with compact JSON payloads."""
     return events.payment_events(_raw(spark, root)["transactions"])
 
 
 def adjustment_events(spark, root):
+    """One event per refund and dispute with the parent's parties; unknown parents fail the job."""
     raw = _raw(spark, root)
     return events.adjustment_events(raw["refunds"], raw["disputes"], raw["transactions"])
 
 
 def event_log_daily(spark, root, day: dt.date | None = None):
+    """A day's event log with repeatable ids, in time order (default: latest payment day)."""
     raw = _raw(spark, root)
     day = day or _latest_payment_day(spark, root)
     return events.event_log_daily(raw["transactions"], raw["refunds"], raw["disputes"], day)
@@ -252,31 +294,37 @@ def event_log_daily(spark, root, day: dt.date | None = None):
 
 
 def payment_overview(spark, root, start=None, end=None, currencies=None):
+    """Headline KPIs per currency from the monetization mart."""
     mon = kpis.restrict(_models(spark, root).monetization_daily, "metric_date", start, end, currencies)
     return kpis.payment_overview(mon)
 
 
 def payment_trend_daily(spark, root, start=None, end=None, currencies=None):
+    """Daily attempts, successes and success rate across currencies."""
     mon = kpis.restrict(_models(spark, root).monetization_daily, "metric_date", start, end, currencies)
     return kpis.payment_trend_daily(mon)
 
 
 def authorization_by_country(spark, root, start=None, end=None, currencies=None):
+    """Card authorization rate by merchant country."""
     ma1 = kpis.restrict(_models(spark, root).card_auth_rates_daily, "transaction_date", start, end, currencies)
     return kpis.authorization_by(ma1, "merchant_country")
 
 
 def authorization_by_brand(spark, root, start=None, end=None, currencies=None):
+    """Card authorization rate by card brand."""
     ma1 = kpis.restrict(_models(spark, root).card_auth_rates_daily, "transaction_date", start, end, currencies)
     return kpis.authorization_by(ma1, "card_brand")
 
 
 def authorization_by_method(spark, root, start=None, end=None, currencies=None):
+    """Authorization rate by payment method type over all eligible attempts."""
     fact = kpis.restrict(_models(spark, root).fact_transactions, "transaction_date", start, end, currencies)
     return kpis.authorization_by(fact, "payment_method_type", from_fact=True)
 
 
 def failure_code_ranking(spark, root, k=DEFAULT_TOP_K, start=None, end=None, currencies=None):
+    """Top k decline codes by failed value per currency with Pareto share."""
     m = _models(spark, root)
     ma2 = kpis.restrict(m.failure_opportunity_daily, "transaction_date", start, end, currencies)
     return kpis.failure_code_ranking(ma2, k, m.failure_reasons)
@@ -285,6 +333,7 @@ def failure_code_ranking(spark, root, k=DEFAULT_TOP_K, start=None, end=None, cur
 def merchant_failed_value_top(
     spark, root, k=DEFAULT_TOP_K, start=None, end=None, currencies=None, tiers=None, risks=None
 ):
+    """Top k merchants by failed value per currency, optionally for some tiers and risk categories."""
     mh = kpis.restrict(
         _models(spark, root).merchant_health_daily, "metric_date", start, end, currencies,
         merchant_tier=tiers, risk_category=risks,
@@ -293,37 +342,44 @@ def merchant_failed_value_top(
 
 
 def merchant_auth_rate_histogram(spark, root, start=None, end=None, currencies=None):
+    """Merchants per ten-point authorization-rate bucket."""
     mh = kpis.restrict(_models(spark, root).merchant_health_daily, "metric_date", start, end, currencies)
     return kpis.merchant_auth_rate_histogram(mh)
 
 
 def refund_rate_by_category(spark, root, start=None, end=None, currencies=None):
+    """Refund rate of successful payments by merchant category."""
     mh = kpis.restrict(_models(spark, root).merchant_health_daily, "metric_date", start, end, currencies)
     return kpis.refund_rate_by_category(mh)
 
 
 def dispute_rate_by_tier(spark, root, start=None, end=None, currencies=None):
+    """Dispute and lost-dispute rates by merchant tier."""
     mh = kpis.restrict(_models(spark, root).merchant_health_daily, "metric_date", start, end, currencies)
     return kpis.dispute_rate_by_tier(mh)
 
 
 def customer_friction_daily(spark, root, start=None, end=None):
+    """Repeat failers and customers without recent success per day."""
     ch = kpis.restrict(_models(spark, root).customer_payment_health, "transaction_date", start, end)
     return kpis.customer_friction_daily(ch)
 
 
 def customer_friction_by_segment(spark, root, start=None, end=None):
+    """Friction customer-days per customer segment."""
     m = _models(spark, root)
     ch = kpis.restrict(m.customer_payment_health, "transaction_date", start, end)
     return kpis.customer_friction_by_segment(ch, m.dim_customer)
 
 
 def rolling_failure_distribution(spark, root, start=None, end=None):
+    """Customer-days per trailing 30-day failure count."""
     ch = kpis.restrict(_models(spark, root).customer_payment_health, "transaction_date", start, end)
     return kpis.rolling_failure_distribution(ch)
 
 
 def rolling_success_trend(spark, root, start=None, end=None):
+    """Daily trailing 30-day successes and attempts across active customers."""
     ch = kpis.restrict(_models(spark, root).customer_payment_health, "transaction_date", start, end)
     return kpis.rolling_success_trend(ch)
 
@@ -332,21 +388,25 @@ def rolling_success_trend(spark, root, start=None, end=None):
 
 
 def duplicate_delivery_report(spark, root):
+    """Repeated rows and conflicting keys per fact feed."""
     raw = _raw(spark, root)
     return audits.duplicate_delivery_report({t: raw[t] for t in FACT_TABLES})
 
 
 def late_arrival_report(spark, root):
+    """Rows that arrived after their creation day, per feed and day."""
     raw = _raw(spark, root)
     return audits.late_arrival_report({t: raw[t] for t in FACT_TABLES})
 
 
 def cross_midnight_events(spark, root):
+    """Payment events dated after their payment's UTC day."""
     raw = _raw(spark, root)
     return audits.cross_midnight_events(raw["payment_events"], raw["transactions"])
 
 
 def event_status_reconciliation(spark, root):
+    """Payments whose latest event disagrees with their latest status."""
     m = _models(spark, root)
     return audits.event_status_reconciliation(m.stage_transactions, m.raw["payment_events"])
 
@@ -357,12 +417,14 @@ def _last_payment_instant(spark: SparkSession, root: str) -> dt.datetime:
 
 
 def late_refund_restatement(spark, root, cutoff: dt.datetime | None = None):
+    """Monetization refund volume restated by refunds after a cutoff (default: last payment time)."""
     m = _models(spark, root)
     cutoff = cutoff or _last_payment_instant(spark, root)
     return audits.late_refund_restatement(m.stage_transactions, m.stage_refunds, cutoff)
 
 
 def mart_totals_reconciliation(spark, root):
+    """Mart totals checked against their inputs."""
     m = _models(spark, root)
     return audits.mart_totals_reconciliation(
         m.stage_transactions,
@@ -385,12 +447,14 @@ def mart_totals_reconciliation(spark, root):
 
 
 def publish_merchant_health(spark, root, store: str | None = None):
+    """Merchant health stored partitioned by date and clustered, read back."""
     store = store or new_work_dir(spark, "publish")
     mh = _models(spark, root).merchant_health_daily
     return build.publish_merchant_health(mh, f"{store}/marts/merchant_health_daily")
 
 
 def baseline_full_build(spark, root, store: str | None = None, enforce: bool = False):
+    """Load everything wholesale, build and check every layer, report published row counts."""
     store = store or new_work_dir(spark, "full-build")
     return build.baseline_full_build(spark, _raw(spark, root).all(), store, enforce)
 

@@ -24,6 +24,11 @@ class Models:
         self.spark = spark
         self.raw = raw
 
+    def use(self, name: str, table: DataFrame) -> DataFrame:
+        """Serve ``name`` from ``table`` (for example its stored copy) from now on."""
+        self.__dict__[name] = table
+        return table
+
     @classmethod
     def from_root(cls, spark: SparkSession, root: str) -> "Models":
         """Models over the raw tables stored as ``<root>/<table>.parquet``."""
