@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paymetrics.functions import clean_lower, clean_upper
 from paymetrics.functions.time import NS_PER_DAY
 from paymetrics.operators.intermediate import CANCELED, DECLINED, REQUIRES_ACTION, SUCCEEDED
+from paymetrics.operators.joins import join_dimension
 
 EVENT_COLUMNS = [
     "event_type",
@@ -272,9 +273,10 @@ def snapshot_attributes(txn: DataFrame, merchants: DataFrame, methods: DataFrame
 
     Payments whose merchant or method is unknown are left out (inner joins).
     A null issuer becomes 'UNKNOWN', which never equals a merchant country, so
-    it counts as cross-border.  The merchant join is where a hot merchant
-    concentrates rows; adaptive execution broadcasts the merchant table when
-    it is small and otherwise splits the skewed partition.
+    it counts as cross-border.  Both joins go through
+    :func:`~paymetrics.operators.joins.join_dimension`: a dimension of checked
+    small size is broadcast, a larger one is salted so that a hot merchant or
+    method is spread over many tasks.
     """
     m = merchants.select("merchant_id", "mcc", "merchant_country", "settlement_currency")
     pm = methods.select(
@@ -284,9 +286,8 @@ def snapshot_attributes(txn: DataFrame, merchants: DataFrame, methods: DataFrame
         clean_lower("card_funding").alias("card_funding"),
         F.coalesce(clean_upper("issuer_country"), F.lit("UNKNOWN")).alias("issuer_country"),
     )
-    joined = txn.select("transaction_id", "merchant_id", "payment_method_id").join(
-        m, "merchant_id", "inner"
-    ).join(pm, "payment_method_id", "inner")
+    payments = txn.select("transaction_id", "merchant_id", "payment_method_id")
+    joined = join_dimension(join_dimension(payments, m, "merchant_id"), pm, "payment_method_id")
     same = F.col("issuer_country") == F.col("merchant_country")
     return joined.select(
         "transaction_id",

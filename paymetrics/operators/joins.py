@@ -1,0 +1,48 @@
+"""Joining a large fact table to a dimension keyed by a possibly hot key.
+
+A merchant (or any key) may carry a large share of all payments.  A plain
+shuffle join would send all of that merchant's payments to one task, so:
+
+* a dimension whose row count is at most ``max_broadcast_rows`` is broadcast
+  (the count is taken first, so the broadcast size is checked, not assumed);
+* a larger dimension is joined on ``(key, salt)``: each fact row gets a salt
+  from a hash of its columns and its row position (so even repeated copies of
+  one row spread out), and each dimension row is repeated once per salt value.
+  A hot key is then spread over ``salt_buckets`` tasks.  Every salt value
+  finds the same dimension row, so the result does not depend on which salt a
+  row gets; Spark treats the position-based salt as nondeterministic and
+  reruns a whole stage rather than mixing task attempts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+DEFAULT_SALT_BUCKETS = 32
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """``fact.join(dim, key, how)`` for a dimension with one row per key.
+
+    ``how`` is 'inner' or 'left' (every fact row is kept at most once either
+    way, because the dimension is unique on ``key``).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    if dim.count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), key, how)
+    salt = F.pmod(
+        F.xxhash64(*[F.col(c) for c in fact.columns], F.monotonically_increasing_id()), F.lit(salt_buckets)
+    )
+    salted_fact = fact.withColumn("__salt", salt.cast("int"))
+    salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_fact.join(salted_dim, [key, "__salt"], how).drop("__salt")

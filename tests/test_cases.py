@@ -233,3 +233,19 @@ def test_per_currency_shares_never_mix_currencies(spark):
     mixed = {r.currency: r.failed_value_share_of_day for r in m.failure_opportunity_daily.collect()}
     assert per_currency == {"EUR": Decimal("100.00"), "USD": Decimal("100.00")}
     assert mixed == {"EUR": Decimal("25.00"), "USD": Decimal("75.00")}
+
+
+def test_salted_dimension_join_equals_plain_join(spark):
+    from paymetrics.operators.joins import join_dimension
+
+    # One hot merchant holding most payments, plus repeated copies of one row.
+    fact = spark.createDataFrame(
+        [(f"p{i}", "hot" if i % 4 else f"m{i % 7}") for i in range(400)] + [("copy", "hot")] * 50,
+        "transaction_id string, merchant_id string",
+    )
+    dim = spark.createDataFrame([("hot", "FR")] + [(f"m{i}", "DE") for i in range(7)],
+                                "merchant_id string, merchant_country string")
+    plain = sorted(fact.join(dim, "merchant_id", "left").collect())
+    salted = sorted(join_dimension(fact, dim, "merchant_id", "left", max_broadcast_rows=0, salt_buckets=8).collect())
+    broadcast = sorted(join_dimension(fact, dim, "merchant_id", "left").collect())
+    assert salted == plain == broadcast
