@@ -86,8 +86,8 @@ FAILURE_GRAIN = [
 def failure_opportunity(failures: DataFrame, per_currency: bool = False) -> DataFrame:
     """Failed and recoverable value per daily decline segment, with Pareto shares.
 
-    Shares divide by the total failed value of the day (all currencies, as
-    the standard definition) or, with ``per_currency``, of the day and
+    Shares divide by the total failed value of the day (all currencies
+    together, the default) or, with ``per_currency``, of the day and
     currency.  The running sum orders by failed value descending, ties broken
     by the remaining grain columns ascending with nulls first, so the result
     is repeatable.  Both windows share one partitioning (one exchange); a
