@@ -43,12 +43,22 @@ def _sign(c: Column) -> Column:
     return F.when(c < 0, F.lit(-1)).otherwise(F.lit(1))
 
 
+INTEGER = "decimal(38,0)"
+
+
 def _round_half_away_div(num: Column, den: Column) -> Column:
-    """round(num / den) to an integer, halves away from zero; num, den integral."""
-    a = F.abs(num)
-    b = F.abs(den)
-    q = F.call_function("div", a * F.lit(2) + b, b * F.lit(2))
-    return q * _sign(num) * _sign(den)
+    """round(num / den) to an integer, halves away from zero; num, den integral.
+
+    Works in ``decimal(38,0)`` throughout: ``floor(n / d)`` is taken as
+    ``(n - n % d) / d``, an exact division, so no step is limited to a long
+    or rounded by a decimal division's scale.
+    """
+    a = F.abs(num.cast(INTEGER))
+    b = F.abs(den.cast(INTEGER))
+    n = (a * F.lit(2) + b).cast(INTEGER)
+    d = (b * F.lit(2)).cast(INTEGER)
+    q = ((n - n % d) / d).cast(INTEGER)
+    return (q * _sign(num) * _sign(den)).cast(INTEGER)
 
 
 def exact_pct(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
@@ -61,8 +71,7 @@ def exact_pct(numerator: Column | str, denominator: Column | str, places: int =
     b = F.nullif(to_cents(denominator), F.lit(0))
     scale = 10 ** (places + 2)
     units = _round_half_away_div(a * F.lit(scale).cast("decimal(20,0)"), b)
-    value = (units.cast("decimal(38,0)") / F.lit(10**places)).cast(f"decimal(38,{places})")
-    return value
+    return (units / F.lit(10**places)).cast(f"decimal(38,{places})")
 
 
 def money_share_pct(numerator: Column | str, denominator: Column | str) -> Column:
@@ -75,7 +84,7 @@ def money_share_pct(numerator: Column | str, denominator: Column | str) -> Colum
     b = F.nullif(to_cents(denominator), F.lit(0))
     nano = _round_half_away_div(a * F.lit(1_000_000_000).cast("decimal(20,0)"), b)
     hundredths = _round_half_away_div(nano, F.lit(100_000))
-    return (hundredths.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
+    return (hundredths / F.lit(100)).cast("decimal(38,2)")
 
 
 def _round2(v: Column) -> Column:
