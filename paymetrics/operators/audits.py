@@ -71,7 +71,7 @@ def late_arrival_profile(df: DataFrame, table: str, created: str) -> DataFrame:
     """
     created_date = ns_to_date(created)
     arrival_date = ns_to_date("record_created_at")
-    delay = F.col("record_created_at") - F.col(created)
+    delay = F.try_subtract(F.col("record_created_at"), F.col(created))
     return (
         df.groupBy(created_date.alias("created_date"))
         .agg(

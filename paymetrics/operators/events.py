@@ -96,8 +96,9 @@ def payment_events(
     p = F.col("processing_time_ms")
     status = clean_lower("status")
     currency = clean_upper("currency")
-    at_end = t + p * F.lit(NS_PER_MS)
-    at_mid = t + p * F.lit(550_000)
+    # try_ arithmetic: an absurd processing time yields a null time, not a failed job.
+    at_end = F.try_add(t, F.try_multiply(p, F.lit(NS_PER_MS)))
+    at_mid = F.try_add(t, F.try_multiply(p, F.lit(550_000)))
     created = _event(
         "payment_intent.created",
         t,
