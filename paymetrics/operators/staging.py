@@ -87,7 +87,7 @@ def stage_merchants(raw: DataFrame) -> DataFrame:
     return raw.select(
         "merchant_id",
         F.col("mcc").cast("string").alias("mcc"),
-        F.col("processing_fee_pct").cast("decimal(18,9)").alias("processing_fee_pct"),
+        F.col("processing_fee_pct").try_cast("decimal(18,9)").alias("processing_fee_pct"),
         "data_version",
         strip_unicode("merchant_name_token").alias("merchant_name_token"),
         clean_lower("merchant_category").alias("merchant_category"),
