@@ -39,3 +39,23 @@ def test_money_percentages_match_decimal_arithmetic(spark, pairs):
             else:
                 assert share == _share(a, b), (a, b)
                 assert pct == _pct(a, b), (a, b)
+
+
+# Unicode White_Space characters (the set Java's (?U)\s matches), plus letters.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
+TEXT = st.text(alphabet=st.sampled_from(list(WHITE_SPACE) + list("aBcDé_ 1")), max_size=12)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(TEXT, min_size=40, max_size=40))
+def test_cleaning_strips_unicode_white_space_and_is_idempotent(spark, values):
+    from pyspark.sql import functions as F
+
+    from paymetrics.functions import clean_lower, strip_unicode
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = df.select(strip_unicode("s").alias("a"), clean_lower(clean_lower("s")).alias("b"),
+                    F.lower(strip_unicode("s")).alias("c")).collect()
+    for v, row in zip(values, got):
+        assert row.a == v.strip(WHITE_SPACE)
+        assert row.b == row.c
