@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymetrics.functions import exact_pct, pct_times_first
+from paymetrics.functions import exact_pct, pct_divide_first, pct_times_first
 
 
 def restrict(
@@ -305,6 +305,9 @@ def rolling_success_trend(customer_health: DataFrame) -> DataFrame:
 
 __all__ = [
     "authorization_by",
+    "failure_recoverability_mix",
+    "merchant_scorecard",
+    "payment_status_mix_daily",
     "customer_friction_by_segment",
     "customer_friction_daily",
     "dispute_rate_by_tier",
@@ -318,3 +321,95 @@ __all__ = [
     "rolling_failure_distribution",
     "rolling_success_trend",
 ]
+
+
+# --------------------------------------------------------------------------- dashboard extras
+
+STATUS_SHARES = [
+    ("successful_transactions", "successful_share"),
+    ("requires_payment_method_transactions", "requires_payment_method_share"),
+    ("requires_action_transactions", "requires_action_share"),
+    ("canceled_transactions", "canceled_share"),
+    ("processing_transactions", "processing_share"),
+]
+
+
+def payment_status_mix_daily(monetization: DataFrame) -> DataFrame:
+    """Per day across currencies: attempts per status and each status's share of all attempts.
+
+    Only counts are added across currencies.  Rows with a null or unknown
+    status count in the total but in no status, so shares may sum below 1.
+    """
+    grouped = monetization.groupBy("metric_date").agg(
+        F.sum("total_transactions").alias("total_transactions"),
+        *[F.sum(c).alias(c) for c, _ in STATUS_SHARES],
+    )
+    return grouped.select(
+        "metric_date",
+        "total_transactions",
+        *[c for c, _ in STATUS_SHARES],
+        *[_share(c, "total_transactions").alias(s) for c, s in STATUS_SHARES],
+    )
+
+
+def failure_recoverability_mix(failure_opportunity: DataFrame) -> DataFrame:
+    """Declines per currency and recoverability class with their share of the currency's failed value.
+
+    Unmapped codes form their own (null) class.  The share is an exact money
+    percentage within the currency, so currencies are never mixed.
+    """
+    per_class = failure_opportunity.groupBy("currency", "failure_recoverability").agg(
+        F.sum("failed_transaction_count").alias("failed_transaction_count"),
+        F.sum("failed_payment_value").cast("decimal(38,2)").alias("failed_payment_value"),
+        F.sum("recoverable_payment_value").cast("decimal(38,2)").alias("recoverable_payment_value"),
+    )
+    total = F.sum("failed_payment_value").over(Window.partitionBy("currency"))
+    return per_class.select(
+        "currency",
+        "failure_recoverability",
+        "failed_transaction_count",
+        "failed_payment_value",
+        "recoverable_payment_value",
+        exact_pct(F.col("failed_payment_value"), total).alias("share_of_failed_value_pct"),
+    )
+
+
+def merchant_scorecard(merchant_health: DataFrame) -> DataFrame:
+    """One row per merchant and currency over the period: volumes, counts and rates.
+
+    Rates are recomputed from the summed counts with the merchant-health
+    formula ((a / b) x 100, rounded to 2 places, null on a zero denominator);
+    attributes are the merchant's current ones (null for unknown merchants).
+    """
+    counts = [
+        "total_transactions",
+        "eligible_payment_attempts",
+        "successful_transactions",
+        "failed_transactions",
+        "refunded_transactions",
+        "disputed_transactions",
+        "lost_dispute_transactions",
+    ]
+    values = ["attempted_payment_value", "successful_payment_value", "failed_payment_value"]
+    grouped = merchant_health.groupBy("merchant_id", "currency").agg(
+        F.max("merchant_tier").alias("merchant_tier"),
+        F.max("merchant_category").alias("merchant_category"),
+        F.max("risk_category").alias("risk_category"),
+        F.count(F.lit(1)).alias("active_days"),
+        *[F.sum(c).alias(c) for c in counts],
+        *[F.sum(v).cast("decimal(38,2)").alias(v) for v in values],
+    )
+    return grouped.select(
+        "merchant_id",
+        "currency",
+        "merchant_tier",
+        "merchant_category",
+        "risk_category",
+        "active_days",
+        *counts,
+        *values,
+        pct_divide_first("successful_transactions", "eligible_payment_attempts").alias("authorization_rate_pct"),
+        pct_divide_first("refunded_transactions", "successful_transactions").alias("refund_rate_pct"),
+        pct_divide_first("disputed_transactions", "successful_transactions").alias("dispute_rate_pct"),
+        pct_divide_first("lost_dispute_transactions", "successful_transactions").alias("lost_dispute_rate_pct"),
+    )

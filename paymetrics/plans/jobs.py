@@ -552,3 +552,27 @@ def streaming_daily_load(spark, root, store=None):
             spark, source, raw["refunds"], f"{store}/payments", f"{store}/monetization", f"{store}/checkpoint"
         )
     return result
+
+
+# --------------------------------------------------------------------------- dashboard extras
+
+
+def payment_status_mix_daily(spark, root, start=None, end=None, currencies=None):
+    """Daily attempts per status across currencies, with each status's share."""
+    mon = kpis.restrict(_models(spark, root).monetization_daily, "metric_date", start, end, currencies)
+    return kpis.payment_status_mix_daily(mon)
+
+
+def failure_recoverability_mix(spark, root, start=None, end=None, currencies=None):
+    """Declined value per currency and recoverability class, with its share of the currency."""
+    ma2 = kpis.restrict(_models(spark, root).failure_opportunity_daily, "transaction_date", start, end, currencies)
+    return kpis.failure_recoverability_mix(ma2)
+
+
+def merchant_scorecard(spark, root, start=None, end=None, currencies=None, tiers=None, risks=None):
+    """Per merchant and currency over the period: volumes, counts and recomputed rates."""
+    mh = kpis.restrict(
+        _models(spark, root).merchant_health_daily, "metric_date", start, end, currencies,
+        merchant_tier=tiers, risk_category=risks,
+    )
+    return kpis.merchant_scorecard(mh)

@@ -1039,6 +1039,53 @@ STREAMING_DAILY_LOAD_SQL = with_models(
     "transaction_volume, successful_payment_volume, refund_volume FROM monetization_daily"
 )
 
+# --------------------------------------------------------------------------- dashboard extras
+
+_MIX = [("successful_transactions", "successful_share"),
+        ("requires_payment_method_transactions", "requires_payment_method_share"),
+        ("requires_action_transactions", "requires_action_share"),
+        ("canceled_transactions", "canceled_share"),
+        ("processing_transactions", "processing_share")]
+
+PAYMENT_STATUS_MIX_DAILY_SQL = (
+    "SELECT metric_date, CAST(sum(total_transactions) AS BIGINT) AS total_transactions, "
+    + ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c, _ in _MIX) + ", "
+    + ", ".join(f"CAST(sum({c}) AS DOUBLE) / CAST(sum(total_transactions) AS DOUBLE) AS {s}" for c, s in _MIX)
+    + " FROM monetization_daily GROUP BY metric_date"
+)
+
+FAILURE_RECOVERABILITY_MIX_SQL = f"""
+WITH per_class AS (
+  SELECT currency, failure_recoverability, CAST(sum(failed_transaction_count) AS BIGINT) AS failed_transaction_count,
+    CAST(sum(failed_payment_value) AS DECIMAL(38,2)) AS failed_payment_value,
+    CAST(sum(recoverable_payment_value) AS DECIMAL(38,2)) AS recoverable_payment_value
+  FROM failure_opportunity_daily GROUP BY currency, failure_recoverability
+), totals AS (SELECT *, sum(failed_payment_value) OVER (PARTITION BY currency) AS total FROM per_class)
+SELECT currency, failure_recoverability, failed_transaction_count, failed_payment_value, recoverable_payment_value,
+  {_exact_pct('failed_payment_value', 'total')} AS share_of_failed_value_pct
+FROM totals
+"""
+
+_SCORE_COUNTS = ["total_transactions", "eligible_payment_attempts", "successful_transactions", "failed_transactions",
+                 "refunded_transactions", "disputed_transactions", "lost_dispute_transactions"]
+_SCORE_VALUES = ["attempted_payment_value", "successful_payment_value", "failed_payment_value"]
+
+MERCHANT_SCORECARD_SQL = (
+    "WITH g AS (SELECT merchant_id, currency, max(merchant_tier) AS merchant_tier, "
+    "max(merchant_category) AS merchant_category, max(risk_category) AS risk_category, count(*) AS active_days, "
+    + ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in _SCORE_COUNTS) + ", "
+    + ", ".join(f"CAST(sum({v}) AS DECIMAL(38,2)) AS {v}" for v in _SCORE_VALUES)
+    + " FROM merchant_health_daily GROUP BY merchant_id, currency) "
+    "SELECT merchant_id, currency, merchant_tier, merchant_category, risk_category, active_days, "
+    + ", ".join(_SCORE_COUNTS + _SCORE_VALUES) + ", "
+    + f"{_rate('successful_transactions', 'eligible_payment_attempts', True)} AS authorization_rate_pct, "
+    + f"{_rate('refunded_transactions', 'successful_transactions', True)} AS refund_rate_pct, "
+    + f"{_rate('disputed_transactions', 'successful_transactions', True)} AS dispute_rate_pct, "
+    + f"{_rate('lost_dispute_transactions', 'successful_transactions', True)} AS lost_dispute_rate_pct "
+    "FROM g"
+)
+
+
 # --------------------------------------------------------------------------- registry
 
 REFERENCE_SQL: dict[str, str] = {
@@ -1113,4 +1160,7 @@ REFERENCE_SQL: dict[str, str] = {
     "streaming_daily_load": STREAMING_DAILY_LOAD_SQL,
     "publish_merchant_health": _model("merchant_health_daily"),
     "incremental_mart_refresh": _model("merchant_health_daily"),
+    "payment_status_mix_daily": with_models(PAYMENT_STATUS_MIX_DAILY_SQL),
+    "failure_recoverability_mix": with_models(FAILURE_RECOVERABILITY_MIX_SQL),
+    "merchant_scorecard": with_models(MERCHANT_SCORECARD_SQL),
 }
