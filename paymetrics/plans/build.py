@@ -9,6 +9,7 @@ pruning into Parquet scans.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from paymetrics.operators.marts import merchant_health
 from paymetrics.operators.staging import stage_disputes, stage_merchants, stage_refunds, stage_transactions
 from paymetrics.plans.models import Models
 from paymetrics.sources import storage
+from paymetrics.sources.raw import row_counts
 from paymetrics.sources.schemas import CREATED_AT, ENTITY_TABLES, FACT_TABLES, RAW_SCHEMAS
 
 MERCHANT_HEALTH_PARTITION = ["metric_date"]
@@ -39,6 +41,18 @@ def materialize(df: DataFrame, path: str, partition_by=None, cluster_by=None) ->
     return storage.read_published(df.sparkSession, path, df)
 
 
+def materialize_all(tables: dict[str, tuple], parallel: int = 4) -> dict[str, DataFrame]:
+    """Materialize independent tables concurrently: ``name -> (df, path[, partition_by, cluster_by])``.
+
+    Each write is its own Spark job, submitted from its own thread, so the
+    scheduler can run the tasks of several small jobs side by side instead of
+    leaving executors idle between them.  A failure in any write is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = {name: pool.submit(materialize, *spec) for name, spec in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_checks(layer: str, suite: DataFrame, root: str, enforce: bool) -> DataFrame:
     """Store a suite's results under ``checks/<layer>``; stop the build on failure if ``enforce``."""
     stored = materialize(suite, f"{root}/checks/{layer}")
@@ -52,48 +66,47 @@ def publish_merchant_health(mh: DataFrame, path: str) -> DataFrame:
     return materialize(mh, path, MERCHANT_HEALTH_PARTITION, MERCHANT_HEALTH_CLUSTER)
 
 
+def _mart_specs(models: Models, root: str) -> dict[str, tuple]:
+    specs = {name: (getattr(models, name), f"{root}/marts/{name}") for name in PUBLISHED_MARTS}
+    mh = specs["merchant_health_daily"]
+    specs["merchant_health_daily"] = (*mh, MERCHANT_HEALTH_PARTITION, MERCHANT_HEALTH_CLUSTER)
+    return specs
+
+
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, enforce: bool = True) -> dict[str, DataFrame]:
     """Stage, check, and build intermediate models, marts and star over ``raw``.
 
     Each layer's check suite runs before the next layer is built; with
     ``enforce`` any failing rule raises :class:`~paymetrics.operators.quality.QualityGateError`
     and nothing further is built.  All marts are rebuilt in full (late refunds
-    and disputes restate older days).  Returns the published tables, read back.
+    and disputes restate older days).  Tables of one layer are written
+    concurrently.  Returns the published tables, read back.
     """
     run_checks("raw", dq.check_suite({"transactions": raw["transactions"]}, dq.RAW_RULES), root, enforce)
-    staged = {
-        "stage_transactions": materialize(stage_transactions(raw["transactions"]), f"{root}/staging/stage_transactions"),
-        "stage_merchants": materialize(stage_merchants(raw["merchants"]), f"{root}/staging/stage_merchants"),
-        "stage_refunds": materialize(stage_refunds(raw["refunds"]), f"{root}/staging/stage_refunds"),
-        "stage_disputes": materialize(stage_disputes(raw["disputes"]), f"{root}/staging/stage_disputes"),
-    }
     models = Models(spark, raw)
+    staged = materialize_all(
+        {name: (df, f"{root}/staging/{name}") for name, df in models.staging_tables().items()}
+    )
     for name, table in staged.items():
         models.use(name, table)
-    models.use("stage_customers", materialize(models.stage_customers, f"{root}/staging/stage_customers"))
     run_checks("staging", models.staging_checks(), root, enforce)
     run_checks("intermediate", models.intermediate_checks(), root, enforce)
 
-    published: dict[str, DataFrame] = {}
-    for name in PUBLISHED_MARTS:
-        path = f"{root}/marts/{name}"
-        if name == "merchant_health_daily":
-            published[name] = publish_merchant_health(models.merchant_health_daily, path)
-        else:
-            published[name] = materialize(getattr(models, name), path)
-        models.use(name, published[name])
+    published = materialize_all(_mart_specs(models, root))
+    for name, table in published.items():
+        models.use(name, table)
     run_checks("marts", models.mart_checks(), root, enforce)
-    for name in PUBLISHED_STAR:
-        published[name] = materialize(getattr(models, name), f"{root}/marts/{name}")
-        models.use(name, published[name])
+    star_tables = materialize_all(
+        {name: (getattr(models, name), f"{root}/marts/{name}") for name in PUBLISHED_STAR}
+    )
+    for name, table in star_tables.items():
+        models.use(name, table)
     run_checks("star", models.star_checks(), root, enforce)
-    return published
+    return {**published, **star_tables}
 
 
 def published_counts(published: dict[str, DataFrame]) -> DataFrame:
     """table_name, row_count of each published table."""
-    from paymetrics.sources.raw import row_counts
-
     return row_counts(published)
 
 
@@ -142,14 +155,9 @@ def load_entities(spark: SparkSession, entities: dict[str, DataFrame], root: str
 def rebuild_marts(spark: SparkSession, root: str, enforce: bool = True) -> dict[str, DataFrame]:
     """Rebuild every mart in full from everything stored, then run the mart checks."""
     models = Models(spark, storage.stored_raw(spark, root))
-    published: dict[str, DataFrame] = {}
-    for name in PUBLISHED_MARTS:
-        path = f"{root}/marts/{name}"
-        if name == "merchant_health_daily":
-            published[name] = publish_merchant_health(models.merchant_health_daily, path)
-        else:
-            published[name] = materialize(getattr(models, name), path)
-        models.use(name, published[name])
+    published = materialize_all(_mart_specs(models, root))
+    for name, table in published.items():
+        models.use(name, table)
     run_checks("marts", models.mart_checks(), root, enforce)
     return published
 
