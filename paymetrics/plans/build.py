@@ -139,10 +139,12 @@ def fact_range(facts: dict[str, DataFrame]) -> tuple[dt.date, dt.date]:
 def backfill_days(
     spark: SparkSession, facts: dict[str, DataFrame], root: str, start: dt.date, end: dt.date
 ) -> DataFrame:
-    """Load ``start``..``end`` of every fact feed, one write per feed, and
-    report rows stored per (table, day), 0 for cleared days."""
-    for table, df in facts.items():
-        storage.backfill(spark, df, root, table, start, end)
+    """Load ``start``..``end`` of every fact feed, one write per feed (the
+    feeds concurrently), and report rows stored per (table, day), 0 for
+    cleared days."""
+    with ThreadPoolExecutor(max_workers=max(1, len(facts))) as pool:
+        for f in [pool.submit(storage.backfill, spark, df, root, t, start, end) for t, df in facts.items()]:
+            f.result()
     return storage.stored_day_counts(spark, root, list(facts), start, end)
 
 

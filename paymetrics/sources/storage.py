@@ -17,6 +17,7 @@ overwrite a path that the same job is reading.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -247,11 +248,19 @@ def stored_raw(spark: SparkSession, root: str) -> StoredTables:
 
 
 def land_and_load_day(spark: SparkSession, sources: dict[str, DataFrame], root: str, day: dt.date) -> None:
-    """Land and load one day of every given fact feed (``sources`` maps table -> all rows)."""
-    for table, df in sources.items():
+    """Land and load one day of every given fact feed (``sources`` maps table -> all rows).
+
+    The feeds are independent, so each is landed and loaded from its own thread.
+    """
+
+    def one(table: str, df: DataFrame) -> None:
         land(day_batch(df, table, day), root, table, day)
         replace_day(spark, root, table, day)
 
+    with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
+        for f in [pool.submit(one, t, df) for t, df in sources.items()]:
+            f.result()
+
 
 __all__ = [
     "backfill",
