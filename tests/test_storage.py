@@ -4,9 +4,14 @@ day-by-day loads, and the incremental refresh equals a full rebuild."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from compare import diff
 from paymetrics.operators import quality as dq
+from paymetrics.operators.events import payment_events
 from paymetrics.plans import build
 from paymetrics.plans.models import Models
 from paymetrics.sources import storage
@@ -28,9 +33,6 @@ def _facts(spark):
     )
     refunds = table(spark, "refunds", {"refund_id": "r1", "transaction_id": "a", "refund_created_at": ns(dt.datetime(2025, 9, 2, 9))})
     disputes = table(spark, "disputes", {"dispute_id": "d1", "transaction_id": "b", "dispute_created_at": ns(dt.datetime(2025, 9, 2, 9))})
-    from paymetrics.operators.events import payment_events
-    from pyspark.sql import functions as F
-
     evts = payment_events(txn).withColumn("event_id", F.concat(F.lit("evt_"), F.col("event_type"), F.col("object_id")))
     evts = evts.select(*storage.RAW_SCHEMAS["payment_events"].fieldNames())
     return {"transactions": txn, "refunds": refunds, "disputes": disputes, "payment_events": evts}
@@ -105,8 +107,6 @@ def test_publish_partitions_and_clusters(spark, scratch):
     stored = build.publish_merchant_health(m.merchant_health_daily, path)
     assert diff(stored.columns, stored.collect(), m.merchant_health_daily.columns,
                 m.merchant_health_daily.collect()) is None
-    import os
-
     local = path.removeprefix("file:")
     assert sorted(p for p in os.listdir(local) if p.startswith("metric_date=")) == [
         "metric_date=2025-09-01", "metric_date=2025-09-02"]
@@ -115,7 +115,22 @@ def test_publish_partitions_and_clusters(spark, scratch):
 def test_quality_gate_stops_the_build(spark, scratch):
     facts = _facts(spark)
     raw = facts | {"merchants": table(spark, "merchants", {}), "customers": table(spark, "customers", {})}
-    import pytest
-
     with pytest.raises(dq.QualityGateError, match="transactions.unique.transaction_id"):
         build.build_warehouse(spark, raw, scratch, enforce=True)
+
+
+def test_event_date_accepts_time_types_and_rejects_others(spark):
+    df = spark.createDataFrame(
+        [(ns(dt.datetime(2025, 9, 1, 23, 59)), dt.datetime(2025, 9, 1, 23, 59), dt.date(2025, 9, 1), "x")],
+        "n long, t timestamp, d date, s string",
+    )
+    for column in ("n", "t", "d"):
+        assert storage.with_event_date(df, column).first()["load_date"] == D
+    for column in ("s", "missing"):
+        with pytest.raises(ValueError):
+            storage.with_event_date(df, column)
+
+
+def test_missing_landing_is_an_error(spark, scratch):
+    with pytest.raises(Exception):
+        storage.replace_day(spark, scratch, "transactions", D)
