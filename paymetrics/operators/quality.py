@@ -3,8 +3,8 @@
 Each check returns its violations and passes when there are none.  A suite
 evaluates many rules at once: every row-level rule on a table (not-null,
 range, length, accepted values) is fused into a single aggregation over that
-table, so a suite scans each table once for them; key uniqueness and
-foreign-key rules add one grouped aggregation or anti join each.  Nulls pass
+table, so a suite scans each table once for them; a key's uniqueness rule and
+all foreign keys pointing at it share one grouping of the key values.  Nulls pass
 every rule except not_null; bounds are inclusive.
 """
 
@@ -224,15 +224,18 @@ def check_suite(
             *[_row_rule_failures(r).alias(f"r{i}") for i, r in enumerate(table_rules)]
         )
         parts.append(_result_rows(fused, table_rules))
+    keyed: dict[tuple[str, str], list[Rule]] = {}
     for r in rules:
         if r.rule_type == "unique":
-            found = unique(tables[r.table], r.column).agg(F.count(F.lit(1)).alias("r0"))
+            keyed.setdefault((r.table, r.column), []).append(r)
         elif r.rule_type == "relationships":
-            parent_table, key = r.parent
-            found = relationships(tables[r.table], r.column, tables[parent_table], key).agg(
-                F.coalesce(F.sum("row_count"), F.lit(0)).alias("r0")
-            )
-        elif r.rule_type == "unique_grain":
+            keyed.setdefault(r.parent, []).append(r)
+    for (table, key), key_rules in keyed.items():
+        parts.append(_result_rows(_key_checks(tables, table, key, key_rules), key_rules))
+    for r in rules:
+        if r.rule_type in ("unique", "relationships"):
+            continue
+        if r.rule_type == "unique_grain":
             found = unique_grain(tables[r.table], list(r.grain)).agg(F.count(F.lit(1)).alias("r0"))
         elif r.rule_type in ROW_RULES:
             continue
@@ -246,6 +249,41 @@ def check_suite(
     )
 
 
+def _key_checks(tables: dict[str, DataFrame], table: str, key: str, rules: list[Rule]) -> DataFrame:
+    """Uniqueness of ``table.key`` and every foreign key pointing at it, in one grouping.
+
+    The key column and each child's foreign-key column are stacked, tagged by
+    source, and counted per key value: a unique rule fails for values seen
+    twice or more in the parent, a relationship for child rows whose value
+    has no parent row.  The key values are shuffled once, however many
+    children point at them, and partial aggregation collapses repeats first.
+    """
+    parent = tables[table]
+    key_type = parent.schema[key].dataType
+    sources = [parent.select(F.col(key).alias("__k"), F.lit(0).alias("__src"))]
+    children = [r for r in rules if r.rule_type == "relationships"]
+    for i, r in enumerate(children, start=1):
+        sources.append(
+            tables[r.table].select(F.col(r.column).cast(key_type).alias("__k"), F.lit(i).alias("__src"))
+        )
+    counts = (
+        reduce(DataFrame.unionByName, sources)
+        .filter(F.col("__k").isNotNull())
+        .groupBy("__k")
+        .agg(*[F.count_if(F.col("__src") == i).alias(f"__n{i}") for i in range(len(children) + 1)])
+    )
+    measures = []
+    for i, r in enumerate(rules):
+        if r.rule_type == "unique":
+            measures.append(F.count_if(F.col("__n0") > 1).alias(f"r{i}"))
+        else:
+            n = children.index(r) + 1
+            measures.append(
+                F.coalesce(F.sum(F.when(F.col("__n0") == 0, F.col(f"__n{n}"))), F.lit(0)).alias(f"r{i}")
+            )
+    return counts.agg(*measures)
+
+
 class QualityGateError(RuntimeError):
     """A check suite failed, so the next layer must not be built."""
 
