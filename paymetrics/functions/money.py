@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(21,2)"
@@ -87,6 +87,30 @@ def money_share_pct(numerator: Column | str, denominator: Column | str) -> Colum
     return (hundredths / F.lit(100)).cast("decimal(38,2)")
 
 
+def with_money_share_pct(df: DataFrame, name: str, numerator: Column | str, denominator: Column | str) -> DataFrame:
+    """``df`` plus column ``name`` = :func:`money_share_pct` of the two money columns.
+
+    The intermediate integers (cents, the 9-place quotient) are separate
+    projected columns, each computed once; written as one nested expression
+    every rounding step would repeat its operands and the generated code
+    would grow past what whole-stage code generation compiles.
+    """
+    staged = (
+        df.withColumn("__num_cents", to_cents(numerator))
+        .withColumn("__den_cents", F.nullif(to_cents(denominator), F.lit(0)))
+        .withColumn(
+            "__nano",
+            _round_half_away_div(
+                F.col("__num_cents") * F.lit(1_000_000_000).cast("decimal(20,0)"), F.col("__den_cents")
+            ),
+        )
+        .withColumn("__hundredths", _round_half_away_div(F.col("__nano"), F.lit(100_000)))
+    )
+    return staged.withColumn(name, (F.col("__hundredths") / F.lit(100)).cast("decimal(38,2)")).drop(
+        "__num_cents", "__den_cents", "__nano", "__hundredths"
+    )
+
+
 def _round2(v: Column) -> Column:
     return F.round(v * F.lit(100.0)) / F.lit(100.0)
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymetrics.functions import money_share_pct, pct_divide_first, pct_times_first
+from paymetrics.functions import pct_divide_first, pct_times_first
+from paymetrics.functions.money import with_money_share_pct
 from paymetrics.operators.intermediate import (
     CANCELED,
     DECLINED,
@@ -106,21 +107,19 @@ def failure_opportunity(failures: DataFrame, per_currency: bool = False) -> Data
     running = day.orderBy(
         F.col("failed_payment_value").desc(), *[F.col(c).asc_nulls_first() for c in ties]
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("failed_payment_value").over(day)
-    return segments.select(
+    framed = segments.select(
         *FAILURE_GRAIN,
         "failed_transaction_count",
         "failed_payment_value",
         "recoverable_transaction_count",
         "recoverable_payment_value",
-        money_share_pct("recoverable_payment_value", "failed_payment_value").alias(
-            "recoverable_failure_pct"
-        ),
-        money_share_pct(F.col("failed_payment_value"), total).alias("failed_value_share_of_day"),
-        money_share_pct(F.sum("failed_payment_value").over(running), total).alias(
-            "cumulative_failed_value_share_of_day"
-        ),
+        F.sum("failed_payment_value").over(day).alias("__day_total"),
+        F.sum("failed_payment_value").over(running).alias("__running"),
     )
+    framed = with_money_share_pct(framed, "recoverable_failure_pct", "recoverable_payment_value", "failed_payment_value")
+    framed = with_money_share_pct(framed, "failed_value_share_of_day", "failed_payment_value", "__day_total")
+    framed = with_money_share_pct(framed, "cumulative_failed_value_share_of_day", "__running", "__day_total")
+    return framed.drop("__day_total", "__running")
 
 
 # --------------------------------------------------------------------------- MA3
