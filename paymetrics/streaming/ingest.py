@@ -122,11 +122,17 @@ def stream_daily_load(
     staged_refunds = stage_refunds(refunds)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        _store_batch(batch, batch_id, store)
-        dates = [
-            r[0]
-            for r in batch.select(ns_to_date("transaction_created_at").alias("d")).distinct().collect()
-        ]
+        # The micro-batch is read twice (stored, then its dates listed), so keep
+        # it for the duration of this call; its size is bounded by the trigger.
+        batch.persist()
+        try:
+            _store_batch(batch, batch_id, store)
+            dates = [
+                r[0]
+                for r in batch.select(ns_to_date("transaction_created_at").alias("d")).distinct().collect()
+            ]
+        finally:
+            batch.unpersist()
         if not dates:
             return
         stored = read_streamed_payments(spark, store).filter(F.col("transaction_date").isin(dates))
