@@ -307,6 +307,7 @@ __all__ = [
     "authorization_by",
     "failure_recoverability_mix",
     "merchant_scorecard",
+    "payment_method_mix_daily",
     "payment_status_mix_daily",
     "customer_friction_by_segment",
     "customer_friction_daily",
@@ -413,3 +414,33 @@ def merchant_scorecard(merchant_health: DataFrame) -> DataFrame:
         pct_divide_first("disputed_transactions", "successful_transactions").alias("dispute_rate_pct"),
         pct_divide_first("lost_dispute_transactions", "successful_transactions").alias("lost_dispute_rate_pct"),
     )
+
+
+METHOD_MIX_GRAIN = ["transaction_date", "payment_method_type", "card_funding", "currency"]
+
+
+def payment_method_mix_daily(fact: DataFrame) -> DataFrame:
+    """Per day, method type, card funding and currency: attempts, successes, rate and volumes.
+
+    Reads the authorization fact (every eligible attempt, cards or not); the
+    rate multiplies first like the card mart's, and money stays per currency.
+    """
+    return (
+        fact.groupBy(*METHOD_MIX_GRAIN)
+        .agg(
+            F.count(F.lit(1)).alias("eligible_transactions"),
+            F.sum("is_successful").alias("successful_transactions"),
+            F.sum("amount").cast("decimal(31,2)").alias("total_payment_volume"),
+            F.sum(F.when(F.col("is_successful") == 1, F.col("amount")).otherwise(F.lit(0).cast("decimal(21,2)")))
+            .cast("decimal(31,2)")
+            .alias("successful_payment_volume"),
+        )
+        .select(
+            *METHOD_MIX_GRAIN,
+            "eligible_transactions",
+            "successful_transactions",
+            pct_times_first("successful_transactions", "eligible_transactions").alias("authorization_rate"),
+            "total_payment_volume",
+            "successful_payment_volume",
+        )
+    )

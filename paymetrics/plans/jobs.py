@@ -576,3 +576,9 @@ def merchant_scorecard(spark, root, start=None, end=None, currencies=None, tiers
         merchant_tier=tiers, risk_category=risks,
     )
     return kpis.merchant_scorecard(mh)
+
+
+def payment_method_mix_daily(spark, root, start=None, end=None, currencies=None):
+    """Daily eligible attempts, successes, rate and volume per method type, card funding and currency."""
+    fact = kpis.restrict(_models(spark, root).fact_transactions, "transaction_date", start, end, currencies)
+    return kpis.payment_method_mix_daily(fact)

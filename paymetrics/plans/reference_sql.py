@@ -1086,6 +1086,16 @@ MERCHANT_SCORECARD_SQL = (
 )
 
 
+PAYMENT_METHOD_MIX_DAILY_SQL = """
+SELECT transaction_date, payment_method_type, card_funding, currency,
+  count(*) AS eligible_transactions, CAST(sum(is_successful) AS BIGINT) AS successful_transactions,
+  """ + _rate("sum(is_successful)", "count(*)") + """ AS authorization_rate,
+  CAST(sum(amount) AS DECIMAL(31,2)) AS total_payment_volume,
+  CAST(sum(CASE WHEN is_successful = 1 THEN amount ELSE 0 END) AS DECIMAL(31,2)) AS successful_payment_volume
+FROM fact_transactions GROUP BY ALL
+"""
+
+
 # --------------------------------------------------------------------------- registry
 
 REFERENCE_SQL: dict[str, str] = {
@@ -1163,4 +1173,5 @@ REFERENCE_SQL: dict[str, str] = {
     "payment_status_mix_daily": with_models(PAYMENT_STATUS_MIX_DAILY_SQL),
     "failure_recoverability_mix": with_models(FAILURE_RECOVERABILITY_MIX_SQL),
     "merchant_scorecard": with_models(MERCHANT_SCORECARD_SQL),
+    "payment_method_mix_daily": with_models(PAYMENT_METHOD_MIX_DAILY_SQL),
 }

@@ -15,7 +15,7 @@ LAZY_REPORTS = [
     "failure_code_ranking", "merchant_failed_value_top", "staging_check_suite", "mart_check_suite",
     "payment_lifecycle_events", "adjustment_events", "event_status_reconciliation", "duplicate_delivery_report",
     "late_refund_restatement", "snapshot_attributes", "eligible_entities", "customer_friction_by_segment",
-    "merchant_scorecard", "failure_recoverability_mix", "payment_status_mix_daily",
+    "merchant_scorecard", "failure_recoverability_mix", "payment_status_mix_daily", "payment_method_mix_daily",
 ]
 
 
