@@ -246,3 +246,22 @@ def mart_totals_reconciliation(
         .agg(F.max("expected").alias("expected"), F.max("actual").alias("actual"))
         .withColumn("passed", F.col("expected") == F.col("actual"))
     )
+
+
+def latest_payment_versions(txn: DataFrame) -> DataFrame:
+    """One staged row per payment id: its highest ``data_version``.
+
+    Re-sent payments carry a later version with their final status; repeated
+    deliveries are exact copies.  The pick orders by data_version, then
+    record_last_updated (nulls lowest), then the row's remaining values, so
+    it is deterministic; ``max_by`` aggregates partially before the shuffle,
+    so a payment delivered very many times collapses inside each task.
+    """
+    others = [c for c in txn.columns if c not in ("data_version", "record_last_updated")]
+    order = F.struct(
+        F.col("data_version").isNotNull(), "data_version",
+        F.col("record_last_updated").isNotNull(), "record_last_updated",
+        *others,
+    )
+    picked = txn.groupBy("transaction_id").agg(F.max_by(F.struct(*txn.columns), order).alias("__row"))
+    return picked.select(*[F.col(f"__row.{c}").alias(c) for c in txn.columns])

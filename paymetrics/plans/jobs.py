@@ -582,3 +582,8 @@ def payment_method_mix_daily(spark, root, start=None, end=None, currencies=None)
     """Daily eligible attempts, successes, rate and volume per method type, card funding and currency."""
     fact = kpis.restrict(_models(spark, root).fact_transactions, "transaction_date", start, end, currencies)
     return kpis.payment_method_mix_daily(fact)
+
+
+def latest_payment_versions(spark, root):
+    """One staged row per payment at its highest data_version (repeats and older versions removed)."""
+    return audits.latest_payment_versions(_models(spark, root).stage_transactions)

@@ -1096,6 +1096,22 @@ FROM fact_transactions GROUP BY ALL
 """
 
 
+LATEST_PAYMENT_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY data_version DESC NULLS LAST,
+    record_last_updated DESC NULLS LAST, customer_id DESC NULLS LAST, merchant_id DESC NULLS LAST,
+    payment_method_id DESC NULLS LAST, amount_minor DESC NULLS LAST, cardholder_present DESC NULLS LAST,
+    mcc DESC NULLS LAST, is_cross_border DESC NULLS LAST, risk_score DESC NULLS LAST,
+    processing_time_ms DESC NULLS LAST, transaction_created_at DESC NULLS LAST, transaction_date DESC NULLS LAST,
+    amount DESC NULLS LAST, currency DESC NULLS LAST, payment_method_type DESC NULLS LAST,
+    card_brand DESC NULLS LAST, card_funding DESC NULLS LAST, authorization_method DESC NULLS LAST,
+    merchant_country DESC NULLS LAST, issuer_country DESC NULLS LAST, capture_method DESC NULLS LAST,
+    status DESC NULLS LAST, failure_code DESC NULLS LAST, record_created_at DESC NULLS LAST,
+    source_system DESC NULLS LAST) AS rn
+  FROM stage_transactions
+) WHERE rn = 1
+"""
+
 # --------------------------------------------------------------------------- registry
 
 REFERENCE_SQL: dict[str, str] = {
@@ -1174,4 +1190,5 @@ REFERENCE_SQL: dict[str, str] = {
     "failure_recoverability_mix": with_models(FAILURE_RECOVERABILITY_MIX_SQL),
     "merchant_scorecard": with_models(MERCHANT_SCORECARD_SQL),
     "payment_method_mix_daily": with_models(PAYMENT_METHOD_MIX_DAILY_SQL),
+    "latest_payment_versions": with_models(LATEST_PAYMENT_VERSIONS_SQL),
 }

@@ -16,6 +16,7 @@ LAZY_REPORTS = [
     "payment_lifecycle_events", "adjustment_events", "event_status_reconciliation", "duplicate_delivery_report",
     "late_refund_restatement", "snapshot_attributes", "eligible_entities", "customer_friction_by_segment",
     "merchant_scorecard", "failure_recoverability_mix", "payment_status_mix_daily", "payment_method_mix_daily",
+    "latest_payment_versions",
 ]
 
 
