@@ -249,3 +249,16 @@ def test_salted_dimension_join_equals_plain_join(spark):
     salted = sorted(join_dimension(fact, dim, "merchant_id", "left", max_broadcast_rows=0, salt_buckets=8).collect())
     broadcast = sorted(join_dimension(fact, dim, "merchant_id", "left").collect())
     assert salted == plain == broadcast
+
+
+def test_latest_versions_keep_one_row_per_payment(spark):
+    from paymetrics.operators.audits import latest_payment_versions
+
+    m = models(spark, transactions=[
+        {"transaction_id": "a", "status": "processing", "data_version": 1},
+        {"transaction_id": "a", "status": "succeeded", "data_version": 2},
+        {"transaction_id": "a", "status": "succeeded", "data_version": 2},  # a repeated delivery
+        {"transaction_id": "b", "status": "canceled", "data_version": None},
+    ])
+    got = {r.transaction_id: (r.status, r.data_version) for r in latest_payment_versions(m.stage_transactions).collect()}
+    assert got == {"a": ("succeeded", 2), "b": ("canceled", None)}
