@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from .language_id import language_of, learn_languages
 from .packing import pack_documents
+from .quality_rules import filter_quality
+from .simhash import near_duplicates
+from .url_filter import Rule, judge_urls, matching_rule, with_url_parts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +43,36 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = learn_languages(documents.where("not held_out"))
     found = documents.select("doc_id", "held_out", language_of(F.col("text"), profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and group of near duplicates: three-word shingles, at most two differing bits."""
+    groups = near_duplicates(table(spark, folder, "documents"), shingle=3, distance=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and whether it is kept: long enough, not repetitive, and usual for its language and source."""
+    judged = filter_quality(table(spark, folder, "documents"))
+    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
+        (~base_failed & F.col("usual")).alias("kept"), "failed",
+    )
+
+
+#: Sites whose verdict is settled.
+SITE_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page's URL; the pages that a site rule settles are the labels to learn from."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    labelled = with_url_parts(pages).select("url", matching_rule(SITE_RULES)["verdict"].alias("verdict")).where("verdict is not null")
+    return judge_urls(pages, labelled, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "block_probability")
