@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .language_id import language_of, learn_languages
 from .packing import pack_documents
 from .quality_rules import filter_quality
+from .secrets import scan_secrets
 from .simhash import near_duplicates
 from .url_filter import Rule, judge_urls, matching_rule, with_url_parts
 
@@ -76,3 +77,16 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url")
     labelled = with_url_parts(pages).select("url", matching_rule(SITE_RULES)["verdict"].alias("verdict")).where("verdict is not null")
     return judge_urls(pages, labelled, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of each document.  A source counts as owner, its texts in one language as a repository."""
+    repository = F.concat_ws("/", "source", "lang")
+    found = scan_secrets(table(spark, folder, "documents"), repository=repository)
+    spans = lambda kept: F.array_join(F.transform(kept, lambda item: F.concat_ws(":", item["kind"], item["start"], item["end"])), ",")
+    of = lambda *kinds: F.filter("secrets", lambda item: item["kind"].isin(*kinds))
+    number = lambda kind: F.size(of(kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(spans(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        spans(F.col("secrets")).alias("spans"), F.size(F.filter("secrets", lambda item: item["live"])).alias("n_live"),
+    )

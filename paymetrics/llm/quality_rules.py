@@ -6,7 +6,6 @@ language and source, give the range of the usual documents there, and a document
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
