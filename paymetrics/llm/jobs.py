@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontamination import find_benchmark
 from .language_id import language_of, learn_languages
 from .packing import pack_documents
 from .quality_rules import filter_quality
@@ -18,6 +19,9 @@ from .secrets import scan_secrets
 from .simhash import near_duplicates
 from .url_filter import Rule, judge_urls, matching_rule, with_url_parts
 
+#: A document leaks a benchmark item if it aligns with this share of it.
+LEAKED_SHARE = 0.4
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -90,3 +94,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", number("assign"), number("access"), number("hex"), F.sha2(spans(of("assign", "access", "hex")), 256).alias("base_sha256"),
         spans(F.col("secrets")).alias("spans"), F.size(F.filter("secrets", lambda item: item["live"])).alias("n_live"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that align with a large share of a benchmark item."""
+    return find_benchmark(table(spark, folder, "documents"), table(spark, folder, "benchmark"), least_share=LEAKED_SHARE)
