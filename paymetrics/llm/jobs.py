@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from .decontamination import find_benchmark
 from .language_id import language_of, learn_languages
+from .language_model import score_texts, train_trie
 from .packing import pack_documents
+from .quality_classifier import classify_quality
 from .quality_rules import filter_quality
 from .secrets import scan_secrets
 from .simhash import near_duplicates
+from .token_counts import count_section_tokens
 from .url_filter import Rule, judge_urls, matching_rule, with_url_parts
 
 #: A document leaks a benchmark item if it aligns with this share of it.
@@ -99,3 +102,24 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that align with a large share of a benchmark item."""
     return find_benchmark(table(spark, folder, "documents"), table(spark, folder, "benchmark"), least_share=LEAKED_SHARE)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality from its text and site; the source is the host and a language in it a path."""
+    documents = table(spark, folder, "documents")
+    judged = classify_quality(documents, table(spark, folder, "labels"), host="source", path="lang")
+    return judged.withColumn("kept", F.col("quality") >= 0.5)
+
+
+def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of each line of the documents; a token that crosses lines counts for the first."""
+    return count_section_tokens(table(spark, folder, "documents"), rank_file(), crossing="first")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    documents = table(spark, folder, "documents")
+    trie = train_trie(documents.where(~held_out))
+    scored = score_texts(documents, trie)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(trie.tokens).cast("long").alias("train_tokens"), "base_score", "score")
