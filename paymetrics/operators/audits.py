@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -129,13 +130,13 @@ EVENT_STATUS = {
 def event_status_reconciliation(txn: DataFrame, raw_events: DataFrame) -> DataFrame:
     """Payments whose latest status disagrees with their latest lifecycle event.
 
-    The payment's status is that of its highest ``data_version``; its terminal
+    The payment's status is that of its highest ``data_version`` (nulls lowest); its terminal
     event is the latest non-created payment-intent event (ties by event type
     ascending).  Both sides are reduced with ``max_by``/``min_by`` aggregates,
     which aggregate partially before the shuffle.
     """
     payments = txn.groupBy("transaction_id").agg(
-        F.max_by("status", "data_version").alias("payment_status")
+        F.max_by("status", F.struct(F.col("data_version").isNotNull(), "data_version")).alias("payment_status")
     )
     mapping = F.create_map(*[F.lit(x) for kv in EVENT_STATUS.items() for x in kv])
     terminal = (
@@ -163,8 +164,11 @@ def late_refund_restatement(txn: DataFrame, refunds: DataFrame, cutoff) -> DataF
 
     ``refund_volume_before`` counts only refunds created at or before
     ``cutoff``; rows where the two differ are the ones a late refund restated.
+    A cutoff without a time zone is in UTC.
     Both versions come from one aggregation of the refunds per payment.
     """
+    if cutoff.tzinfo is None:
+        cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
     before_cut = F.col("refund_created_at") <= F.lit(cutoff).cast("timestamp")
     per_payment = refunds.groupBy("transaction_id").agg(
         F.round(F.sum(F.when(before_cut, F.col("refund_amount"))), 2).alias("before"),

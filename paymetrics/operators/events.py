@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from paymetrics.functions import clean_lower, clean_upper
 from paymetrics.functions.time import NS_PER_DAY
 from paymetrics.operators.intermediate import CANCELED, DECLINED, REQUIRES_ACTION, SUCCEEDED
-from paymetrics.operators.joins import join_dimension
 
 EVENT_COLUMNS = [
     "event_type",
@@ -155,8 +154,9 @@ def adjustment_events(
     """One event per refund row and per dispute row, with the parent's parties.
 
     Payload strings are as delivered.  A refund or dispute whose parent
-    payment is unknown makes the job fail (``raise_error``), so no partial
-    event log is ever produced.
+    payment is unknown makes the job fail, whatever is read of the result, so
+    no partial event log is ever produced.  Only payments that have a refund
+    or dispute are looked up.
     """
     refunds = raw_refunds.select(
         F.lit("refund.created").alias("event_type"),
@@ -184,15 +184,13 @@ def adjustment_events(
             F.col("dispute_reason").alias("reason"),
         ).alias("payload_json"),
     )
-    parties = payment_parties(raw_txn).withColumn("__known", F.lit(True))
-    joined = refunds.unionByName(disputes).join(parties, "transaction_id", "left")
-    checked = joined.withColumn(
-        "customer_id",
-        F.when(
-            F.col("__known").isNull(),
-            F.raise_error(F.concat(F.lit("unknown parent payment: "), F.coalesce(F.col("transaction_id"), F.lit("null")))),
-        ).otherwise(F.col("customer_id")),
-    )
+    adjustments = refunds.unionByName(disputes)
+    parents = raw_txn.join(adjustments.select("transaction_id"), "transaction_id", "left_semi")
+    parties = payment_parties(parents).withColumn("__known", F.lit(True))
+    joined = adjustments.join(parties, "transaction_id", "left")
+    unknown = F.concat(F.lit("unknown parent payment: "), F.coalesce(F.col("transaction_id"), F.lit("null")))
+    # In a filter, as Spark leaves out columns that nobody reads.
+    checked = joined.filter(F.when(F.col("__known").isNull(), F.raise_error(unknown).cast("boolean")).otherwise(True))
     return _with_envelope(checked, api_version, livemode, source_system)
 
 
@@ -274,10 +272,8 @@ def snapshot_attributes(txn: DataFrame, merchants: DataFrame, methods: DataFrame
 
     Payments whose merchant or method is unknown are left out (inner joins).
     A null issuer becomes 'UNKNOWN', which never equals a merchant country, so
-    it counts as cross-border.  Both joins go through
-    :func:`~paymetrics.operators.joins.join_dimension`: a dimension of checked
-    small size is broadcast, a larger one is salted so that a hot merchant or
-    method is spread over many tasks.
+    it counts as cross-border.  Adaptive execution broadcasts a dimension that
+    proves small and splits the partition of a hot merchant or method.
     """
     m = merchants.select("merchant_id", "mcc", "merchant_country", "settlement_currency")
     pm = methods.select(
@@ -288,7 +284,7 @@ def snapshot_attributes(txn: DataFrame, merchants: DataFrame, methods: DataFrame
         F.coalesce(clean_upper("issuer_country"), F.lit("UNKNOWN")).alias("issuer_country"),
     )
     payments = txn.select("transaction_id", "merchant_id", "payment_method_id")
-    joined = join_dimension(join_dimension(payments, m, "merchant_id"), pm, "payment_method_id")
+    joined = payments.join(m, "merchant_id").join(pm, "payment_method_id")
     same = F.col("issuer_country") == F.col("merchant_country")
     return joined.select(
         "transaction_id",

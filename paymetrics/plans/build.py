@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from paymetrics.operators.staging import stage_disputes, stage_merchants, stage_
 from paymetrics.plans.models import Models
 from paymetrics.sources import storage
 from paymetrics.sources.raw import row_counts
-from paymetrics.sources.schemas import CREATED_AT, ENTITY_TABLES, FACT_TABLES, RAW_SCHEMAS
+from paymetrics.sources.schemas import CREATED_AT, ENTITY_TABLES, FACT_TABLES
 
 MERCHANT_HEALTH_PARTITION = ["metric_date"]
 MERCHANT_HEALTH_CLUSTER = ["merchant_id", "merchant_tier", "risk_category"]
@@ -119,7 +120,7 @@ def baseline_full_build(spark: SparkSession, raw: dict[str, DataFrame], root: st
     """
     for table, df in raw.items():
         storage.load_full(df, root, table)
-    loaded = {t: spark.read.schema(RAW_SCHEMAS[t]).parquet(storage.table_root(root, t)) for t in raw}
+    loaded = {t: storage.read_stored(spark, root, t) for t in raw}
     return published_counts(build_warehouse(spark, loaded, root, enforce))
 
 
@@ -177,12 +178,39 @@ def daily_increment_load(
     return storage.stored_day_counts(spark, root, list(facts), day, day)
 
 
+def adjusted_payment_days(spark: SparkSession, root: str, day: dt.date) -> set[dt.date]:
+    """Dates of the payments that the stored refunds and disputes of ``day`` point to."""
+    loaded = [
+        storage.read_stored(spark, root, table, with_load_date=True).filter(F.col(storage.LOAD_DATE) == F.lit(day)).select("transaction_id")
+        for table in ("refunds", "disputes")
+        if storage.stored_days(spark, root, table)
+    ]
+    if not loaded or not storage.stored_days(spark, root, "transactions"):
+        return set()
+    txn = storage.read_stored(spark, root, "transactions", with_load_date=True)
+    parents = reduce(DataFrame.unionByName, loaded)
+    return {r[0] for r in txn.join(parents, "transaction_id", "left_semi").select(storage.LOAD_DATE).distinct().collect()}
+
+
+def reload_and_refresh(
+    spark: SparkSession, facts: dict[str, DataFrame], root: str, mart_path: str, day: dt.date
+) -> DataFrame:
+    """Load ``day`` and refresh merchant health where it changed.
+
+    A corrected day may lack refunds or disputes that it held before; the
+    payments these pointed to are looked up before they are replaced.
+    """
+    before = adjusted_payment_days(spark, root, day)
+    storage.land_and_load_day(spark, facts, root, day)
+    return refresh_merchant_health(spark, root, mart_path, day, before)
+
+
 def refresh_merchant_health(
-    spark: SparkSession, root: str, mart_path: str, day: dt.date
+    spark: SparkSession, root: str, mart_path: str, day: dt.date, also: set[dt.date] = frozenset()
 ) -> DataFrame:
     """Recompute merchant health only for the dates that loading ``day`` touched.
 
-    Touched dates are ``day`` plus the payment dates of the payments that the
+    Touched dates are ``day``, those in ``also`` and the payment dates of the payments that the
     day's refunds and disputes point to (late adjustments restate old days).
     Only those date partitions of the stored mart are replaced; the rest is
     kept.  The touched dates are at most one per calendar day, so they are
@@ -191,16 +219,7 @@ def refresh_merchant_health(
     txn = storage.read_stored(spark, root, "transactions", with_load_date=True)
     refunds = storage.read_stored(spark, root, "refunds", with_load_date=True)
     disputes = storage.read_stored(spark, root, "disputes", with_load_date=True)
-    new_parents = (
-        refunds.filter(F.col(storage.LOAD_DATE) == F.lit(day)).select("transaction_id")
-        .unionByName(disputes.filter(F.col(storage.LOAD_DATE) == F.lit(day)).select("transaction_id"))
-    )
-    parent_days = (
-        txn.join(new_parents, "transaction_id", "left_semi")
-        .select(storage.LOAD_DATE)
-        .distinct()
-    )
-    touched = sorted({day} | {r[0] for r in parent_days.collect()})
+    touched = sorted({day} | also | adjusted_payment_days(spark, root, day))
     payments = stage_transactions(txn.filter(F.col(storage.LOAD_DATE).isin(touched)).drop(storage.LOAD_DATE))
     recomputed = merchant_health(
         payments,
@@ -231,5 +250,6 @@ __all__ = [
     "publish_merchant_health",
     "rebuild_marts",
     "refresh_merchant_health",
+    "reload_and_refresh",
     "run_checks",
 ]

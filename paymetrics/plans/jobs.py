@@ -413,7 +413,8 @@ def event_status_reconciliation(spark, root):
 
 def _last_payment_instant(spark: SparkSession, root: str) -> dt.datetime:
     """The latest payment creation time: refunds after it are late restatements."""
-    return _models(spark, root).stage_transactions.agg(F.max("transaction_created_at")).first()[0]
+    micros = _models(spark, root).stage_transactions.agg(F.unix_micros(F.max("transaction_created_at"))).first()[0]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros or 0)
 
 
 def late_refund_restatement(spark, root, cutoff: dt.datetime | None = None):
@@ -480,14 +481,15 @@ def backfill_days(spark, root, start=None, end=None, store=None):
 
 
 def daily_increment_load(spark, root, day=None, store=None, enforce: bool = False):
-    """Catch up every earlier day, then run the daily load of ``day`` (default:
-    the latest payment day) and rebuild the marts over everything stored."""
+    """Run the daily load of ``day`` (default: the latest payment day) and rebuild
+    the marts over everything stored.  A new store first gets every earlier
+    day; the history of an existing one stays as it is."""
     store = store or new_work_dir(spark, "daily")
     day = day or _latest_payment_day(spark, root)
     facts = _facts(spark, root)
     first, _ = build.fact_range(facts)
     build.load_entities(spark, _entities(spark, root), store)
-    if first < day:
+    if first < day and not storage.stored_days(spark, store, "transactions"):
         build.backfill_days(spark, facts, store, first, day - dt.timedelta(days=1))
     return build.daily_increment_load(spark, facts, store, day, enforce)
 
@@ -517,8 +519,7 @@ def incremental_mart_refresh(spark, root, day=None, store=None):
     mart_path = f"{store}/marts/merchant_health_daily"
     earlier = Models(spark, storage.stored_raw(spark, store)).merchant_health_daily
     build.publish_merchant_health(earlier, mart_path)
-    storage.land_and_load_day(spark, facts, store, day)
-    return build.refresh_merchant_health(spark, store, mart_path, day)
+    return build.reload_and_refresh(spark, facts, store, mart_path, day)
 
 
 # --------------------------------------------------------------------------- streaming

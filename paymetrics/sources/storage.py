@@ -71,9 +71,17 @@ def land(df: DataFrame, root: str, table: str, day: dt.date) -> str:
 
 
 def load_full(df: DataFrame, root: str, table: str) -> str:
-    """Replace a raw table wholesale (entity snapshots, or a baseline load)."""
+    """Replace a raw table wholesale (entity snapshots, or a baseline load).
+
+    Fact feeds are stored by day, as the daily loads do, so later days add to
+    the history instead of hiding it.
+    """
     path = table_root(root, table)
-    df.write.mode("overwrite").parquet(path)
+    if table in CREATED_AT:
+        dated = with_event_date(df, CREATED_AT[table])
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_DATE).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
@@ -81,14 +89,22 @@ def replace_day(spark: SparkSession, root: str, table: str, day: dt.date) -> str
     """Load the landed batch of ``day`` into its partition, replacing what was there.
 
     The landed batch must exist (a missing landing is an error).  Only rows
-    whose load date is ``day`` are written; the partition directory is
-    overwritten as a whole, so a retry never doubles rows and an empty batch
-    leaves an empty partition.  Other days are untouched.
+    whose load date is ``day`` are written.  The new partition is staged and
+    takes the old one's place when the write has succeeded, so a failed load
+    leaves the day as it was and a retry never doubles rows.  A batch without
+    rows clears the day.  Other days are untouched.
     """
     batch = read_raw(spark, landing_path(root, table, day), table)
     rows = with_event_date(batch, CREATED_AT[table]).filter(F.col(LOAD_DATE) == F.lit(day))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LOAD_DATE)
+        .parquet(table_root(root, table))
+    )
     path = day_path(root, table, day)
-    rows.drop(LOAD_DATE).write.mode("overwrite").parquet(path)
+    if rows.isEmpty():
+        spark.createDataFrame([], RAW_SCHEMAS[table]).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -126,7 +142,10 @@ def backfill(
 
 
 def stored_days(spark: SparkSession, root: str, table: str) -> list[dt.date]:
-    """Days that have a partition folder in a stored fact table (one listing call)."""
+    """Days that have a partition folder in a stored fact table (one listing call).
+
+    Data files beside the day folders would never be read, so they are an error.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_root(root, table))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -136,7 +155,10 @@ def stored_days(spark: SparkSession, root: str, table: str) -> list[dt.date]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(f"{LOAD_DATE}="):
-            days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+            if name != f"{LOAD_DATE}=__HIVE_DEFAULT_PARTITION__":
+                days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+        elif not name.startswith(("_", ".")):
+            raise ValueError(f"{status.getPath()} lies beside the day folders of {table}")
     return sorted(days)
 
 
@@ -145,6 +167,7 @@ def read_stored(spark: SparkSession, root: str, table: str, with_load_date: bool
     filters on it prune partitions."""
     schema = RAW_SCHEMAS[table]
     if table in CREATED_AT:
+        stored_days(spark, root, table)
         schema = StructType([*schema.fields, StructField(LOAD_DATE, DateType(), True)])
     df = spark.read.schema(schema).parquet(table_root(root, table))
     return df if with_load_date or table not in CREATED_AT else df.drop(LOAD_DATE)

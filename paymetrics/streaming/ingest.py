@@ -35,24 +35,33 @@ STREAMED_MONETIZATION_COLUMNS = [
 ]
 
 
-def read_feed_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files in a micro-batch unless the caller says otherwise.
+FILES_PER_TRIGGER = 256
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def read_feed_stream(
+    spark: SparkSession, path: str, table: str, max_files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """A raw feed as a stream with its declared schema.
 
-    ``path`` is a folder of Parquet files, or a single ``*.parquet`` file: the
-    file source watches folders, so a file is read as its folder filtered to
-    that file name.
+    ``path`` is a folder of Parquet files, whatever its name, or a single file:
+    the file source watches folders, so a file is read as its folder filtered
+    to that file name.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") and folder:
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if not _is_folder(spark, path):
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
 def ingest_events(
-    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Drain the event feed at ``source`` into ``output`` partitioned by event_date.
 
@@ -108,7 +117,7 @@ def stream_daily_load(
     store: str,
     mart: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream payments from ``source`` into daily partitions and refresh the mart.
 
@@ -117,22 +126,18 @@ def stream_daily_load(
     partitions, so a replay after a failure never duplicates rows).  The
     monetization mart at ``mart`` is then recomputed from all stored
     payments for the dates in the batch only, replacing those date
-    partitions.  Returns the mart's listed columns after the stream drains.
+    partitions.  After the stream drains, dates whose refunds have changed
+    since they were computed are refreshed too.  Returns the mart's listed
+    columns.
     """
     staged_refunds = stage_refunds(refunds)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read twice (stored, then its dates listed), so keep
-        # it for the duration of this call; its size is bounded by the trigger.
-        batch.persist()
-        try:
-            _store_batch(batch, batch_id, store)
-            dates = [
-                r[0]
-                for r in batch.select(ns_to_date("transaction_created_at").alias("d")).distinct().collect()
-            ]
-        finally:
-            batch.unpersist()
+    def store_and_refresh(batch: DataFrame, batch_id: int) -> None:
+        _store_batch(batch, batch_id, store)
+        stored = read_streamed_payments(spark, store).filter(F.col("batch_id") == batch_id)
+        refresh([r[0] for r in stored.select("transaction_date").distinct().collect()])
+
+    def refresh(dates: list) -> None:
         if not dates:
             return
         stored = read_streamed_payments(spark, store).filter(F.col("transaction_date").isin(dates))
@@ -148,15 +153,30 @@ def stream_daily_load(
 
     stream = read_feed_stream(spark, source, "transactions", max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(refresh)
+        stream.writeStream.foreachBatch(store_and_refresh)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    refresh(_restated_dates(read_streamed_payments(spark, store), staged_refunds, read_monetization_mart(spark, mart)))
     return read_monetization_mart(spark, mart)
 
 
+def _restated_dates(stored: DataFrame, refunds: DataFrame, mart: DataFrame) -> list:
+    """Dates whose refund volume in the mart differs from that of the given refunds.
+
+    Only payments with a refund are looked at; the result has one entry a day at most.
+    """
+    refunded = stage_transactions(stored.drop("transaction_date", "batch_id")).join(refunds, "transaction_id", "left_semi")
+    now = monetization_daily(refunded, refunds).select(
+        F.col("metric_date").alias("day"), F.col("currency").alias("money"), F.col("refund_volume").alias("volume")
+    )
+    same = F.col("metric_date").eqNullSafe(F.col("day")) & F.col("currency").eqNullSafe(F.col("money"))
+    changed = mart.join(now, same, "left").filter(F.col("refund_volume") != F.coalesce("volume", F.lit(0)))
+    return [r[0] for r in changed.select("metric_date").distinct().collect()]
+
+
 def read_monetization_mart(spark: SparkSession, mart: str) -> DataFrame:
     """The streamed monetization mart's listed columns."""
     return (

@@ -199,8 +199,10 @@ def test_unknown_parent_fails_adjustment_events(spark):
     txn = table(spark, "transactions", {})
     refunds = table(spark, "refunds", {"transaction_id": "pi_missing"})
     disputes = table(spark, "disputes", {}).limit(0)
-    with pytest.raises(Exception, match="unknown parent payment"):
-        events.adjustment_events(refunds, disputes, txn).collect()
+    adjusted = events.adjustment_events(refunds, disputes, txn)
+    for read in (adjusted.collect, adjusted.count, adjusted.select("event_type").collect):
+        with pytest.raises(Exception, match="unknown parent payment"):
+            read()
 
 
 def test_snapshot_cross_border(spark):
@@ -235,20 +237,19 @@ def test_per_currency_shares_never_mix_currencies(spark):
     assert mixed == {"EUR": Decimal("25.00"), "USD": Decimal("75.00")}
 
 
-def test_salted_dimension_join_equals_plain_join(spark):
-    from paymetrics.operators.joins import join_dimension
-
-    # One hot merchant holding most payments, plus repeated copies of one row.
-    fact = spark.createDataFrame(
-        [(f"p{i}", "hot" if i % 4 else f"m{i % 7}") for i in range(400)] + [("copy", "hot")] * 50,
-        "transaction_id string, merchant_id string",
-    )
-    dim = spark.createDataFrame([("hot", "FR")] + [(f"m{i}", "DE") for i in range(7)],
-                                "merchant_id string, merchant_country string")
-    plain = sorted(fact.join(dim, "merchant_id", "left").collect())
-    salted = sorted(join_dimension(fact, dim, "merchant_id", "left", max_broadcast_rows=0, salt_buckets=8).collect())
-    broadcast = sorted(join_dimension(fact, dim, "merchant_id", "left").collect())
-    assert salted == plain == broadcast
+def test_snapshot_of_a_hot_merchant_without_broadcast(spark):
+    # One merchant holds most payments, and one payment is delivered fifty times.
+    payments = [{"transaction_id": f"p{i}", "merchant_id": "hot" if i % 4 else f"m{i % 7}"} for i in range(400)]
+    m = models(spark, transactions=payments + [{"transaction_id": "copy", "merchant_id": "hot"}] * 50,
+               merchants=[{"merchant_id": "hot", "merchant_country": "FR"}, *({"merchant_id": f"m{i}"} for i in range(7))])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = events.snapshot_attributes(m.stage_transactions, m.stage_merchants, table(spark, "payment_methods", {})).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(got) == 450
+    assert sum(r.merchant_country == "FR" for r in got) == 350
 
 
 def test_latest_versions_keep_one_row_per_payment(spark):
@@ -262,3 +263,24 @@ def test_latest_versions_keep_one_row_per_payment(spark):
     ])
     got = {r.transaction_id: (r.status, r.data_version) for r in latest_payment_versions(m.stage_transactions).collect()}
     assert got == {"a": ("succeeded", 2), "b": ("canceled", None)}
+
+
+def test_status_of_a_payment_without_version(spark):
+    from paymetrics.operators.audits import event_status_reconciliation
+
+    m = models(spark, transactions=[{"data_version": None, "status": "succeeded"}])
+    raw_events = events.payment_events(table(spark, "transactions", {"data_version": None}))
+    assert event_status_reconciliation(m.stage_transactions, raw_events).count() == 0
+
+
+def test_plain_cutoff_is_utc(spark):
+    from paymetrics.operators.audits import late_refund_restatement
+
+    m = models(spark, transactions=[{}], refunds=[{"refund_created_at": ns(dt.datetime(2026, 1, 1, 2))}])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for hour, late in ((0, 1), (3, 0)):
+            cutoff = dt.datetime(2026, 1, 1, hour)
+            assert late_refund_restatement(m.stage_transactions, m.stage_refunds, cutoff).count() == late
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -134,3 +134,52 @@ def test_event_date_accepts_time_types_and_rejects_others(spark):
 def test_missing_landing_is_an_error(spark, scratch):
     with pytest.raises(Exception):
         storage.replace_day(spark, scratch, "transactions", D)
+
+
+def test_daily_load_continues_a_baseline(spark, scratch):
+    facts = _facts(spark)
+    raw = facts | {"merchants": table(spark, "merchants", {}), "customers": table(spark, "customers", {})}
+    build.baseline_full_build(spark, raw, scratch, enforce=False)
+    before = [r for r in spark.read.parquet(f"{scratch}/marts/monetization_daily").collect() if r.metric_date == D]
+    later = dt.date(2025, 9, 3)
+    new = table(spark, "transactions", {"transaction_id": "n", "transaction_created_at": ns(dt.datetime(2025, 9, 3, 1))})
+    build.daily_increment_load(spark, facts | {"transactions": facts["transactions"].unionByName(new)}, scratch, later, enforce=False)
+    assert _stored(spark, scratch, "transactions").count() == 5
+    after = spark.read.parquet(f"{scratch}/marts/monetization_daily").collect()
+    assert [r for r in after if r.metric_date == D] == before
+    assert later in {r.metric_date for r in after}
+
+
+def test_files_beside_the_days_are_an_error(spark, scratch):
+    table(spark, "transactions", {}).write.parquet(storage.table_root(scratch, "transactions"))
+    with pytest.raises(ValueError, match="beside the day folders"):
+        storage.read_stored(spark, scratch, "transactions")
+
+
+def test_failed_reload_keeps_the_day(spark, scratch):
+    facts = _facts(spark)
+    storage.land_and_load_day(spark, facts, scratch, D)
+    landed = storage.landing_path(scratch, "transactions", D).removeprefix("file:")
+    for name in os.listdir(landed):
+        if name.endswith(".parquet"):  # a file cut off in transfer
+            with open(f"{landed}/{name}", "r+b") as file:
+                file.truncate(200)
+        elif name.endswith(".crc"):
+            with open(f"{landed}/{name}", "r+b") as file:
+                file.truncate(8)
+    with pytest.raises(Exception):
+        storage.replace_day(spark, scratch, "transactions", D)
+    assert _stored(spark, scratch, "transactions").count() == 3
+
+
+def test_refresh_after_a_corrected_reload(spark, scratch):
+    facts = {t: df for t, df in _facts(spark).items() if t != "payment_events"}
+    storage.load_full(table(spark, "merchants", {}), scratch, "merchants")
+    build.backfill_days(spark, facts, scratch, D, D1)
+    mart = f"{scratch}/marts/merchant_health_daily"
+    build.publish_merchant_health(Models(spark, storage.stored_raw(spark, scratch)).merchant_health_daily, mart)
+    corrected = facts | {"refunds": facts["refunds"].limit(0)}
+    refreshed = build.reload_and_refresh(spark, corrected, scratch, mart, D1)
+    full = Models(spark, storage.stored_raw(spark, scratch)).merchant_health_daily
+    assert diff(refreshed.columns, refreshed.collect(), full.columns, full.collect()) is None
+    assert sum(r.refunded_transactions for r in refreshed.collect()) == 0

@@ -53,3 +53,21 @@ def test_streaming_daily_load_keeps_monetization_current(spark, data_dir, scratc
         *STREAMED_MONETIZATION_COLUMNS
     )
     assert diff(final.columns, final.collect(), expected.columns, expected.collect()) is None
+
+
+def test_folder_named_like_a_file(spark, data_dir, scratch):
+    events = read_raw(spark, table_path(str(data_dir / "sf0.001"), "payment_events"), "payment_events")
+    folder = f"{scratch}/payment_events.parquet"
+    events.repartition(3).write.parquet(folder)
+    assert ingest_events(spark, folder, f"{scratch}/out", f"{scratch}/ckpt").count() == events.count()
+
+
+def test_late_refund_restates_its_payment_day(spark, scratch):
+    from rows import table
+
+    source = f"{scratch}/transactions.parquet"
+    table(spark, "transactions", {"transaction_id": "a"}, {"transaction_id": "b"}).write.parquet(source)
+    places = (f"{scratch}/payments", f"{scratch}/mart", f"{scratch}/ckpt")
+    refunds = table(spark, "refunds", {"transaction_id": "a", "amount_minor": 100})
+    assert float(stream_daily_load(spark, source, refunds.limit(0), *places).first().refund_volume) == 0
+    assert float(stream_daily_load(spark, source, refunds, *places).first().refund_volume) == 1
