@@ -46,7 +46,11 @@ def hash_words(words: pa.Array) -> np.ndarray:
     data = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     starts, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
     powers = np.cumprod(np.full(sizes.max(), _ODD))
-    sums = np.add.reduceat(_BYTES[data] * powers[np.arange(len(data)) - np.repeat(starts, sizes)], starts)
+    places = np.arange(len(data), dtype=np.int32)
+    places -= np.repeat(starts.astype(np.int32), sizes)
+    parts = _BYTES[data]
+    parts *= powers[places]
+    sums = np.add.reduceat(parts, starts)
     return (sums ^ sums >> np.uint64(32)) * _ODD
 
 
