@@ -30,7 +30,7 @@ END, NOTHING = np.uint64(0x9E3779B97F4A7C15), np.uint32(0)
 #: Logarithms are kept in a byte, in steps of this part of a power of ten.
 STEPS = 20
 #: Text bytes whose trigrams are counted together before they are sent.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20
 #: About so many characters of training text for each shard.
 SHARD_CHARS = 16_000_000
 
