@@ -269,3 +269,15 @@ def latest_payment_versions(txn: DataFrame) -> DataFrame:
     )
     picked = txn.groupBy("transaction_id").agg(F.max_by(F.struct(*txn.columns), order).alias("__row"))
     return picked.select(*[F.col(f"__row.{c}").alias(c) for c in txn.columns])
+
+
+def decline_lookup_audit(txn: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Each decline code of the lookup or of the payments, with its number of declines.
+
+    Codes with ``in_lookup`` false stay unclassified; those with 0 declines were never needed.
+    """
+    declines = txn.filter(F.col("status") == DECLINED).groupBy("failure_code").agg(F.count(F.lit(1)).alias("declines"))
+    listed = reasons.select("failure_code", F.lit(True).alias("in_lookup"))
+    return declines.join(listed, "failure_code", "full").select(
+        "failure_code", F.coalesce("in_lookup", F.lit(False)).alias("in_lookup"), F.coalesce("declines", F.lit(0)).alias("declines")
+    )

@@ -444,3 +444,73 @@ def payment_method_mix_daily(fact: DataFrame) -> DataFrame:
             "successful_payment_volume",
         )
     )
+
+
+# Each rate's name with its count and base in the merchant health mart.
+HEALTH_RATES = {
+    "authorization": ("successful_transactions", "eligible_payment_attempts"),
+    "refund": ("refunded_transactions", "successful_transactions"),
+    "dispute": ("disputed_transactions", "successful_transactions"),
+    "lost_dispute": ("lost_dispute_transactions", "successful_transactions"),
+}
+
+
+def merchant_health_change(health: DataFrame, last_day: dt.date, days: int = 30) -> DataFrame:
+    """Each merchant's rates in the ``days`` days ending on ``last_day`` next to those of as many days before.
+
+    Counts are added over days and currencies before dividing.  A rate without a base is null.
+    """
+    first, middle = last_day - dt.timedelta(days=2 * days - 1), last_day - dt.timedelta(days=days - 1)
+    recent = F.col("metric_date") >= F.lit(middle)
+    counted = sorted({column for pair in HEALTH_RATES.values() for column in pair})
+    total = lambda column, kept: F.coalesce(F.sum(F.when(kept, F.col(column))), F.lit(0))
+    sums = restrict(health, "metric_date", first, last_day).groupBy("merchant_id").agg(
+        *[total(c, recent).alias(f"recent_{c}") for c in counted],
+        *[total(c, ~recent).alias(f"prior_{c}") for c in counted],
+    )
+
+    def figures(metric: str) -> Column:
+        count, base = HEALTH_RATES[metric]
+        columns = [F.lit(metric).alias("metric")]
+        for period in ("recent", "prior"):
+            below = F.col(f"{period}_{base}").cast("long")
+            columns += [below.alias(f"{period}_base"), F.try_divide(100 * F.col(f"{period}_{count}"), below).cast("double").alias(f"{period}_pct")]
+        return F.struct(*columns)
+
+    return sums.select("merchant_id", F.inline(F.array(*map(figures, HEALTH_RATES)))).withColumn("change_points", F.col("recent_pct") - F.col("prior_pct"))
+
+
+def decline_recovery_outcomes(payments: DataFrame, reasons: DataFrame, days: int = 7) -> DataFrame:
+    """How often declines were followed by a success within ``days`` times 24 hours, per currency and decline code.
+
+    ``payments`` has one staged row per payment.  A success counts if it has the decline's customer,
+    merchant and currency and was created later.  Rows that lack one of these recover nothing and
+    are kept apart, so they never gather in one task.
+    """
+    parties = ["customer_id", "merchant_id", "currency"]
+    incomplete = F.greatest(*[F.col(c).isNull() for c in parties])
+    time = F.unix_micros("transaction_created_at")
+    rows = payments.filter(F.col("status").isin("succeeded", "requires_payment_method")).select(
+        *parties, "status", "failure_code", "amount", time.alias("at"), F.when(incomplete, F.col("transaction_id")).alias("apart")
+    )
+    later = Window.partitionBy(*parties, "apart").orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    next_success = F.min(F.when(F.col("status") == "succeeded", F.col("at"))).over(later)
+    within = F.col("next") - F.col("at") <= days * 86_400_000_000
+    declines = rows.withColumn("next", next_success).filter(F.col("status") == "requires_payment_method")
+    recovered = F.coalesce(within & F.col("apart").isNull(), F.lit(False))
+    money = lambda amount: F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(31,2)")
+    return (
+        declines.withColumn("recovered", recovered)
+        .groupBy("currency", "failure_code")
+        .agg(
+            F.count(F.lit(1)).alias("declined_payments"),
+            F.count_if("recovered").alias("recovered_payments"),
+            money(F.col("amount")).alias("declined_value"),
+            money(F.when(F.col("recovered"), F.col("amount"))).alias("recovered_value"),
+        )
+        .join(F.broadcast(reasons.select("failure_code", "failure_recoverability")), "failure_code", "left")
+        .select(
+            "currency", "failure_code", "failure_recoverability", "declined_payments", "recovered_payments", "declined_value", "recovered_value",
+            (100 * F.col("recovered_payments") / F.col("declined_payments")).alias("recovery_rate_pct"),
+        )
+    )

@@ -130,49 +130,102 @@ def fact_transactions(attempts: DataFrame) -> DataFrame:
 ROLLUP_GRAIN = ["year", "month", "customer_segment", "merchant_tier", "currency"]
 
 
+def _measures() -> list[F.Column]:
+    return [
+        F.count(F.lit(1)).alias("eligible_transactions"),
+        F.sum("is_successful").alias("successful_transactions"),
+        F.sum("amount").alias("total_payment_volume"),
+        _sum_if(F.col("is_successful") == 1).alias("successful_payment_volume"),
+    ]
+
+
+def _with_rate(grouped: DataFrame, keys: list[str]) -> DataFrame:
+    return grouped.select(
+        *keys,
+        "eligible_transactions",
+        "successful_transactions",
+        pct_times_first("successful_transactions", "eligible_transactions").alias("authorization_rate_pct"),
+        F.col("total_payment_volume").cast(MONEY_SUM).alias("total_payment_volume"),
+        F.col("successful_payment_volume").cast(MONEY_SUM).alias("successful_payment_volume"),
+    )
+
+
 def star_rollup(
     fact: DataFrame, customers: DataFrame, merchants: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Fact drilled down by calendar month, customer segment, merchant tier and currency.
 
-    Dimensions are unique on their keys, so the fact is aggregated *before*
-    each join: first to (month, customer, merchant, currency), then, after
-    attaching the segment, to (month, segment, merchant, currency) before
-    attaching the tier.  Each join therefore sees far fewer rows than the
-    fact, and a hot merchant or customer contributes one row per group rather
-    than one per payment.  Unknown customers or merchants keep null
-    attributes; the calendar is a fixed-size table and is broadcast.
+    The customer segment is attached first, as grouping by customer would
+    leave nearly as many rows as the fact has.  Then the rows shrink to one
+    per (month, segment, merchant, currency) before the tier is attached, so a
+    hot merchant is a few rows in that join.  Unknown customers or merchants
+    keep null attributes; the calendar is a fixed-size table and is broadcast.
     """
     months = F.broadcast(calendar.select("calendar_date", "year", "month"))
-    by_party = (
-        fact.join(months, fact["transaction_date"] == months["calendar_date"], "left")
-        .groupBy("year", "month", "customer_id", "merchant_id", "currency")
-        .agg(
-            F.count(F.lit(1)).alias("eligible_transactions"),
-            F.sum("is_successful").alias("successful_transactions"),
-            F.sum("amount").alias("total_payment_volume"),
-            _sum_if(F.col("is_successful") == 1).alias("successful_payment_volume"),
-        )
-    )
-    measures = ["eligible_transactions", "successful_transactions", "total_payment_volume", "successful_payment_volume"]
-    sums = [F.sum(m).alias(m) for m in measures]
+    dated = fact.join(months, fact["transaction_date"] == months["calendar_date"], "left")
     by_segment = (
-        by_party.join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
+        dated.join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
         .groupBy("year", "month", "customer_segment", "merchant_id", "currency")
-        .agg(*sums)
+        .agg(*_measures())
     )
+    measures = ["eligible_transactions", "successful_transactions", "total_payment_volume", "successful_payment_volume"]
+    sums = [F.sum(m).alias(m) for m in measures]
+    with_tier = by_segment.join(merchants.select("merchant_id", "merchant_tier"), "merchant_id", "left")
+    return _with_rate(with_tier.groupBy(*ROLLUP_GRAIN).agg(*sums), ROLLUP_GRAIN)
+
+
+DRILLDOWN_ATTRIBUTES = [
+    "quarter_number",
+    "day_of_week_name",
+    "is_weekday",
+    "customer_segment",
+    "customer_value_segment",
+    "risk_level",
+    "merchant_category",
+    "merchant_tier",
+    "risk_category",
+    "processing_fee_band",
+    "payment_method_type",
+    "risk_bucket",
+]
+
+
+def with_attributes(fact: DataFrame, customers: DataFrame, merchants: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The fact table with every attribute of its dimensions; unknown parties have nulls.
+
+    The fact keeps its column names.  A dimension's column whose name the fact or the other
+    dimension has too carries the dimension's name in front (``merchant_mcc``, ``customer_is_active``).
+    """
+    taken = {*fact.columns, *(set(customers.columns) & set(merchants.columns))}
+
+    def named(dimension: DataFrame, prefix: str, key: str) -> DataFrame:
+        return dimension.withColumnsRenamed({c: f"{prefix}_{c}" for c in dimension.columns if c in taken and c != key})
+
+    days = F.broadcast(calendar.withColumnRenamed("calendar_date", "transaction_date"))
     return (
-        by_segment.join(merchants.select("merchant_id", "merchant_tier"), "merchant_id", "left")
-        .groupBy(*ROLLUP_GRAIN)
-        .agg(*sums)
-        .select(
-            *ROLLUP_GRAIN,
-            "eligible_transactions",
-            "successful_transactions",
-            pct_times_first("successful_transactions", "eligible_transactions").alias(
-                "authorization_rate_pct"
-            ),
-            F.col("total_payment_volume").cast(MONEY_SUM).alias("total_payment_volume"),
-            F.col("successful_payment_volume").cast(MONEY_SUM).alias("successful_payment_volume"),
-        )
+        fact.join(days, "transaction_date", "left")
+        .join(named(customers, "customer", "customer_id"), "customer_id", "left")
+        .join(named(merchants, "merchant", "merchant_id"), "merchant_id", "left")
     )
+
+
+def star_drilldown(
+    joined: DataFrame, attributes: list[str] | None = None, where: dict | None = None, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Counts, rate and volumes per currency for each value of each attribute.
+
+    ``joined`` comes from :func:`with_attributes`.  ``where`` keeps rows whose attributes equal the
+    given values, ``start`` and ``end`` limit the payment date, both included.  All attributes are
+    broken down in one pass: every payment counts once for each, summed before the shuffle.
+    """
+    attributes = DRILLDOWN_ATTRIBUTES if attributes is None else attributes
+    for name, value in (where or {}).items():
+        joined = joined.filter(F.col(name).eqNullSafe(F.lit(value)))
+    if start is not None:
+        joined = joined.filter(F.col("transaction_date") >= F.lit(start))
+    if end is not None:
+        joined = joined.filter(F.col("transaction_date") <= F.lit(end))
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes])
+    keys = ["attribute", "value", "currency"]
+    long = joined.select(F.inline(pairs), "currency", "amount", "is_successful")
+    return _with_rate(long.groupBy(*keys).agg(*_measures()), keys)

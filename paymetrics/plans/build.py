@@ -178,6 +178,28 @@ def daily_increment_load(
     return storage.stored_day_counts(spark, root, list(facts), day, day)
 
 
+def continue_history(
+    spark: SparkSession, raw: dict[str, DataFrame], root: str, split: dt.date, enforce: bool = True
+) -> DataFrame:
+    """Load everything before ``split`` as the baseline, add all later days to the same store, rebuild the marts.
+
+    Each later day gets its own partition, so the baseline is never written again.  Returns the
+    rows of every stored day: table_name, load_date, loaded_by ('baseline' or 'daily'), row_count.
+    """
+    facts = {t: raw[t] for t in FACT_TABLES}
+    load_entities(spark, {t: raw[t] for t in ENTITY_TABLES}, root)
+    for table, df in facts.items():
+        before = storage.with_event_date(df, CREATED_AT[table]).filter(F.col(storage.LOAD_DATE) < F.lit(split))
+        storage.load_full(before.drop(storage.LOAD_DATE), root, table)
+    first, last = fact_range(facts)
+    if last >= split:
+        backfill_days(spark, facts, root, max(first, split), last)
+    rebuild_marts(spark, root, enforce)
+    loaded_by = F.when(F.col("load_date") < F.lit(split), "baseline").otherwise("daily")
+    stored = storage.stored_day_counts(spark, root, list(facts), first, last).filter("row_count > 0")
+    return stored.select("table_name", "load_date", loaded_by.alias("loaded_by"), "row_count")
+
+
 def adjusted_payment_days(spark: SparkSession, root: str, day: dt.date) -> set[dt.date]:
     """Dates of the payments that the stored refunds and disputes of ``day`` point to."""
     loaded = [
@@ -243,6 +265,7 @@ __all__ = [
     "backfill_days",
     "baseline_full_build",
     "build_warehouse",
+    "continue_history",
     "daily_increment_load",
     "fact_range",
     "load_entities",

@@ -16,21 +16,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymetrics.operators import audits, events, kpis, star
+from paymetrics.operators import audits, events, history, identity, kpis, star
 from paymetrics.operators import quality as dq
 from paymetrics.plans import build
 from paymetrics.plans.models import Models
 from paymetrics.session import configure, new_work_dir
 from paymetrics.sources import storage
+from paymetrics.sources.lookup import checked_failure_reasons
 from paymetrics.sources.raw import RawTables, raw_table_profile, row_counts
 from paymetrics.sources.schemas import ENTITY_TABLES, FACT_TABLES
 
 DEFAULT_TOP_K = 10
 
 
-def _models(spark: SparkSession, root: str) -> Models:
+def _models(spark: SparkSession, root: str, lookup: str | None = None) -> Models:
     configure(spark)
-    return Models.from_root(spark, root)
+    return Models.from_root(spark, root, lookup)
 
 
 def _raw(spark: SparkSession, root: str) -> RawTables:
@@ -92,9 +93,9 @@ def authorization_attempts(spark, root):
     return _models(spark, root).authorization_attempts
 
 
-def classified_failures(spark, root):
+def classified_failures(spark, root, lookup: str | None = None):
     """Declines classified by the decline-code lookup."""
-    return _models(spark, root).classified_failures
+    return _models(spark, root, lookup).classified_failures
 
 
 def customer_daily_activity(spark, root):
@@ -120,14 +121,14 @@ def card_auth_rates_daily(spark, root):
     return _models(spark, root).card_auth_rates_daily
 
 
-def failure_opportunity_daily(spark, root):
+def failure_opportunity_daily(spark, root, lookup: str | None = None):
     """Failed and recoverable value per daily decline segment with Pareto shares of the day."""
-    return _models(spark, root).failure_opportunity_daily
+    return _models(spark, root, lookup).failure_opportunity_daily
 
 
-def failure_opportunity_per_currency(spark, root):
+def failure_opportunity_per_currency(spark, root, lookup: str | None = None):
     """Failure opportunity with shares computed within each day and currency."""
-    return _models(spark, root).failure_opportunity_per_currency
+    return _models(spark, root, lookup).failure_opportunity_per_currency
 
 
 def customer_payment_health(spark, root):
@@ -588,3 +589,63 @@ def payment_method_mix_daily(spark, root, start=None, end=None, currencies=None)
 def latest_payment_versions(spark, root):
     """One staged row per payment at its highest data_version (repeats and older versions removed)."""
     return audits.latest_payment_versions(_models(spark, root).stage_transactions)
+
+
+def star_drilldown(spark, root, attributes=None, where=None, start=None, end=None):
+    """Payments broken down by each chosen calendar, customer, merchant and payment attribute."""
+    m = _models(spark, root)
+    joined = star.with_attributes(m.fact_transactions, m.dim_customer, m.dim_merchant, m.dim_date)
+    return star.star_drilldown(joined, attributes, where, start, end)
+
+
+def merchant_health_change(spark, root, last_day: dt.date | None = None, days: int = 30):
+    """Merchants' rates in the latest period against the period before (default: up to the latest payment day)."""
+    last_day = last_day or _latest_payment_day(spark, root)
+    return kpis.merchant_health_change(_models(spark, root).merchant_health_daily, last_day or dt.date.today(), days)
+
+
+def decline_recovery_outcomes(spark, root, days: int = 7):
+    """Share of declines that a later success with the same merchant made good, per decline code."""
+    m = _models(spark, root)
+    needed = ["transaction_id", "customer_id", "merchant_id", "currency", "status", "failure_code", "amount", "transaction_created_at"]
+    latest = audits.latest_payment_versions(m.stage_transactions.select(*needed, "data_version", "record_last_updated"))
+    return kpis.decline_recovery_outcomes(latest, m.failure_reasons, days)
+
+
+# --------------------------------------------------------------------------- identities, histories, lookups
+
+
+def customer_identity_groups(spark, root):
+    """Persons behind several customer records."""
+    return identity.customer_identity_groups(_models(spark, root).stage_customers)
+
+
+def linked_customer_accounts(spark, root):
+    """Customers linked by a person id or a stored card, directly or through others."""
+    raw = _raw(spark, root)
+    return identity.linked_customer_accounts(raw["customers"], raw["payment_methods"])
+
+
+def merchant_attribute_history(spark, root):
+    """Versions of each merchant's category code and country with their validity times."""
+    m = _models(spark, root)
+    return history.merchant_attribute_history(m.stage_transactions, m.stage_merchants)
+
+
+def payment_state_replay(spark, root, store: str | None = None):
+    """Payment states rebuilt from the event log; events with unreadable payloads are stored under ``quarantine``."""
+    store = store or new_work_dir(spark, "replay")
+    events_log = _raw(spark, root)["payment_events"]
+    build.materialize(history.unreadable_events(events_log), f"{store}/quarantine/payment_events")
+    return history.payment_state_replay(events_log)
+
+
+def decline_lookup_audit(spark, root, lookup: str | None = None):
+    """Check the decline-code lookup, then show which codes it lacks or never needs."""
+    return audits.decline_lookup_audit(_models(spark, root).stage_transactions, checked_failure_reasons(spark, lookup))
+
+
+def history_continuation_load(spark, root, split: dt.date = dt.date(2026, 8, 1), store: str | None = None, enforce: bool = False):
+    """Load the history before ``split`` once, add the later days to it and rebuild the marts over the whole store."""
+    store = store or new_work_dir(spark, "history")
+    return build.continue_history(spark, _raw(spark, root).all(), store, split, enforce)

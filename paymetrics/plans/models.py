@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymetrics.operators import intermediate, marts, staging, star
 from paymetrics.operators import quality as dq
-from paymetrics.sources.lookup import failure_reasons
+from paymetrics.sources.lookup import checked_failure_reasons, failure_reasons
 from paymetrics.sources.raw import RawTables
 
 
 class Models:
-    """Lazily built models over ``raw`` (a mapping from raw table name to DataFrame)."""
+    """Lazily built models over ``raw`` (a mapping from raw table name to DataFrame).
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame] | RawTables):
+    ``lookup`` names a CSV file of decline codes, which is checked before use, in place of the built-in ones.
+    """
+
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame] | RawTables, lookup: str | None = None):
         self.spark = spark
         self.raw = raw
+        self.lookup = lookup
 
     def use(self, name: str, table: DataFrame) -> DataFrame:
         """Serve ``name`` from ``table`` (for example its stored copy) from now on."""
@@ -30,9 +34,9 @@ class Models:
         return table
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str) -> "Models":
+    def from_root(cls, spark: SparkSession, root: str, lookup: str | None = None) -> "Models":
         """Models over the raw tables stored as ``<root>/<table>.parquet``."""
-        return cls(spark, RawTables(spark, root))
+        return cls(spark, RawTables(spark, root), lookup)
 
     # ----------------------------------------------------------------- staging
     @cached_property
@@ -57,7 +61,7 @@ class Models:
 
     @cached_property
     def failure_reasons(self) -> DataFrame:
-        return failure_reasons(self.spark)
+        return checked_failure_reasons(self.spark, self.lookup) if self.lookup else failure_reasons(self.spark)
 
     # ----------------------------------------------------------------- intermediate
     @cached_property

@@ -42,6 +42,13 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
+def with_checkpoints(spark: SparkSession) -> SparkSession:
+    """The session with a checkpoint folder: the one already set, or else the shared one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return spark
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

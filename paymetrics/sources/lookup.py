@@ -47,3 +47,23 @@ def failure_reasons(spark: SparkSession, path: str | None = None) -> DataFrame:
         .csv(path)
         .select(*FAILURE_REASON_SCHEMA.fieldNames())
     )
+
+
+def checked_failure_reasons(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The lookup after its rules were checked; a lookup that breaks one raises ``ValueError``.
+
+    A repeated code would count its declines twice, so codes must be unique and filled.
+    """
+    reasons = failure_reasons(spark, path)
+    outside = lambda column, *values: F.count_if(~F.coalesce(F.col(column).isin(*values), F.lit(False)))
+    broken = reasons.agg(
+        (F.count("failure_code") - F.count_distinct("failure_code")).alias("repeated failure_code"),
+        F.count_if(F.col("failure_code").isNull()).alias("null failure_code"),
+        outside("failure_category", "soft_decline", "hard_decline").alias("unknown failure_category"),
+        outside("failure_recoverability", "high", "medium", "low").alias("unknown failure_recoverability"),
+        F.count_if(F.col("recovery_action").isNull()).alias("null recovery_action"),
+    ).first()
+    problems = [f"{rule} ({rows})" for rule, rows in broken.asDict().items() if rows]
+    if problems:
+        raise ValueError(f"decline-code lookup {path or ''} breaks its rules: {', '.join(problems)}")
+    return reasons

@@ -132,7 +132,24 @@ METHOD_DEFAULTS = dict(
     source_system="test",
 )
 
+EVENT_DEFAULTS = dict(
+    event_id="evt_1",
+    event_type="payment_intent.created",
+    object_type="payment_intent",
+    object_id="pi_1",
+    transaction_id="pi_1",
+    customer_id="cus_1",
+    merchant_id="mer_1",
+    event_created_at=ns(dt.datetime(2025, 9, 1, 12)),
+    api_version="1",
+    livemode=True,
+    source_system="test",
+    payload_json='{"amount_minor":1500,"currency":"USD"}',
+    record_created_at=None,
+)
+
 DEFAULTS = {
+    "payment_events": EVENT_DEFAULTS,
     "transactions": TXN_DEFAULTS,
     "refunds": REFUND_DEFAULTS,
     "disputes": DISPUTE_DEFAULTS,
