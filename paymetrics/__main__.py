@@ -5,7 +5,8 @@
 
 The input folder holds ``<table>.parquet`` for each raw table.  Without
 ``--output`` the first rows are printed; with it the result is written as
-Parquet (replacing what was there).
+Parquet (replacing what was there).  ``--enforce`` stops a build at the first
+layer that fails its checks.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--enforce", action="store_true", help="stop a build when a layer fails its checks")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     names = available_jobs()
@@ -47,8 +49,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in names or not args.input:
         parser.error(f"unknown job {args.job!r} or missing input folder")
+    options = {"enforce": True} if args.enforce else {}
+    if args.enforce and "enforce" not in inspect.signature(names[args.job]).parameters:
+        parser.error(f"{args.job} has no checks to enforce")
     spark = configure(SparkSession.builder.appName(f"paymetrics-{args.job}").getOrCreate())
-    result = names[args.job](spark, args.input)
+    result = names[args.job](spark, args.input, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

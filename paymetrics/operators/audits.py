@@ -252,23 +252,21 @@ def mart_totals_reconciliation(
     )
 
 
-def latest_payment_versions(txn: DataFrame) -> DataFrame:
-    """One staged row per payment id: its highest ``data_version``.
+def latest_rows(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: that of the highest ``data_version``.
 
-    Re-sent payments carry a later version with their final status; repeated
-    deliveries are exact copies.  The pick orders by data_version, then
-    record_last_updated (nulls lowest), then the row's remaining values, so
-    it is deterministic; ``max_by`` aggregates partially before the shuffle,
-    so a payment delivered very many times collapses inside each task.
+    Equal versions are decided by record_last_updated, then by the row's other values, with nulls
+    lowest, so the pick is repeatable.  The maximum is taken partially before the shuffle: a row
+    delivered very many times collapses inside each task.
     """
-    others = [c for c in txn.columns if c not in ("data_version", "record_last_updated")]
-    order = F.struct(
-        F.col("data_version").isNotNull(), "data_version",
-        F.col("record_last_updated").isNotNull(), "record_last_updated",
-        *others,
-    )
-    picked = txn.groupBy("transaction_id").agg(F.max_by(F.struct(*txn.columns), order).alias("__row"))
-    return picked.select(*[F.col(f"__row.{c}").alias(c) for c in txn.columns])
+    order = ["data_version", "record_last_updated"]
+    row = F.struct(*order, *(c for c in df.columns if c not in (key, *order)))
+    return df.groupBy(key).agg(F.max(row).alias("_row")).select(*(c if c == key else f"_row.{c}" for c in df.columns))
+
+
+def latest_payment_versions(txn: DataFrame) -> DataFrame:
+    """One staged row per payment id: re-sent payments carry a later version with their final status."""
+    return latest_rows(txn, "transaction_id")
 
 
 def decline_lookup_audit(txn: DataFrame, reasons: DataFrame) -> DataFrame:

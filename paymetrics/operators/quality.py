@@ -171,24 +171,30 @@ class Rule:
 ROW_RULES = ("not_null", "range", "length", "accepted_values", "rate_bounds", "reconciliation")
 
 
-def _row_rule_failures(rule: Rule) -> Column:
+def breaks(rule: Rule) -> Column:
+    """Whether a row breaks a row rule."""
     if rule.rule_type == "rate_bounds":
-        return F.count_if(rate_out_of_bounds())
+        return rate_out_of_bounds()
     if rule.rule_type == "reconciliation":
-        return F.count_if(does_not_reconcile())
-    c = F.col(rule.column)
+        return does_not_reconcile()
     if rule.rule_type == "not_null":
-        return F.count_if(c.isNull())
+        return F.col(rule.column).isNull()
     if rule.rule_type == "range":
-        return F.count_if(_out_of_range(rule.column, rule.lo, rule.hi))
+        return _out_of_range(rule.column, rule.lo, rule.hi)
     if rule.rule_type == "length":
-        return F.count_if(_wrong_length(rule.column, rule.length))
+        return _wrong_length(rule.column, rule.length)
     if rule.rule_type == "accepted_values":
-        # Distinct offending values, nulls passing.
-        return F.count_distinct(F.when(~c.isin(*rule.values), c))
+        return ~F.col(rule.column).isin(*rule.values)
     raise ValueError(rule.rule_type)
 
 
+def _row_rule_failures(rule: Rule) -> Column:
+    if rule.rule_type == "accepted_values":
+        # Distinct offending values, nulls passing.
+        return F.count_distinct(F.when(breaks(rule), F.col(rule.column)))
+    return F.count_if(breaks(rule))
+
+
 def _result_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Unpivot a one-row frame whose column ``r{i}`` holds rule i's failures."""
     entries = [

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymetrics.operators import quality as dq
+from paymetrics.operators.audits import latest_rows
 from paymetrics.operators.marts import merchant_health
+from paymetrics.operators.quarantine import FAULTS
 from paymetrics.operators.staging import stage_disputes, stage_merchants, stage_refunds, stage_transactions
 from paymetrics.plans.models import Models
 from paymetrics.sources import storage
@@ -124,6 +126,27 @@ def baseline_full_build(spark: SparkSession, raw: dict[str, DataFrame], root: st
     return published_counts(build_warehouse(spark, loaded, root, enforce))
 
 
+def gated_full_build(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Set aside the records that would fail a check, then build from the others with blocking checks.
+
+    Repeated and superseded deliveries of payments, refunds and disputes are dropped first.  Each
+    table is judged against the kept records of those before it: a merchant's payments go with the
+    merchant, a payment's refunds and disputes with the payment.  The records set aside are stored
+    with their ``quarantine_reason`` under ``quarantine/<table>``, also if a check stops the build.
+    Records without a key can't be told apart, so they stay and the checks stop the build.
+
+    Returns table_name, record_id and reason of every record set aside.
+    """
+    latest = {t: (latest_rows(raw[t], key), f"{root}/latest/{t}") for t, (key, _) in FAULTS.items() if t in FACT_TABLES}
+    kept, found = raw | materialize_all(latest), []
+    for table, (key, faults) in FAULTS.items():
+        rejected = materialize(kept[table].join(faults(Models(spark, kept)), key), f"{root}/quarantine/{table}")
+        found.append(rejected.select(F.lit(table).alias("table_name"), F.col(key).alias("record_id"), F.col("quarantine_reason").alias("reason")))
+        kept = kept | {table: kept[table].join(rejected.select(key), key, "left_anti")}
+    baseline_full_build(spark, kept, root, enforce=True)
+    return reduce(DataFrame.unionByName, found)
+
+
 def fact_range(facts: dict[str, DataFrame]) -> tuple[dt.date, dt.date]:
     """First and last load date over the given fact feeds (one small aggregate each)."""
     firsts, lasts = [], []
@@ -268,6 +291,7 @@ __all__ = [
     "continue_history",
     "daily_increment_load",
     "fact_range",
+    "gated_full_build",
     "load_entities",
     "materialize",
     "publish_merchant_health",

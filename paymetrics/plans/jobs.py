@@ -461,6 +461,12 @@ def baseline_full_build(spark, root, store: str | None = None, enforce: bool = F
     return build.baseline_full_build(spark, _raw(spark, root).all(), store, enforce)
 
 
+def gated_full_build(spark, root, store: str | None = None):
+    """Full build with blocking checks; returns the records that were set aside first, with their reasons."""
+    store = store or new_work_dir(spark, "gated-build")
+    return build.gated_full_build(spark, _raw(spark, root).all(), store)
+
+
 def _facts(spark, root) -> dict[str, DataFrame]:
     raw = _raw(spark, root)
     return {t: raw[t] for t in FACT_TABLES}

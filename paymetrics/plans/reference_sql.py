@@ -1114,6 +1114,41 @@ SELECT * EXCLUDE (rn) FROM (
 
 # --------------------------------------------------------------------------- registry
 
+# The records that a build with blocking checks sets aside: table_name, record_id.
+QUARANTINED_RECORDS_SQL = with_models("""
+SELECT * FROM (
+  WITH good_merchants AS (SELECT merchant_id FROM stage_merchants WHERE account_status IS NOT NULL),
+  latest AS (
+    SELECT * FROM stage_transactions
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY data_version DESC NULLS LAST) = 1
+  ),
+  good_payments AS (
+    SELECT transaction_id FROM latest
+    WHERE customer_id IN (SELECT customer_id FROM stage_customers)
+      AND merchant_id IN (SELECT merchant_id FROM good_merchants)
+      AND transaction_date BETWEEN DATE '2025-01-01' AND DATE '2030-12-31'
+      AND amount IS NOT NULL AND length(currency) = 3 AND amount_minor >= 0
+      AND coalesce(risk_score, 0) BETWEEN 0 AND 1 AND coalesce(processing_time_ms, 0) >= 0
+      AND status IN ('succeeded', 'requires_payment_method', 'canceled', 'requires_action', 'processing')
+      AND (status <> 'requires_payment_method' OR (
+        coalesce(failure_code IN (SELECT failure_code FROM failure_reasons), false)
+        AND merchant_country IS NOT NULL AND payment_method_type IS NOT NULL))
+      AND (status = 'processing' OR coalesce(payment_method_type, '') <> 'card'
+        OR (merchant_country IS NOT NULL AND card_brand IS NOT NULL))
+  )
+  SELECT 'merchants' AS table_name, merchant_id AS record_id FROM stage_merchants
+  WHERE merchant_id NOT IN (SELECT merchant_id FROM good_merchants)
+  UNION SELECT 'transactions', transaction_id FROM latest WHERE transaction_id NOT IN (SELECT transaction_id FROM good_payments)
+  UNION SELECT 'refunds', refund_id FROM stage_refunds
+  WHERE transaction_id NOT IN (SELECT transaction_id FROM good_payments)
+    OR refund_created_at IS NULL OR refund_amount IS NULL OR refund_amount < 0 OR currency IS NULL OR refund_status IS NULL
+  UNION SELECT 'disputes', dispute_id FROM stage_disputes
+  WHERE transaction_id NOT IN (SELECT transaction_id FROM good_payments)
+    OR dispute_created_at IS NULL OR currency IS NULL
+    OR coalesce(dispute_status NOT IN ('needs_response', 'under_review', 'won', 'lost'), true)
+)
+""")
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_transactions": _model("stage_transactions"),
     "stage_customers": _model("stage_customers"),

@@ -198,14 +198,18 @@ def stored_day_counts(
     return reduce(DataFrame.unionByName, parts)
 
 
-def _writers(df: DataFrame) -> int:
-    """Write parallelism for a partitioned table: the session's shuffle width.
+def _laid_out(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None) -> DataFrame:
+    """Rows dealt to the session's shuffle partitions and sorted as a partitioned table stores them.
 
-    An explicit count keeps adaptive execution from coalescing the writers
-    into a few tasks that would each write many partition folders in turn;
-    hashing the partition columns still sends each value to one writer.
+    With ``cluster_by`` each task gets a range of the partition and cluster columns together, so a
+    day with very many rows is written by several tasks.  The explicit number keeps adaptive
+    execution from merging the writers into a few that write many folders in turn.
     """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not cluster_by:
+        return df.repartition(writers, *partition_by)
+    order = [*partition_by, *cluster_by]
+    return df.repartitionByRange(writers, *order).sortWithinPartitions(*order)
 
 
 def publish(
@@ -216,22 +220,13 @@ def publish(
 ) -> str:
     """Materialize a mart, replacing earlier contents wholly.
 
-    With ``partition_by`` the rows are hash-distributed by the partition
-    columns so each partition value is written by one task (one file per
-    value, many values written in parallel), and
-    with ``cluster_by`` rows inside each file are sorted by those columns,
-    led by the partition columns, so readers filtering on them skip row
-    groups by their statistics.
+    With ``partition_by`` each value gets a folder.  With ``cluster_by`` as well, rows are sorted
+    by those columns inside it, so readers that filter on them skip row groups by their statistics.
     """
-    out = df
     if partition_by:
-        out = out.repartition(_writers(df), *partition_by)
-    if cluster_by:
-        out = out.sortWithinPartitions(*(partition_by or []), *cluster_by)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        _laid_out(df, partition_by, cluster_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
@@ -242,11 +237,8 @@ def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> str:
     """Replace only the partitions of a published table that ``df`` has rows for."""
-    out = df.repartition(_writers(df), *partition_by)
-    if cluster_by:
-        out = out.sortWithinPartitions(*partition_by, *cluster_by)
     (
-        out.write.mode("overwrite")
+        _laid_out(df, partition_by, cluster_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
