@@ -5,8 +5,8 @@ its words, the words that follow each, and the words that follow each pair.  A n
 stand together, sorted; Elias-Fano coded pointers give their range.  Executors map the files into
 memory, so that a task reads only the pages its texts touch and holds no copy of the model.
 
-Probabilities use absolute discounting with back-off.  Every context keeps back the discounted
-mass for words not seen after it, so no context's probabilities add up to more than one.
+Probabilities use interpolated absolute discounting: every context gives the mass that it keeps
+back to the next shorter context, so its probabilities add up to one, but for rounding to a byte.
 """
 
 from __future__ import annotations
@@ -82,6 +82,11 @@ def _discount(times: np.ndarray) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
 
 
+def _log_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The decimal logarithms of sums of numbers given by theirs; ``one`` must be finite."""
+    return np.logaddexp(one * np.log(10), other * np.log(10)) / np.log(10)
+
+
 def _code(share: np.ndarray) -> np.ndarray:
     return np.rint(-np.log10(share) * STEPS).clip(0, 255).astype(np.uint8)
 
@@ -175,8 +180,8 @@ class NgramTrie:
         """For each text: tokens, known tokens, and the logarithms of its probability by single counts and by the model."""
         tokens, following, ends = read_tokens(texts)
         counts = np.zeros(len(tokens), np.int64)
-        # logarithms for words that start a pair or triple here; nan where the trie lacks it
-        two, three = np.full(len(tokens), np.nan), np.full(len(tokens), np.nan)
+        # logarithms for words that start a pair or triple here; -inf where the trie lacks it
+        two, three = np.full(len(tokens), -np.inf), np.full(len(tokens), -np.inf)
         after_one, after_two = np.zeros(len(tokens)), np.zeros(len(tokens))
         order = np.argsort(tokens)
         shards = (tokens[order] >> np.uint64(63 - self.shard_bits) >> np.uint64(1)).astype(np.int64)
@@ -208,8 +213,8 @@ class NgramTrie:
         second, third = np.ones(len(tokens), bool), np.ones(len(tokens), bool)
         second[begins] = third[begins] = third[np.minimum(begins + 1, len(tokens) - 1)] = False
         second, third = np.flatnonzero(second), np.flatnonzero(third)
-        model[second] = np.where(np.isnan(two[second - 1]), after_one[second - 1] + model[second], two[second - 1])
-        model[third] = np.where(np.isnan(three[third - 2]), after_two[third - 2] + model[third], three[third - 2])
+        model[second] = _log_sum(after_one[second - 1] + model[second], two[second - 1])
+        model[third] = _log_sum(after_two[third - 2] + model[third], three[third - 2])
         base = np.log10((counts + 1) / (self.tokens + self.words + 1))
         return {
             "n_tokens": ends - begins, "n_known": np.add.reduceat((counts > 0).astype(np.int64), begins),

@@ -66,7 +66,7 @@ def plain_score(tokens, discount, ones, pairs, triples) -> float:
             else:
                 grams, cut = (pairs, less["pairs"]) if len(gram) == 2 else (triples, less["triples"])
                 times = seen(grams, gram[:-1])
-                cached[gram] = (grams[gram] - cut) / sum(times) if gram in grams else share(gram[1:]) * (cut * len(times) / sum(times) if times else 1)
+                cached[gram] = share(gram[1:]) * (cut * len(times) / sum(times) if times else 1) + ((grams[gram] - cut) / sum(times) if gram in grams else 0)
         return cached[gram]
 
     return sum(math.log10(share(tuple(tokens[max(0, at - 2) : at + 1]))) for at in range(len(tokens)))
