@@ -1,7 +1,9 @@
 """Benchmark items inside documents, also edited or paraphrased ones.
 
-Rare word n-grams of the items are the seeds: a document that holds one is compared with that item
+Word n-grams of the items are the seeds: a document that holds one is compared with that item
 around the seed by Smith-Waterman alignment, which allows for changed, added and missing words.
+So an edited copy needs ``GRAM`` unchanged words in a row somewhere.  Only where a large benchmark
+shares very many n-grams with ordinary text are the most frequent ones left out.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 
 from .blocks import columns, text_blocks
 
-#: Words of a seed, and neighbouring n-grams of which the rarest is one: any passage of
+#: Words of a seed, and neighbouring n-grams of which the rarest is always one: any passage of
 #: GRAM + WINDOW - 1 unchanged words holds a seed, however common its words are.
 GRAM, WINDOW = 3, 4
+#: All other n-grams are seeds too, the rarest first, up to one place to compare for so many words of the documents, or this many places.
+WORDS_A_PLACE, FEWEST_PLACES = 10, 1_000_000
 #: Scores of two equal words, of two different ones, and of a word without partner.
 SAME, CHANGED, MISSING = 2, -1, -1
 #: Words of benchmark text that are looked for at a time.
@@ -71,15 +75,25 @@ class Items:
         hit = self.grams[near] == grams if len(self.grams) else np.zeros(len(at), bool)
         return numbers, starts, at[hit], near[hit]
 
-    def only_rare(self, counts: np.ndarray) -> Items:
-        """The same items with the rarest n-gram of every ``WINDOW`` neighbouring ones as seeds."""
+    def seeds(self, counts: np.ndarray, most: int) -> Items:
+        """The same items with only those n-grams that serve as seeds, by how often the documents hold each.
+
+        These are the rarest ones that together lead to at most ``most`` places, and the rarest of every
+        ``WINDOW`` neighbouring ones.  N-grams that no document holds don't count as neighbours: an
+        edited copy has them where its words differ, and they can't lead to it.
+        """
         number = {place: gram for gram, places in enumerate(self.places) for place in places}
-        kept = set()
+        led = counts * np.array([len(places) for places in self.places], np.int64)
+        order = np.argsort(led, kind="stable")
+        rare = np.zeros(len(counts), bool)
+        rare[order[np.cumsum(led[order]) <= most]] = True
+        kept = {place for place, gram in number.items() if rare[gram] and counts[gram]}
         for item, words in enumerate(self.words):
             own = [number[item, at] for at in range(len(words) - GRAM + 1)]
             for at in range(max(1, len(own) - WINDOW + 1) if own else 0):
-                rarest = min(range(at, min(at + WINDOW, len(own))), key=lambda place: (counts[own[place]], -place))
-                kept.add((item, rarest))
+                held = [place for place in range(at, min(at + WINDOW, len(own))) if counts[own[place]]]
+                if held:
+                    kept.add((item, min(held, key=lambda place: (counts[own[place]], -place))))
         seeds = [(gram, [place for place in places if place in kept]) for gram, places in zip(self.grams.tolist(), self.places)]
         seeds = [(gram, places) for gram, places in seeds if places]
         return Items(self.ids, self.vocabulary, self.words, np.array([gram for gram, _ in seeds], np.int64), [places for _, places in seeds])
@@ -103,6 +117,12 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best
 
 
+def _most_score(known: np.ndarray) -> int:
+    """What no alignment can exceed, by which words of the text the item has at all."""
+    sums = np.concatenate([[0], np.cumsum(np.where(known, SAME, max(CHANGED, MISSING)))])
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
 def _regions(hits: list[tuple[int, int]], length: int, words: int) -> Iterator[tuple[int, int]]:
     """Parts of a text to compare, merged where they overlap, for seeds at (position in text, in item)."""
     margin = length // 4 + 2
@@ -116,16 +136,18 @@ def _regions(hits: list[tuple[int, int]], length: int, words: int) -> Iterator[t
 
 
 def benchmark_blocks(documents: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> Iterator[Items]:
-    """The benchmark in blocks of bounded size, each with its rarest n-grams in the documents as seeds.
+    """The benchmark in blocks of bounded size, each with its seeds.
 
-    N-grams are counted over all documents; each task sends one count for each n-gram of the block.
+    N-grams are counted over all documents; each task sends one count for each n-gram of the block, and one of its words.
     """
 
     def count(items: Items):
         def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(items.grams), np.int64)
+            total = np.zeros(len(items.grams) + 1, np.int64)
             for block in text_blocks(batches):
-                total += np.bincount(items.found(block.column("text"))[3], minlength=len(total))
+                words, _, _, grams = items.found(block.column("text"))
+                total += np.bincount(grams, minlength=len(total))
+                total[-1] += len(words)
             seen = np.flatnonzero(total)
             yield pa.record_batch({"gram": seen, "times": total[seen]})
 
@@ -133,10 +155,10 @@ def benchmark_blocks(documents: DataFrame, benchmark: DataFrame, *, text: str =
 
     def finished(rows: list[tuple]) -> Items:
         items, source = Items.of(rows), columns(documents, text=text).select(F.col("text").cast("string"))
-        counts = np.zeros(len(items.grams), np.int64)
+        counts = np.zeros(len(items.grams) + 1, np.int64)
         for gram, times in source.mapInArrow(count(items), "gram long, times long").groupBy("gram").agg(F.sum("times")).collect():
             counts[gram] = times
-        return items.only_rare(counts)
+        return items.seeds(counts[:-1], max(int(counts[-1]) // WORDS_A_PLACE, FEWEST_PLACES))
 
     rows, words = [], 0
     for row in columns(benchmark, item=item_id, text=item_text).where("text is not null").toLocalIterator():
@@ -157,19 +179,23 @@ def matches(text: Column, items: Items, id_type: str, least_share: float = 0.5)
     words are never found.  Null and empty texts hold nothing.
     """
 
-    def held(words: np.ndarray, hits: dict[int, list[tuple[int, int]]]) -> Iterator[dict]:
+    def held(words: np.ndarray, hits: dict[int, list[tuple[int, int]]], known: np.ndarray) -> Iterator[dict]:
         for item, places in sorted(hits.items()):
             own = items.words[item]
-            found = [(*align(own, words[start:stop]), start) for start, stop in _regions(places, len(own), len(words))]
-            score, end, start = max(found, key=lambda best: best[0])
-            if score >= least_share * SAME * len(own):
+            least = least_share * SAME * len(own)
+            known[own] = True
+            near = [(start, stop) for start, stop in _regions(places, len(own), len(words)) if _most_score(known[words[start:stop]]) >= least]
+            known[own] = False
+            found = [(*align(own, words[start:stop]), start) for start, stop in near]
+            score, end, start = max(found, key=lambda best: best[0], default=(0, 0, 0))
+            if found and score >= least:
                 size = align(own[::-1], words[start : start + end][::-1])[1]
                 share = score / (SAME * len(own))
                 yield {"item_id": items.ids[item], "score": score, "share": share, "first_word": start + end - size, "last_word": start + end - 1}
 
     @F.arrow_udf(f"array<struct<item_id {id_type}, score int, share double, first_word int, last_word int>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = None
+        kind, known = None, np.zeros(len(items.vocabulary) + 1, bool)  # the last one for words in no item, -1
         for texts in batches:
             lists: list[list[dict]] = []
             for block in text_blocks([pa.record_batch({"text": texts})]):
@@ -179,7 +205,7 @@ def matches(text: Column, items: Items, id_type: str, least_share: float = 0.5)
                 for owner, place, gram in zip(owners.tolist(), at.tolist(), grams.tolist()):
                     for item, within in items.places[gram]:
                         hits[owner][item].append((place - int(starts[owner]), within))
-                lists += [list(held(numbers[starts[row] : starts[row + 1]], hits[row])) if row in hits else [] for row in range(len(block))]
+                lists += [list(held(numbers[starts[row] : starts[row + 1]], hits[row], known)) if row in hits else [] for row in range(len(block))]
             ids = pa.array(items.ids).type
             kind = kind or pa.list_(pa.struct({"item_id": ids, "score": pa.int32(), "share": pa.float64(), "first_word": pa.int32(), "last_word": pa.int32()}))
             yield pa.array(lists, kind)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from paymetrics.llm.decontamination import align, find_benchmark
+from paymetrics.llm.decontamination import Items, align, find_benchmark
 
 
 def plain_score(item, text) -> int:
@@ -50,3 +50,22 @@ def test_edited_copies_are_found(spark):
     assert (whole.share, whole.first_word, whole.last_word) == (1.0, 0, len(items[4]) - 1)
     assert find_benchmark(documents, benchmark.limit(0)).count() == 0
     assert find_benchmark(documents.limit(0), benchmark).count() == 0
+
+
+def test_copies_with_few_unchanged_words_in_a_row(spark):
+    """Made-up copies with every sixth word replaced, most of them at the same places."""
+    item = [f"word{n}" for n in range(48)]
+    copy = lambda first: " ".join("other" if n % 6 == first else word for n, word in enumerate(item))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for places in ([5], [5, 5, 5, 2], [0, 1, 2, 3, 4, 5, 5]):
+        rows = [(n, f"before {copy(first)} after") for n, first in enumerate(places)]
+        found = find_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), benchmark, least_share=0.7).collect()
+        assert sorted(row.doc_id for row in found) == list(range(len(places)))
+
+
+def test_frequent_ngrams_give_way_to_rare_ones():
+    items = Items.of([(1, "a b c d e f g h")])
+    seeds = lambda counts, most: [int(np.flatnonzero(items.grams == gram)[0]) for gram in items.seeds(np.array(counts), most).grams]
+    assert seeds([9, 9, 9, 9, 9, 9], 54) == [0, 1, 2, 3, 4, 5]
+    assert seeds([9, 0, 9, 9, 1, 9], 1) == [3, 4]
+    assert seeds([0, 0, 0, 0, 0, 0], 54) == []
