@@ -1,7 +1,8 @@
 """A trigram language model as a compact trie on disk, and the scores of documents under it.
 
-The trie is cut into shards by the hash of a trigram's first word.  A shard holds three levels:
-its words, the words that follow each, and the words that follow each pair.  A node's children
+The trie is cut into shards by the hash of a trigram's first word, or of its first two where the
+first is so frequent that it could fill a shard alone.  A shard holds three levels: its words, the
+words that follow each, and the words that follow each pair.  A node's children
 stand together, sorted; Elias-Fano coded pointers give their range.  Executors map the files into
 memory, so that a task reads only the pages its texts touch and holds no copy of the model.
 
@@ -31,6 +32,8 @@ END, NOTHING = np.uint64(0x9E3779B97F4A7C15), np.uint32(0)
 STEPS = 20
 #: Text bytes whose trigrams are counted together before they are sent.
 COUNTED_BYTES = 8 << 20
+#: Trigrams of a shard that wait at least before they are merged with the others.
+MERGED_ROWS = 4_000_000
 #: About so many characters of training text for each shard.
 SHARD_CHARS = 16_000_000
 
@@ -76,6 +79,14 @@ def _merged(first: np.ndarray, rest: np.ndarray, times: np.ndarray) -> tuple[np.
     return first[new], rest[new], np.add.reduceat(times[order], new)
 
 
+def _shards(first: np.ndarray, rest: np.ndarray, bits: int, frequent: np.ndarray) -> np.ndarray:
+    """The shard of each trigram: by its first word, or by the first two where the first is among the ``frequent`` ones (in order)."""
+    if len(frequent):
+        often = frequent[np.searchsorted(frequent, first).clip(max=len(frequent) - 1)] == first
+        first = np.where(often, (first ^ rest >> np.uint64(32)) * _ODD, first)
+    return (first >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+
+
 def _discount(times: np.ndarray) -> float:
     """What each count is worth less in new text, by the numbers of n-grams seen once and twice."""
     once, twice = int((times == 1).sum()), int((times == 2).sum())
@@ -171,6 +182,10 @@ class NgramTrie:
     tokens: int
     words: int
     discount: float
+    #: Words whose trigrams lie in many shards: hashes in order, counts, and logarithms of the back-off weights.
+    frequent: np.ndarray
+    frequent_counts: np.ndarray
+    frequent_backoff: np.ndarray
 
     def _pointers(self, arrays: dict[str, np.ndarray], level: str, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         code = {name: arrays[f"{level}_pointer_{name}"] for name in ("low", "high", "ranks", "shift")}
@@ -184,7 +199,9 @@ class NgramTrie:
         two, three = np.full(len(tokens), -np.inf), np.full(len(tokens), -np.inf)
         after_one, after_two = np.zeros(len(tokens)), np.zeros(len(tokens))
         order = np.argsort(tokens)
-        shards = (tokens[order] >> np.uint64(63 - self.shard_bits) >> np.uint64(1)).astype(np.int64)
+        shards = _shards(tokens[order], following[order], self.shard_bits, self.frequent)
+        by_shard = np.argsort(shards, kind="stable")
+        order, shards = order[by_shard], shards[by_shard]
         cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1])) if len(shards) else []
         for start, stop in zip(cuts, np.append(cuts, len(shards))[1:]):
             arrays, at = _open(self.folder, int(shards[start])), order[start:stop]
@@ -206,6 +223,12 @@ class NgramTrie:
             two[at], after_two[at] = arrays["two_share"][pair] / -STEPS, arrays["three_backoff"][pair] / -STEPS
             triple, there = _find(arrays["three_next"], *self._pointers(arrays, "three", pair), following[at].astype(np.uint32))
             three[at[there]] = arrays["three_share"][triple[there]] / -STEPS
+        if len(self.frequent):  # their shards know only a part of their occurrences
+            number = np.searchsorted(self.frequent, tokens).clip(max=len(self.frequent) - 1)
+            often = np.flatnonzero(self.frequent[number] == tokens)
+            number = number[often]
+            two[often] += np.log10(np.maximum(counts[often], 1) / self.frequent_counts[number])
+            counts[often], after_one[often] = self.frequent_counts[number], self.frequent_backoff[number]
         begins = np.append(0, ends[:-1])
         unknown = max(self.discount * self.words, 1) / max(self.tokens, 1)
         model = np.log10(np.where(counts > 0, (counts - self.discount) / max(self.tokens, 1), unknown))
@@ -222,12 +245,33 @@ class NgramTrie:
         }
 
 
+def _frequent_words(source: DataFrame, bits: int) -> np.ndarray:
+    """Hashes, in order, of all words that make up the share of a mean shard in the texts, and perhaps some of half that share.
+
+    Each block reports only words with half that share of it, which can't miss half of such a word's occurrences.
+    """
+    share = 0.5 ** (bits + 1)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, most=COUNTED_BYTES):
+            words, times = np.unique(hash_words(split_words(block.column("text"))[0]), return_counts=True)
+            often = times >= share * times.sum()
+            # the end of a text stands for all words
+            yield pa.record_batch({"word": np.append(words[often], END).view(np.int64), "times": np.append(times[often], times.sum()).astype(np.int64)})
+
+    counted = source.mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    times = dict(counted.orderBy(F.desc("times")).limit((2 << bits) + 1).collect())
+    total = times.pop(int(END.view(np.int64)), 0)
+    return np.sort(np.array([word for word, seen in times.items() if seen >= share * total], np.int64).view(np.uint64))
+
+
 def train_trie(documents: DataFrame, *, text: str = "text", folder: str | None = None) -> NgramTrie:
     """Count the trigrams of all texts and store the trie; words are lower-cased (A-Z) and split at white space.
 
     ``folder`` must be one that the executors can open as files, by default a new one below
     ``spark.checkpoint.dir``.  Each task sums the trigrams of a block of text before they are
-    shuffled, so a frequent trigram costs one entry for each block.  Null texts count as empty.
+    shuffled, so a frequent trigram costs one entry for each block.  A shard's blocks are merged as
+    they arrive, so a task holds little more than its distinct trigrams.  Null texts count as empty.
     """
     place = urlsplit(folder or shared_folder(documents.sparkSession, "trie"))
     if place.scheme not in ("", "file"):
@@ -235,12 +279,15 @@ def train_trie(documents: DataFrame, *, text: str = "text", folder: str | None =
     source = columns(documents, text=text).withColumn("text", F.col("text").cast("string"))
     characters = source.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = max(characters // SHARD_CHARS, 0).bit_length()
+    frequent = _frequent_words(source, bits) if bits else np.empty(0, np.uint64)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, most=COUNTED_BYTES):
             first, rest, _ = read_tokens(block.column("text"))
             first, rest, times = _merged(first, rest, np.ones(len(first), np.int64))
-            shards = (first >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+            shards = _shards(first, rest, bits, frequent)
+            by_shard = np.argsort(shards, kind="stable")
+            first, rest, times, shards = first[by_shard], rest[by_shard], times[by_shard], shards[by_shard]
             cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1]))
             planes = lambda part, kind: np.ascontiguousarray(part.astype(kind).view(np.uint8).reshape(len(part), -1).T).tobytes()  # alike bytes together: they compress
             ranges = list(zip(cuts, np.append(cuts[1:], len(shards))))
@@ -249,19 +296,43 @@ def train_trie(documents: DataFrame, *, text: str = "text", folder: str | None =
                 "rest": [planes(rest[a:b], "<u8") for a, b in ranges], "times": [planes(times[a:b], "<u4") for a, b in ranges],
             })
 
-    def build(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.concatenate([
-            np.ascontiguousarray(np.frombuffer(part.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel() for part in table.column(name)
-        ])
-        arrays = build_shard(*_merged(joined("first", "<u8"), joined("rest", "<u8"), joined("times", "<u4").astype(np.int64)))
-        _save(place.path, table.column("shard")[0].as_py(), arrays)
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds, parts, waiting, held = {"first": "<u8", "rest": "<u8", "times": "<u4"}, [], 0, 0
+        merge = lambda: _merged(*(np.concatenate(part) for part in zip(*parts)))
+        for batch in batches:
+            shard = batch.column("shard")[0].as_py()
+            for row in zip(*(batch.column(name) for name in kinds)):
+                first, rest, times = (
+                    np.ascontiguousarray(np.frombuffer(part.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel() for part, kind in zip(row, kinds.values())
+                )
+                parts.append((first, rest, times.astype(np.int64)))
+                waiting += len(first)
+                if waiting > max(held, MERGED_ROWS):
+                    parts = [merge()]
+                    waiting, held = 0, len(parts[0][0])
+        arrays = build_shard(*merge())
+        _save(place.path, shard, arrays)
         counts = arrays["counts"].astype(np.int64)
-        return pa.table({"tokens": [int(counts.sum())], "words": [len(counts)], "once": [int((counts == 1).sum())], "twice": [int((counts == 2).sum())]})
+        kept = counts * 10 ** (arrays["two_backoff"] / -STEPS)
+        often = np.isin(arrays["words"], frequent)
+        own = counts[~often]
+        yield pa.record_batch({
+            "word": pa.array(np.append(arrays["words"][often], np.uint64(0)).view(np.int64), mask=np.append(np.zeros(often.sum(), bool), True)),
+            "tokens": np.append(counts[often], own.sum()), "kept": np.append(kept[often], 0.0),
+            **{name: np.append(np.zeros(often.sum(), np.int64), number) for name, number in (("words", len(own)), ("once", (own == 1).sum()), ("twice", (own == 2).sum()))},
+        })
 
     counted = source.mapInArrow(count, "shard long, first binary, rest binary, times binary")
-    built = counted.groupBy("shard").applyInArrow(build, "tokens long, words long, once long, twice long")
-    tokens, words, once, twice = (value or 0 for value in built.agg(*(F.sum(name) for name in built.columns)).first())
-    return NgramTrie(place.path, bits, tokens, words, min(max(once / max(once + 2 * twice, 1), 0.1), 0.95))
+    built = counted.groupBy("shard").applyInArrow(build, "word long, tokens long, kept double, words long, once long, twice long")
+    sums = built.groupBy("word").agg(*(F.sum(name).alias(name) for name in built.columns[1:])).collect()
+    spread = sorted((row.word % 2**64, row.tokens, row.kept) for row in sums if row.word is not None)
+    words, once, twice = (sum(row[name] for row in sums) for name in ("words", "once", "twice"))
+    once, twice = (number + sum(times == seen for _, times, _ in spread) for seen, number in ((1, once), (2, twice)))
+    return NgramTrie(
+        place.path, bits, sum(row.tokens for row in sums), words + len(spread), min(max(once / max(once + 2 * twice, 1), 0.1), 0.95),
+        np.array([word for word, _, _ in spread], np.uint64), np.array([times for _, times, _ in spread], np.int64),
+        np.log10(np.array([kept / times for _, times, kept in spread])),
+    )
 
 
 def score_texts(documents: DataFrame, trie: NgramTrie, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -72,6 +72,24 @@ def plain_score(tokens, discount, ones, pairs, triples) -> float:
     return sum(math.log10(share(tuple(tokens[max(0, at - 2) : at + 1]))) for at in range(len(tokens)))
 
 
+def test_frequent_words_are_spread_over_the_shards(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [(n, " ".join(f"the w{rng.randrange(300)} w{rng.randrange(300)}" for _ in range(100))) for n in range(300)]
+    documents = spark.createDataFrame(texts, SCHEMA)
+    monkeypatch.setattr(language_model, "MERGED_ROWS", 100)
+    whole = train_trie(documents)
+    monkeypatch.setattr(language_model, "SHARD_CHARS", 30_000)
+    trie = train_trie(documents)
+    assert (whole.shard_bits, trie.tokens, trie.words, trie.discount) == (0, whole.tokens, whole.words, whole.discount)
+    sizes = [len(arrays["three_next"]) for shard in range(2**trie.shard_bits) if (arrays := language_model._open(trie.folder, shard))]
+    assert len(sizes) >= 16 and max(sizes) < sum(sizes) / 5
+    scored = [{row.doc_id: row for row in score_texts(documents.limit(20), model).collect()} for model in (whole, trie)]
+    for doc_id, row in scored[0].items():
+        other = scored[1][doc_id]
+        assert (row.n_known, row.base_score) == (other.n_known, other.base_score)
+        assert abs(row.score - other.score) < 0.04 * row.n_tokens
+
+
 def test_nothing_to_learn_from(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     trie = train_trie(nothing)
