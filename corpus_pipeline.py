@@ -30,10 +30,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and once where rows repeat.
 
-    Documents without an id stay, as nothing tells them apart.
+    A hash of the text tells documents with the same id, or without one, apart; those without come last.
     """
-    first = near_duplicates(docs, shingle=3, distance=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key")))
+    first = near_duplicates(keyed, doc_id="_row", shingle=3, distance=2).where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

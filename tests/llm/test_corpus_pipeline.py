@@ -48,6 +48,14 @@ def test_stages(spark, corpus):
     assert all(masked[doc_id] == row for doc_id, row in original.items() if doc_id != 5)
 
 
+def test_repeated_and_missing_ids(spark, corpus):
+    rng = random.Random(8)
+    one, two, three = (" ".join(f"w{rng.randrange(10_000)}" for _ in range(100)) for _ in range(3))
+    rows = [(1, one), (1, two), (1, two), (None, three), (None, three), (None, one), (2, two)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), corpus).collect()
+    assert sorted(((row.doc_id or 0, row.text) for row in kept)) == sorted([(1, one), (1, two), (0, three)])
+
+
 def test_whole_pipeline(spark, corpus):
     packed = corpus_pipeline.run(spark, corpus).collect()
     assert {row.doc_id for row in packed} == {None, 1, 2, 5, 9, 10}
