@@ -206,20 +206,27 @@ def continue_history(
 ) -> DataFrame:
     """Load everything before ``split`` as the baseline, add all later days to the same store, rebuild the marts.
 
-    Each later day gets its own partition, so the baseline is never written again.  Returns the
-    rows of every stored day: table_name, load_date, loaded_by ('baseline' or 'daily'), row_count.
+    Each later day gets its own partition, so the baseline is never written again.  Rows without a
+    creation time belong to the baseline.  Returns the rows of every stored day, and of those without
+    one (a null load_date): table_name, load_date, loaded_by ('baseline' or 'daily'), row_count.
     """
     facts = {t: raw[t] for t in FACT_TABLES}
     load_entities(spark, {t: raw[t] for t in ENTITY_TABLES}, root)
     for table, df in facts.items():
-        before = storage.with_event_date(df, CREATED_AT[table]).filter(F.col(storage.LOAD_DATE) < F.lit(split))
+        day = F.col(storage.LOAD_DATE)
+        before = storage.with_event_date(df, CREATED_AT[table]).filter(day.isNull() | (day < F.lit(split)))
         storage.load_full(before.drop(storage.LOAD_DATE), root, table)
     first, last = fact_range(facts)
     if last >= split:
         backfill_days(spark, facts, root, max(first, split), last)
     rebuild_marts(spark, root, enforce)
-    loaded_by = F.when(F.col("load_date") < F.lit(split), "baseline").otherwise("daily")
-    stored = storage.stored_day_counts(spark, root, list(facts), first, last).filter("row_count > 0")
+    loaded_by = F.when(F.col("load_date") >= F.lit(split), "daily").otherwise("baseline")
+    stored = storage.stored_day_counts(spark, root, list(facts), first, last)
+    for table in facts:
+        undated = storage.read_stored(spark, root, table, with_load_date=True).filter(F.col(storage.LOAD_DATE).isNull())
+        counted = undated.groupBy(storage.LOAD_DATE).agg(F.count(F.lit(1)).alias("row_count"))
+        stored = stored.unionByName(counted.withColumn("table_name", F.lit(table)))
+    stored = stored.filter("row_count > 0")
     return stored.select("table_name", "load_date", loaded_by.alias("loaded_by"), "row_count")
 
 

@@ -145,3 +145,14 @@ def test_later_days_continue_the_baseline(spark, tmp_path):
     assert {(r.load_date.day, r.loaded_by, r.row_count) for r in got.filter("table_name = 'transactions'").collect()} == {(1, "baseline", 1), (4, "daily", 1)}
     stored = Models(spark, storage.stored_raw(spark, str(tmp_path))).merchant_health_daily
     assert sorted(map(str, stored.collect())) == sorted(map(str, m.merchant_health_daily.collect()))
+
+
+def test_rows_without_a_creation_time_belong_to_the_baseline(spark, tmp_path):
+    m = models(
+        spark, customers=[{}], merchants=[{}], payment_methods=[{}], payment_events=[{}], disputes=[{}],
+        transactions=[{"transaction_id": "a", "transaction_created_at": at(1)}, {"transaction_id": "b", "transaction_created_at": at(4)}, {"transaction_id": "c", "transaction_created_at": None}],
+        refunds=[{"transaction_id": "a", "refund_created_at": None}],
+    )
+    got = build.continue_history(spark, m.raw, str(tmp_path), dt.date(2025, 9, 3), enforce=False).collect()
+    assert {(r.table_name, r.row_count) for r in got if r.load_date is None and r.loaded_by == "baseline"} >= {("transactions", 1), ("refunds", 1)}
+    assert sum(r.row_count for r in got if r.table_name == "transactions") == 3
