@@ -6,6 +6,7 @@ single owner holds probably works.  So the hashes of all candidates are counted
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from .blocks import with_checkpoints
 
 
 class Kind(NamedTuple):
-    """A pattern, the group that holds the secret, its least length, and whether each match is reported.
+    """A pattern, the group that holds the secret, its least length, whether each match is reported, and what a secret must contain.
 
     Matches of an unsure kind are reported only if they look live.
     """
@@ -25,6 +26,7 @@ class Kind(NamedTuple):
     group: int
     least: int
     sure: bool = True
+    contains: tuple[str, ...] = ()
 
 
 #: In the order in which spans with the same start are listed.
@@ -33,14 +35,14 @@ KINDS = [
     Kind("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Kind("hex", r"[0-9a-f]{24,}", 0, 24),
     Kind("pem", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]+", 0, 60, False),
-    Kind("mixed", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])(?=[a-z0-9+/_-]{0,99}[A-Z])(?=[A-Z0-9+/_-]{0,99}[a-z])[A-Za-z0-9+/_-]{24,}", 0, 24, False),
+    Kind("mixed", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}", 0, 24, False, ("[0-9]", "[A-Z]", "[a-z]")),
 ]
 
 SPAN = "struct<start int, kind int, end int, secret string>"
 
 
 def find_spans(text: Column, number: int) -> Column:
-    """All leftmost, non-overlapping matches of a kind, as structs of ``SPAN`` (code points, end exclusive).
+    """All leftmost, non-overlapping matches of a kind that are long enough and contain what it needs, as structs of ``SPAN`` (code points, end exclusive).
 
     The text between the matches gives their places.
     """
@@ -57,7 +59,8 @@ def find_spans(text: Column, number: int) -> Column:
         ),
     )
     matched = F.filter(matches, lambda match: match["whole"].isNotNull())
-    spans = F.filter(F.aggregate(matched, F.array().cast(f"array<{SPAN}>"), add), lambda span: F.length(span["secret"]) >= kind.least)
+    fits = lambda span: reduce(lambda so_far, part: so_far & span["secret"].rlike(part), kind.contains, F.length(span["secret"]) >= kind.least)
+    spans = F.filter(F.aggregate(matched, F.array().cast(f"array<{SPAN}>"), add), fits)
     return F.when(text.rlike(kind.pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
