@@ -10,13 +10,13 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymetrics.llm.blocks import shared_folder
 from paymetrics.llm.decontamination import benchmark_blocks, matches
 from paymetrics.llm.jobs import LEAKED_SHARE, rank_file, table
 from paymetrics.llm.language_id import UNDETERMINED, language_of, learn_languages
 from paymetrics.llm.packing import pack_documents
 from paymetrics.llm.secrets import mask_secrets, scan_secrets
 from paymetrics.llm.simhash import near_duplicates
+from paymetrics.session import new_work_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents; each result is stored below the checkpoint folder and read again."""
-    docs, folder = table(spark, sf_dir, "documents"), shared_folder(spark, "corpus")
+    docs, folder = table(spark, sf_dir, "documents"), new_work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
