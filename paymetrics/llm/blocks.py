@@ -1,15 +1,13 @@
-"""Bounded blocks of text inside a task, and where a run may keep its files."""
+"""Bounded blocks of text inside a task, and the columns an operator reads."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that a task works on at once; a longer single text is a block of its own.
@@ -45,18 +43,6 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarr
     return words.filter(pa.array(filled)), before[offsets - offsets[0]]
 
 
-def with_checkpoints(spark: SparkSession) -> SparkSession:
-    """The session with a checkpoint folder: the configured shared one, or a new temporary one where none is set."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
-    return spark
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder path for one run's tables, below the shared checkpoint folder."""
-    return f"{with_checkpoints(spark).sparkContext.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
-
-
 def columns(table: DataFrame, **wanted: str) -> DataFrame:
     """Only the wanted columns, under fixed names, so that others can't clash with an operator's own."""
     return table.select(*(F.col(f"`{column}`").alias(name) for name, column in wanted.items()))

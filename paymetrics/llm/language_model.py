@@ -23,8 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymetrics.session import new_work_dir
+
 from . import elias_fano
-from .blocks import columns, shared_folder, split_words, text_blocks
+from .blocks import columns, split_words, text_blocks
 
 #: The end of a text, a token like any other, and what stands behind it.
 END, NOTHING = np.uint64(0x9E3779B97F4A7C15), np.uint32(0)
@@ -273,7 +275,7 @@ def train_trie(documents: DataFrame, *, text: str = "text", folder: str | None =
     shuffled, so a frequent trigram costs one entry for each block.  A shard's blocks are merged as
     they arrive, so a task holds little more than its distinct trigrams.  Null texts count as empty.
     """
-    place = urlsplit(folder or shared_folder(documents.sparkSession, "trie"))
+    place = urlsplit(folder or new_work_dir(documents.sparkSession, "trie"))
     if place.scheme not in ("", "file"):
         raise ValueError(f"the trie needs a folder that executors can open as files, not {place.geturl()}")
     source = columns(documents, text=text).withColumn("text", F.col("text").cast("string"))

@@ -6,11 +6,12 @@ language and source, give the range of the usual documents there, and a document
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import SPACES, with_checkpoints
+from paymetrics.session import with_checkpoints
+
+from .blocks import SPACES
 
 #: Words in the windows whose repetition counts.
 WINDOW = 8

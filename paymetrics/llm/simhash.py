@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymetrics.operators.components import components
+from paymetrics.session import with_checkpoints
 
-from .blocks import columns, split_words, text_blocks, with_checkpoints
+from .blocks import columns, split_words, text_blocks
 
 BITS = 64
 #: Probes that share a part's bits are compared pair by pair up to this number; larger groups link through midpoints.

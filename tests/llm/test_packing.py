@@ -22,9 +22,7 @@ RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 
 @lru_cache
 def tokenizer() -> Tokenizer:
-    loaded = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
 def plain_ids(text: str | None) -> list[int]:
@@ -42,6 +40,11 @@ def test_cached_pieces_encode_as_the_whole_text(encoder, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == [plain_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000 + "end", "before" + "\t " * 1_000_000 + "<|endoftext|>"])
+def test_very_long_white_space(encoder, text):
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_binary_lengths_add_up():
     assert binary_lengths(2048 + 5, 1024) == [1024, 1024, 4, 1]
     assert binary_lengths(1, 1024) == [1]

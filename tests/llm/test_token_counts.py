@@ -36,6 +36,6 @@ def test_tokens_outside_sections(spark):
     table = spark.createDataFrame([(1, "one two three four"), (1, "one two three four")], "doc_id long, text string")
     middle = lambda text: (np.array([4]), np.array([9]))
     found = sorted(tuple(row) for row in count_section_tokens(table, RANKS, sections=middle, crossing="last").collect())
-    assert found == [(1, OUTSIDE, -1, -1, 2, 0)] * 2 + [(1, 0, 4, 9, 1, 1)] * 2 or sum(row[4] for row in found) == 8
+    assert found == [(1, OUTSIDE, -1, -1, 3, 0)] * 2 + [(1, 0, 4, 9, 1, 1)] * 2
     with pytest.raises(ValueError, match="crossing"):
         count_section_tokens(table, RANKS, crossing="half")
