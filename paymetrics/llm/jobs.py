@@ -19,6 +19,7 @@ from .quality_classifier import classify_quality
 from .quality_rules import filter_quality
 from .secrets import scan_secrets
 from .simhash import near_duplicates
+from .slack_packing import pack_tightly
 from .token_counts import count_section_tokens
 from .url_filter import Rule, judge_urls, matching_rule, with_url_parts
 
@@ -45,6 +46,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of the documents lies in the fewest sequences, with a checksum of its ids."""
+    packed = pack_tightly(table(spark, folder, "documents"), rank_file())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from four fifths of them; the rest measures the accuracy."""
     documents = table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
