@@ -76,6 +76,15 @@ def _mart_specs(models: Models, root: str) -> dict[str, tuple]:
     return specs
 
 
+def stage_once(spark: SparkSession, raw, root: str) -> Models:
+    """Models over staged tables that are cleaned and stored once, whatever number of marts read them."""
+    models = Models(spark, raw)
+    staged = materialize_all({name: (df, f"{root}/staging/{name}") for name, df in models.staging_tables().items()})
+    for name, table in staged.items():
+        models.use(name, table)
+    return models
+
+
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, enforce: bool = True) -> dict[str, DataFrame]:
     """Stage, check, and build intermediate models, marts and star over ``raw``.
 
@@ -86,12 +95,7 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, e
     concurrently.  Returns the published tables, read back.
     """
     run_checks("raw", dq.check_suite({"transactions": raw["transactions"]}, dq.RAW_RULES), root, enforce)
-    models = Models(spark, raw)
-    staged = materialize_all(
-        {name: (df, f"{root}/staging/{name}") for name, df in models.staging_tables().items()}
-    )
-    for name, table in staged.items():
-        models.use(name, table)
+    models = stage_once(spark, raw, root)
     run_checks("staging", models.staging_checks(), root, enforce)
     run_checks("intermediate", models.intermediate_checks(), root, enforce)
 
@@ -120,8 +124,7 @@ def baseline_full_build(spark: SparkSession, raw: dict[str, DataFrame], root: st
     schemas, and the warehouse is built from them.  Returns one row per
     published table (five marts and four star tables) with its row count.
     """
-    for table, df in raw.items():
-        storage.load_full(df, root, table)
+    load_tables(raw, root)
     loaded = {t: storage.read_stored(spark, root, t) for t in raw}
     return published_counts(build_warehouse(spark, loaded, root, enforce))
 
@@ -147,8 +150,8 @@ def gated_full_build(spark: SparkSession, raw: dict[str, DataFrame], root: str)
     return reduce(DataFrame.unionByName, found)
 
 
-def fact_range(facts: dict[str, DataFrame]) -> tuple[dt.date, dt.date]:
-    """First and last load date over the given fact feeds (one small aggregate each)."""
+def fact_range(facts: dict[str, DataFrame]) -> tuple[dt.date, dt.date] | None:
+    """First and last load date over the given fact feeds (one small aggregate each); None without dated rows."""
     firsts, lasts = [], []
     for table, df in facts.items():
         row = storage.with_event_date(df.select(CREATED_AT[table]), CREATED_AT[table]).agg(
@@ -157,7 +160,7 @@ def fact_range(facts: dict[str, DataFrame]) -> tuple[dt.date, dt.date]:
         if row["a"] is not None:
             firsts.append(row["a"])
             lasts.append(row["b"])
-    return min(firsts), max(lasts)
+    return (min(firsts), max(lasts)) if firsts else None
 
 
 def backfill_days(
@@ -172,15 +175,16 @@ def backfill_days(
     return storage.stored_day_counts(spark, root, list(facts), start, end)
 
 
-def load_entities(spark: SparkSession, entities: dict[str, DataFrame], root: str) -> None:
-    """Replace the entity snapshots wholesale."""
-    for table, df in entities.items():
-        storage.load_full(df, root, table)
+def load_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Replace raw tables wholesale, several at a time."""
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
+        for loaded in [pool.submit(storage.load_full, df, root, table) for table, df in tables.items()]:
+            loaded.result()
 
 
 def rebuild_marts(spark: SparkSession, root: str, enforce: bool = True) -> dict[str, DataFrame]:
     """Rebuild every mart in full from everything stored, then run the mart checks."""
-    models = Models(spark, storage.stored_raw(spark, root))
+    models = stage_once(spark, storage.stored_raw(spark, root), root)
     published = materialize_all(_mart_specs(models, root))
     for name, table in published.items():
         models.use(name, table)
@@ -210,13 +214,13 @@ def continue_history(
     creation time belong to the baseline.  Returns the rows of every stored day, and of those without
     one (a null load_date): table_name, load_date, loaded_by ('baseline' or 'daily'), row_count.
     """
-    facts = {t: raw[t] for t in FACT_TABLES}
-    load_entities(spark, {t: raw[t] for t in ENTITY_TABLES}, root)
-    for table, df in facts.items():
-        day = F.col(storage.LOAD_DATE)
-        before = storage.with_event_date(df, CREATED_AT[table]).filter(day.isNull() | (day < F.lit(split)))
-        storage.load_full(before.drop(storage.LOAD_DATE), root, table)
-    first, last = fact_range(facts)
+    facts, day = {t: raw[t] for t in FACT_TABLES}, F.col(storage.LOAD_DATE)
+    before = {
+        table: storage.with_event_date(df, CREATED_AT[table]).filter(day.isNull() | (day < F.lit(split))).drop(storage.LOAD_DATE)
+        for table, df in facts.items()
+    }
+    load_tables({t: raw[t] for t in ENTITY_TABLES} | before, root)
+    first, last = fact_range(facts) or (split, split)
     if last >= split:
         backfill_days(spark, facts, root, max(first, split), last)
     rebuild_marts(spark, root, enforce)
@@ -299,11 +303,12 @@ __all__ = [
     "daily_increment_load",
     "fact_range",
     "gated_full_build",
-    "load_entities",
+    "load_tables",
     "materialize",
     "publish_merchant_health",
     "rebuild_marts",
     "refresh_merchant_health",
     "reload_and_refresh",
     "run_checks",
+    "stage_once",
 ]

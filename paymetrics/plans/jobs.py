@@ -478,24 +478,34 @@ def _entities(spark, root) -> dict[str, DataFrame]:
 
 
 def backfill_days(spark, root, start=None, end=None, store=None):
-    """Catch-up load of every day of the feeds (default: the whole span)."""
+    """Catch-up load of every day of the feeds (default: the whole span; feeds without rows load no day)."""
     store = store or new_work_dir(spark, "backfill")
     facts = _facts(spark, root)
     if start is None or end is None:
-        first, last = build.fact_range(facts)
-        start, end = start or first, end or last
+        span = build.fact_range(facts)
+        if span is None:
+            return _no_days(spark)
+        start, end = start or span[0], end or span[1]
     return build.backfill_days(spark, facts, store, start, end)
 
 
+def _no_days(spark: SparkSession) -> DataFrame:
+    """The report of a load that had no day to load."""
+    return spark.createDataFrame([], "table_name string, load_date date, row_count long")
+
+
 def daily_increment_load(spark, root, day=None, store=None, enforce: bool = False):
     """Run the daily load of ``day`` (default: the latest payment day) and rebuild
     the marts over everything stored.  A new store first gets every earlier
-    day; the history of an existing one stays as it is."""
+    day; the history of an existing one stays as it is.  Feeds without rows load nothing."""
     store = store or new_work_dir(spark, "daily")
-    day = day or _latest_payment_day(spark, root)
     facts = _facts(spark, root)
-    first, _ = build.fact_range(facts)
-    build.load_entities(spark, _entities(spark, root), store)
+    span = build.fact_range(facts)
+    if span is None:
+        return _no_days(spark)
+    first, last = span
+    day = day or _latest_payment_day(spark, root) or last
+    build.load_tables(_entities(spark, root), store)
     if first < day and not storage.stored_days(spark, store, "transactions"):
         build.backfill_days(spark, facts, store, first, day - dt.timedelta(days=1))
     return build.daily_increment_load(spark, facts, store, day, enforce)
@@ -504,7 +514,10 @@ def daily_increment_load(spark, root, day=None, store=None, enforce: bool = Fals
 def daily_load_retry(spark, root, day=None, store=None):
     """Load D, D again, D+1, then D once more; report what is stored for D and D+1."""
     store = store or new_work_dir(spark, "retry")
-    day = day or (_latest_payment_day(spark, root) - dt.timedelta(days=1))
+    latest = day or _latest_payment_day(spark, root)
+    if latest is None:
+        return _no_days(spark)
+    day = day or latest - dt.timedelta(days=1)
     nxt = day + dt.timedelta(days=1)
     facts = _facts(spark, root)
     for d in (day, day, nxt, day):
@@ -518,11 +531,13 @@ def incremental_mart_refresh(spark, root, day=None, store=None):
     dates it touched.  Returns the refreshed table."""
     store = store or new_work_dir(spark, "incremental")
     facts = {t: df for t, df in _facts(spark, root).items() if t != "payment_events"}
-    first, last = build.fact_range(facts)
+    first, last = build.fact_range(facts) or (dt.date.today(), dt.date.today())
     day = day or last
-    build.load_entities(spark, _entities(spark, root), store)
+    build.load_tables(_entities(spark, root), store)
     if first < day:
         build.backfill_days(spark, facts, store, first, day - dt.timedelta(days=1))
+    elif not storage.stored_days(spark, store, "transactions"):  # a new store without earlier days
+        build.load_tables({t: df.limit(0) for t, df in facts.items()}, store)
     mart_path = f"{store}/marts/merchant_health_daily"
     earlier = Models(spark, storage.stored_raw(spark, store)).merchant_health_daily
     build.publish_merchant_health(earlier, mart_path)

@@ -10,7 +10,10 @@ Layout below a store root:
 
 A day is replaced by overwriting its partition, so loading a day again after
 a failed or repeated run leaves exactly the data of one clean load, and an
-empty batch clears the day.  One writer per table is assumed; never
+empty batch clears the day.  Whole tables are replaced the same way: the new
+data is complete before it takes the old data's place, so a failed write leaves
+the old table.  Tables without a partition column lie in the one folder
+``whole_table=true`` for that reason.  One writer per table is assumed; never
 overwrite a path that the same job is reading.
 """
 
@@ -29,6 +32,8 @@ from paymetrics.sources.raw import read_raw
 from paymetrics.sources.schemas import CREATED_AT, RAW_SCHEMAS
 
 LOAD_DATE = "load_date"
+#: The only partition of a table that has no partition column of its own.
+WHOLE_TABLE = "whole_table"
 
 
 def landing_path(root: str, table: str, day: dt.date) -> str:
@@ -59,6 +64,40 @@ def day_batch(df: DataFrame, table: str, day: dt.date) -> DataFrame:
     return with_event_date(df, CREATED_AT[table]).filter(F.col(LOAD_DATE) == F.lit(day)).drop(LOAD_DATE)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def _stored_files(spark: SparkSession, path: str, schema: StructType) -> set[str]:
+    return set(spark.read.schema(schema).parquet(path).inputFiles()) if path_exists(spark, path) else set()
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Replace all that is stored at ``path``; if the write fails, the old table stays complete.
+
+    Spark stages the new partitions and moves them into place when all are written.  Partitions
+    that the new data lacks are emptied after that.  Files that lie beside the partition folders,
+    as a plain write leaves them, are replaced in place, without that protection.
+    """
+    spark = df.sparkSession
+    if not partition_by:
+        df, partition_by = df.withColumn(WHOLE_TABLE, F.lit(True)), [WHOLE_TABLE]
+    blank = spark.createDataFrame([], df.drop(*partition_by).schema)
+    before = _stored_files(spark, path, df.schema)
+    if any("=" not in file.rpartition("/")[0].rpartition("/")[2] for file in before):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+        return path
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    after = _stored_files(spark, path, df.schema)
+    for folder in sorted({file.rpartition("/")[0] for file in before & after}):
+        blank.write.mode("overwrite").parquet(folder)
+    if not after and partition_by == [WHOLE_TABLE]:
+        blank.write.mode("overwrite").parquet(f"{path}/{WHOLE_TABLE}=true")
+    return path
+
+
 def land(df: DataFrame, root: str, table: str, day: dt.date) -> str:
     """Write a day's batch to the dated landing zone, replacing an earlier landing.
 
@@ -74,15 +113,11 @@ def load_full(df: DataFrame, root: str, table: str) -> str:
     """Replace a raw table wholesale (entity snapshots, or a baseline load).
 
     Fact feeds are stored by day, as the daily loads do, so later days add to
-    the history instead of hiding it.
+    the history instead of hiding it.  A failed load leaves the old table.
     """
-    path = table_root(root, table)
     if table in CREATED_AT:
-        dated = with_event_date(df, CREATED_AT[table])
-        dated.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_DATE).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return path
+        return replace_table(with_event_date(df, CREATED_AT[table]), table_root(root, table), [LOAD_DATE])
+    return replace_table(df, table_root(root, table))
 
 
 def replace_day(spark: SparkSession, root: str, table: str, day: dt.date) -> str:
@@ -170,7 +205,7 @@ def read_stored(spark: SparkSession, root: str, table: str, with_load_date: bool
         stored_days(spark, root, table)
         schema = StructType([*schema.fields, StructField(LOAD_DATE, DateType(), True)])
     df = spark.read.schema(schema).parquet(table_root(root, table))
-    return df if with_load_date or table not in CREATED_AT else df.drop(LOAD_DATE)
+    return df.select(*schema.fieldNames()) if with_load_date else df.select(*RAW_SCHEMAS[table].fieldNames())
 
 
 def stored_day_counts(
@@ -218,16 +253,12 @@ def publish(
     partition_by: list[str] | None = None,
     cluster_by: list[str] | None = None,
 ) -> str:
-    """Materialize a mart, replacing earlier contents wholly.
+    """Materialize a mart, replacing earlier contents wholly; a failed write leaves them as they were.
 
     With ``partition_by`` each value gets a folder.  With ``cluster_by`` as well, rows are sorted
     by those columns inside it, so readers that filter on them skip row groups by their statistics.
     """
-    if partition_by:
-        _laid_out(df, partition_by, cluster_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return path
+    return replace_table(_laid_out(df, partition_by, cluster_by) if partition_by else df, path, partition_by)
 
 
 def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -288,6 +319,7 @@ __all__ = [
     "read_stored",
     "replace_day",
     "replace_partitions",
+    "replace_table",
     "stored_day_counts",
     "stored_raw",
     "with_event_date",

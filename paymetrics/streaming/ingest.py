@@ -22,6 +22,7 @@ from paymetrics.functions.time import ns_to_date
 from paymetrics.operators.marts import monetization_daily
 from paymetrics.operators.staging import stage_refunds, stage_transactions
 from paymetrics.sources.schemas import RAW_SCHEMAS
+from paymetrics.sources.storage import path_exists
 
 STREAMED_MONETIZATION_COLUMNS = [
     "metric_date",
@@ -98,6 +99,16 @@ def _store_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     )
 
 
+def _write_days(daily: DataFrame, mart: str) -> None:
+    (
+        daily.repartition("metric_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("metric_date")
+        .parquet(mart)
+    )
+
+
 def read_streamed_payments(spark: SparkSession, store: str) -> DataFrame:
     """Payments stored by :func:`stream_daily_load`, with their partition columns."""
     schema = StructType(
@@ -132,6 +143,11 @@ def stream_daily_load(
     """
     staged_refunds = stage_refunds(refunds)
 
+    if not path_exists(spark, mart):  # so that both can be read before the first payment arrives
+        nothing = spark.createDataFrame([], RAW_SCHEMAS["transactions"])
+        _store_batch(nothing, 0, store)
+        _write_days(monetization_daily(stage_transactions(nothing), staged_refunds), mart)
+
     def store_and_refresh(batch: DataFrame, batch_id: int) -> None:
         _store_batch(batch, batch_id, store)
         stored = read_streamed_payments(spark, store).filter(F.col("batch_id") == batch_id)
@@ -142,14 +158,7 @@ def stream_daily_load(
             return
         stored = read_streamed_payments(spark, store).filter(F.col("transaction_date").isin(dates))
         payments = stage_transactions(stored.drop("transaction_date", "batch_id"))
-        daily = monetization_daily(payments, staged_refunds)
-        (
-            daily.repartition("metric_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("metric_date")
-            .parquet(mart)
-        )
+        _write_days(monetization_daily(payments, staged_refunds), mart)
 
     stream = read_feed_stream(spark, source, "transactions", max_files_per_trigger)
     query = (
