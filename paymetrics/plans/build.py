@@ -124,9 +124,7 @@ def baseline_full_build(spark: SparkSession, raw: dict[str, DataFrame], root: st
     schemas, and the warehouse is built from them.  Returns one row per
     published table (five marts and four star tables) with its row count.
     """
-    load_tables(raw, root)
-    loaded = {t: storage.read_stored(spark, root, t) for t in raw}
-    return published_counts(build_warehouse(spark, loaded, root, enforce))
+    return published_counts(build_warehouse(spark, load_tables(raw, root), root, enforce))
 
 
 def gated_full_build(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
@@ -175,11 +173,15 @@ def backfill_days(
     return storage.stored_day_counts(spark, root, list(facts), start, end)
 
 
-def load_tables(tables: dict[str, DataFrame], root: str) -> None:
-    """Replace raw tables wholesale, several at a time."""
+def load_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Replace raw tables wholesale, several at a time, and return them as stored."""
+
+    def load(table: str) -> DataFrame:
+        storage.load_full(tables[table], root, table)
+        return storage.read_stored(tables[table].sparkSession, root, table)
+
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
-        for loaded in [pool.submit(storage.load_full, df, root, table) for table, df in tables.items()]:
-            loaded.result()
+        return dict(zip(tables, pool.map(load, tables)))
 
 
 def rebuild_marts(spark: SparkSession, root: str, enforce: bool = True) -> dict[str, DataFrame]:

@@ -90,10 +90,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
         return path
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-    after = _stored_files(spark, path, df.schema)
-    for folder in sorted({file.rpartition("/")[0] for file in before & after}):
+    left = before and before & _stored_files(spark, path, df.schema)
+    for folder in sorted({file.rpartition("/")[0] for file in left}):
         blank.write.mode("overwrite").parquet(folder)
-    if not after and partition_by == [WHOLE_TABLE]:
+    if partition_by == [WHOLE_TABLE] and not path_exists(spark, f"{path}/{WHOLE_TABLE}=true"):
         blank.write.mode("overwrite").parquet(f"{path}/{WHOLE_TABLE}=true")
     return path
 
@@ -116,7 +116,13 @@ def load_full(df: DataFrame, root: str, table: str) -> str:
     the history instead of hiding it.  A failed load leaves the old table.
     """
     if table in CREATED_AT:
-        return replace_table(with_event_date(df, CREATED_AT[table]), table_root(root, table), [LOAD_DATE])
+        dated = with_event_date(df, CREATED_AT[table])
+        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if dated.rdd.getNumPartitions() < writers:
+            # A small feed would have few tasks write all days in turn.  A large one, in order of
+            # arrival, is written where it is read: each task covers few days.
+            dated = dated.repartition(writers, LOAD_DATE)
+        return replace_table(dated, table_root(root, table), [LOAD_DATE])
     return replace_table(df, table_root(root, table))
 
 
