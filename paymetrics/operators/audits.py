@@ -252,6 +252,30 @@ def mart_totals_reconciliation(
     )
 
 
+def baseline_drift_report(facts: dict[str, DataFrame], split: dt.date) -> DataFrame:
+    """How often each value of each text or boolean column occurs before ``split`` and from then on.
+
+    Values are compared as delivered and null is one of them.  Ids and payloads are left out.  Every
+    table is read once and counted before its shuffle; undated rows count as daily.
+    """
+    counted = []
+    for table, df in facts.items():
+        compared = [f.name for f in df.schema if f.dataType.typeName() in ("string", "boolean") and not f.name.endswith("_id") and f.name != "payload_json"]
+        dated = df.withColumn("baseline", F.coalesce(ns_to_date(CREATED_AT[table]) < F.lit(split), F.lit(False)))
+        pairs = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in compared))
+        counts = dated.select("baseline", F.inline(pairs)).groupBy("column_name", "value").agg(
+            F.count_if("baseline").alias("baseline_rows"), F.count_if(~F.col("baseline")).alias("daily_rows")
+        )
+        counted.append(counts.withColumn("table_name", F.lit(table)))
+    counts, keys = reduce(DataFrame.unionByName, counted), ["table_name", "column_name"]
+    totals = counts.groupBy(*keys).agg(F.sum("baseline_rows").alias("baseline_total"), F.sum("daily_rows").alias("daily_total"))
+    share = lambda part: F.when(F.col(f"{part}_total") > 0, F.lit(100.0) * F.col(f"{part}_rows") / F.col(f"{part}_total"))
+    return counts.join(totals, keys).withColumns({f"{part}_share_pct": share(part) for part in ("baseline", "daily")}).select(
+        *keys, "value", "baseline_rows", "baseline_share_pct", "daily_rows", "daily_share_pct",
+        F.round(F.col("daily_share_pct") - F.col("baseline_share_pct"), 6).alias("change_points"),
+    )
+
+
 def latest_rows(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``: that of the highest ``data_version``.
 

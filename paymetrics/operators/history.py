@@ -37,6 +37,23 @@ def merchant_attribute_history(txn: DataFrame, merchants: DataFrame) -> DataFram
     )
 
 
+def payments_with_merchant_version(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Payments with their merchant's category code and country as they were at the payment's time.
+
+    ``versions`` comes from :func:`merchant_attribute_history`.  They are gathered into one row per
+    merchant, so the join keeps every payment once and the time picks among a few values.  Payments
+    before the first known time get the first version; without any, all four columns are null.
+    """
+    version = F.struct("version", "valid_from", "mcc", "merchant_country", "is_current")
+    gathered = versions.groupBy("merchant_id").agg(F.array_sort(F.collect_list(version)).alias("versions"))
+    begun = F.filter("versions", lambda one: one["valid_from"] <= F.col("transaction_created_at"))
+    valid = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at("versions", F.lit(1)))
+    return fact.drop("mcc", "merchant_country").join(gathered, "merchant_id", "left").withColumn("valid", valid).select(
+        "transaction_id", "merchant_id", "transaction_created_at", F.col("valid.version").alias("merchant_version"), "valid.mcc", "valid.merchant_country",
+        "valid.is_current", "amount", "currency", "is_successful",
+    )
+
+
 def _readable(events: DataFrame) -> DataFrame:
     """Events with the payment they belong to and what their payload says; ``unreadable`` if that is no JSON object."""
     payload = F.try_parse_json("payload_json")

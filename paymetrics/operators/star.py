@@ -174,6 +174,22 @@ def star_rollup(
     return _with_rate(with_tier.groupBy(*ROLLUP_GRAIN).agg(*sums), ROLLUP_GRAIN)
 
 
+#: Each level of the subtotals also groups by the next attribute.
+SUBTOTAL_LEVELS = ["currency", "year", "month", "customer_segment", "merchant_tier"]
+
+
+def star_subtotals(rollup: DataFrame) -> DataFrame:
+    """Subtotals of :func:`star_rollup` at every level: per currency, then by year, month, segment and tier.
+
+    ``level`` counts the attributes a row is grouped by; the others are null.  It tells a subtotal
+    from a group whose attribute is unknown.  Only the few rows of the rollup are added up again.
+    """
+    measures = ["eligible_transactions", "successful_transactions", "total_payment_volume", "successful_payment_volume"]
+    level = (F.lit(len(SUBTOTAL_LEVELS)) - F.bit_count(F.grouping_id())).cast("int")
+    added = rollup.rollup(*SUBTOTAL_LEVELS).agg(level.alias("level"), *(F.sum(name).alias(name) for name in measures))
+    return _with_rate(added.filter("level > 0"), ["level", *SUBTOTAL_LEVELS])
+
+
 DRILLDOWN_ATTRIBUTES = [
     "quarter_number",
     "day_of_week_name",

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from paymetrics.operators import quality as dq
 from paymetrics.operators.audits import latest_rows
-from paymetrics.operators.marts import merchant_health
+from paymetrics.operators.intermediate import customer_daily
+from paymetrics.operators.marts import customer_payment_health, merchant_health
 from paymetrics.operators.quarantine import FAULTS
 from paymetrics.operators.staging import stage_disputes, stage_merchants, stage_refunds, stage_transactions
 from paymetrics.plans.models import Models
@@ -295,6 +296,35 @@ def refresh_merchant_health(
     return storage.read_published(spark, mart_path, recomputed)
 
 
+def refresh_customer_health(spark: SparkSession, root: str, mart_path: str, day: dt.date, window_days: int = 30) -> DataFrame:
+    """Restate customer health after the payments of ``day`` were loaded or loaded again.
+
+    A day counts in the trailing windows of its customers up to ``window_days`` - 1 days later, so
+    only these customers' rows change, among those of customers who had a payment that day before
+    the load too.  Dates that hold such rows are rewritten, each complete before it replaces the
+    old one; a failed refresh leaves the rest of the mart as it was and can be repeated.
+    """
+    first, last = F.lit(day - dt.timedelta(days=window_days - 1)), F.lit(day + dt.timedelta(days=window_days - 1))
+    date, load_date = F.col("transaction_date"), F.col(storage.LOAD_DATE)
+    near = storage.read_stored(spark, root, "transactions", with_load_date=True).filter(load_date.between(first, last)).drop(storage.LOAD_DATE)
+    daily = customer_daily(stage_transactions(near))
+    like = customer_payment_health(daily, window_days)
+    mart = storage.read_published(spark, mart_path, like).filter(date.between(F.lit(day), last))
+    touched = daily.filter(date == F.lit(day)).select("customer_id").union(mart.filter(date == F.lit(day)).select("customer_id")).distinct()
+    touched = materialize(touched, f"{root}/work/health_customers_{day.isoformat()}")
+    new = customer_payment_health(daily.join(touched, "customer_id", "left_semi"), window_days).filter(date >= F.lit(day))
+    new = materialize(new, f"{root}/work/health_rows_{day.isoformat()}")
+    old = mart.join(touched, "customer_id", "left_semi")
+    changed = {row[0] for row in old.select("transaction_date").union(new.select("transaction_date")).distinct().collect()}  # a date each, at most window_days
+    kept = mart.join(touched, "customer_id", "left_anti").filter(date.isin(sorted(changed)))
+    whole = materialize(kept.unionByName(new), f"{root}/work/health_days_{day.isoformat()}")
+    storage.replace_partitions(whole, mart_path, ["transaction_date"])
+    blank = spark.createDataFrame([], like.drop("transaction_date").schema)
+    for gone in sorted(changed - {row[0] for row in whole.select("transaction_date").distinct().collect()}):
+        blank.write.mode("overwrite").parquet(f"{mart_path}/transaction_date={gone.isoformat()}")
+    return storage.read_published(spark, mart_path, like)
+
+
 __all__ = [
     "ENTITY_TABLES",
     "FACT_TABLES",
@@ -309,6 +339,7 @@ __all__ = [
     "materialize",
     "publish_merchant_health",
     "rebuild_marts",
+    "refresh_customer_health",
     "refresh_merchant_health",
     "reload_and_refresh",
     "run_checks",

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymetrics.operators import audits, events, history, identity, kpis, star
+from paymetrics.operators import audits, events, exposure, history, identity, kpis, reach, star
 from paymetrics.operators import quality as dq
 from paymetrics.plans import build
 from paymetrics.plans.models import Models
@@ -670,3 +670,57 @@ def history_continuation_load(spark, root, split: dt.date = dt.date(2026, 8, 1),
     """Load the history before ``split`` once, add the later days to it and rebuild the marts over the whole store."""
     store = store or new_work_dir(spark, "history")
     return build.continue_history(spark, _raw(spark, root).all(), store, split, enforce)
+
+
+# --------------------------------------------------------------------------- proceeds, versions, reach
+
+
+def star_subtotals(spark, root):
+    """Monthly report of the star schema with subtotals at every level."""
+    return star.star_subtotals(star_rollup(spark, root))
+
+
+def payments_with_merchant_version(spark, root):
+    """Payments with the merchant's category code and country valid at their time."""
+    return history.payments_with_merchant_version(_models(spark, root).fact_transactions, merchant_attribute_history(spark, root))
+
+
+def merchant_net_proceeds(spark, root):
+    """What each merchant keeps of a month's payments after refunds, lost disputes and fees."""
+    m = _models(spark, root)
+    return exposure.merchant_net_proceeds(exposure.latest_payments(m.stage_transactions), m.stage_refunds, m.stage_disputes, m.stage_merchants)
+
+
+def payment_exposure(spark, root, store: str | None = None):
+    """Store payments, refunds and disputes by payment id, and report what each payment gave or may give back."""
+    store = store or new_work_dir(spark, "exposure")
+    m = _models(spark, root)
+    tables = {"payments": exposure.latest_payments(m.stage_transactions), "refunds": m.stage_refunds, "disputes": m.stage_disputes}
+    return exposure.payment_exposure(*(storage.store_bucketed(df, f"{store}/{name}", "transaction_id") for name, df in tables.items()))
+
+
+def baseline_drift_report(spark, root, split: dt.date = dt.date(2026, 8, 1)):
+    """Values whose share in the daily data differs from the history before ``split``."""
+    return audits.baseline_drift_report(_facts(spark, root), split)
+
+
+def customer_reach_by_period(spark, root, periods: list[tuple[dt.date, dt.date]] | None = None, store: str | None = None):
+    """Active, new and lost customers per period (default: every calendar month), from stored daily sketches."""
+    path = f"{store or new_work_dir(spark, 'reach')}/daily_customers"
+    summaries = reach.daily_customers(_models(spark, root).customer_daily_activity)
+    storage.replace_partitions(summaries, path, ["transaction_date"])
+    stored = storage.read_published(spark, path, summaries)
+    first, last = stored.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    return reach.customer_reach(stored, periods or (reach.calendar_months(first, last) if first else []))
+
+
+def customer_health_refresh(spark, root, day: dt.date = dt.date(2026, 8, 1), store: str | None = None):
+    """Store customer health without the payments of ``day``, load these, and rewrite only the rows they change."""
+    store = store or new_work_dir(spark, "health-refresh")
+    payments, load_date = _raw(spark, root)["transactions"], F.col(storage.LOAD_DATE)
+    others = storage.with_event_date(payments, "transaction_created_at").filter(load_date.isNull() | (load_date != F.lit(day))).drop(storage.LOAD_DATE)
+    storage.load_full(others, store, "transactions")
+    mart = f"{store}/marts/customer_payment_health"
+    storage.publish(Models(spark, storage.stored_raw(spark, store)).customer_payment_health, mart, ["transaction_date"])
+    storage.land_and_load_day(spark, {"transactions": payments}, store, day)
+    return build.refresh_customer_health(spark, store, mart, day)

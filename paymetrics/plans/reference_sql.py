@@ -1112,6 +1112,92 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
+# --------------------------------------------------------------------------- proceeds, subtotals, drift
+
+_LATEST_PAYMENTS = """latest AS (
+  SELECT * FROM stage_transactions
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY data_version DESC NULLS LAST) = 1
+)"""
+
+_RETURNS = f"""refunded AS (
+  SELECT transaction_id, sum(refund_amount) FILTER (state = 'succeeded') AS refunded, sum(refund_amount) FILTER (state = 'pending') AS pending
+  FROM (SELECT DISTINCT ON (refund_id) *, {_low('refund_status')} AS state FROM stage_refunds) GROUP BY 1
+),
+disputed AS (
+  SELECT transaction_id, sum(major) FILTER (state = 'lost') AS lost, sum(major) FILTER (state IN ('needs_response', 'under_review')) AS disputed
+  FROM (SELECT DISTINCT ON (dispute_id) *, {_low('dispute_status')} AS state, {_major('amount_minor', 'currency')} AS major FROM stage_disputes) GROUP BY 1
+)"""
+
+PAYMENT_EXPOSURE_SQL = f"""
+WITH {_LATEST_PAYMENTS}, {_RETURNS},
+sums AS (
+  SELECT transaction_id, merchant_id, currency, CAST(CASE WHEN status = 'succeeded' THEN amount ELSE 0 END AS DECIMAL(21,2)) AS paid_amount,
+    CAST(coalesce(refunded, 0) AS DECIMAL(31,2)) AS refunded_amount, CAST(coalesce(pending, 0) AS DECIMAL(31,2)) AS pending_refund_amount,
+    CAST(coalesce(lost, 0) AS DECIMAL(31,2)) AS lost_amount, CAST(coalesce(disputed, 0) AS DECIMAL(31,2)) AS open_dispute_amount
+  FROM latest LEFT JOIN refunded USING (transaction_id) LEFT JOIN disputed USING (transaction_id)
+)
+SELECT *, CAST(paid_amount - refunded_amount - lost_amount AS DECIMAL(31,2)) AS retained_amount,
+  refunded_amount + lost_amount > paid_amount AS gave_back_too_much
+FROM sums
+"""
+
+MERCHANT_NET_PROCEEDS_SQL = f"""
+WITH {_LATEST_PAYMENTS}, {_RETURNS},
+monthly AS (
+  SELECT merchant_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, currency, CAST(sum(amount) AS DECIMAL(31,2)) AS successful_volume,
+    CAST(coalesce(sum(refunded), 0) AS DECIMAL(31,2)) AS refunded_volume, CAST(coalesce(sum(lost), 0) AS DECIMAL(31,2)) AS lost_dispute_volume
+  FROM latest LEFT JOIN refunded USING (transaction_id) LEFT JOIN disputed USING (transaction_id) WHERE status = 'succeeded' GROUP BY ALL
+),
+charged AS (
+  SELECT monthly.*, CAST(round(CAST(successful_volume AS DECIMAL(27,2)) * CAST(processing_fee_pct AS DECIMAL(10,9)), 2) AS DECIMAL(31,2)) AS processing_fee
+  FROM monthly LEFT JOIN stage_merchants USING (merchant_id)
+)
+SELECT *, CAST(successful_volume - refunded_volume - lost_dispute_volume - processing_fee AS DECIMAL(31,2)) AS net_proceeds FROM charged
+"""
+
+STAR_SUBTOTALS_SQL = f"""
+WITH joined AS (
+  SELECT f.currency, d.year, d.month, c.customer_segment, m.merchant_tier, f.is_successful, f.amount
+  FROM fact_transactions f LEFT JOIN dim_date d ON f.transaction_date = d.calendar_date
+    LEFT JOIN dim_customer c USING (customer_id) LEFT JOIN dim_merchant m USING (merchant_id)
+)
+SELECT CAST(5 - bit_count(GROUPING(currency, year, month, customer_segment, merchant_tier)) AS INTEGER) AS level,
+  currency, year, month, customer_segment, merchant_tier, count(*) AS eligible_transactions, CAST(sum(is_successful) AS BIGINT) AS successful_transactions,
+  {_rate('sum(is_successful)', 'count(*)')} AS authorization_rate_pct, CAST(sum(amount) AS DECIMAL(31,2)) AS total_payment_volume,
+  CAST(coalesce(sum(amount) FILTER (is_successful = 1), 0) AS DECIMAL(31,2)) AS successful_payment_volume
+FROM joined
+GROUP BY GROUPING SETS ((currency), (currency, year), (currency, year, month), (currency, year, month, customer_segment),
+  (currency, year, month, customer_segment, merchant_tier))
+"""
+
+_COMPARED = {
+    "transactions": ["currency", "payment_method_type", "card_brand", "card_funding", "cardholder_present", "authorization_method", "mcc", "merchant_country",
+                     "issuer_country", "is_cross_border", "capture_method", "status", "failure_code", "source_system"],
+    "refunds": ["currency", "refund_reason", "refund_status", "initiated_by", "source_system"],
+    "disputes": ["currency", "dispute_reason", "dispute_status", "source_system"],
+    "payment_events": ["event_type", "object_type", "api_version", "livemode", "source_system"],
+}
+
+_DRIFT_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS value, "
+    f"coalesce({_date(created)} < DATE '2026-08-01', false) AS early FROM {table}"
+    for table, _, created in _FACT_KEYS for column in _COMPARED[table]
+)
+
+BASELINE_DRIFT_REPORT_SQL = f"""
+WITH counted AS (
+  SELECT table_name, column_name, value, count(*) FILTER (early) AS baseline_rows, count(*) FILTER (NOT early) AS daily_rows FROM ({_DRIFT_ROWS}) GROUP BY ALL
+),
+shares AS (
+  SELECT *, 100.0::DOUBLE * baseline_rows / nullif(sum(baseline_rows) OVER w, 0) AS baseline_share_pct,
+    100.0::DOUBLE * daily_rows / nullif(sum(daily_rows) OVER w, 0) AS daily_share_pct
+  FROM counted WINDOW w AS (PARTITION BY table_name, column_name)
+)
+SELECT table_name, column_name, value, baseline_rows, baseline_share_pct, daily_rows, daily_share_pct,
+  round(daily_share_pct - baseline_share_pct, 6) AS change_points
+FROM shares
+"""
+
 # --------------------------------------------------------------------------- registry
 
 # The records that a build with blocking checks sets aside: table_name, record_id.
@@ -1226,4 +1312,9 @@ REFERENCE_SQL: dict[str, str] = {
     "merchant_scorecard": with_models(MERCHANT_SCORECARD_SQL),
     "payment_method_mix_daily": with_models(PAYMENT_METHOD_MIX_DAILY_SQL),
     "latest_payment_versions": with_models(LATEST_PAYMENT_VERSIONS_SQL),
+    "payment_exposure": with_models(PAYMENT_EXPOSURE_SQL),
+    "merchant_net_proceeds": with_models(MERCHANT_NET_PROCEEDS_SQL),
+    "star_subtotals": with_models(STAR_SUBTOTALS_SQL),
+    "baseline_drift_report": BASELINE_DRIFT_REPORT_SQL,
+    "customer_health_refresh": _model("customer_payment_health"),
 }

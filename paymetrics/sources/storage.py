@@ -20,6 +20,7 @@ overwrite a path that the same job is reading.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -283,6 +284,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluste
     return path
 
 
+def store_bucketed(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Store a table in buckets of ``key`` and return it; joins and groupings by the key then need no shuffle.
+
+    The buckets are known to the session's catalog, under a name of their own.  Tables stored with
+    the same number of shuffle partitions fit each other.
+    """
+    buckets, name = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), f"bucketed_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 class StoredTables:
     """Lazy access to the stored raw tables by name (facts without ``load_date``)."""
 
@@ -326,6 +338,7 @@ __all__ = [
     "replace_day",
     "replace_partitions",
     "replace_table",
+    "store_bucketed",
     "stored_day_counts",
     "stored_raw",
     "with_event_date",

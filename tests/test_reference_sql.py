@@ -26,6 +26,7 @@ STORED = {
     "streaming_daily_load",
     "publish_merchant_health",
     "incremental_mart_refresh",
+    "customer_health_refresh",
 }
 
 
