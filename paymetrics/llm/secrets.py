@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymetrics.session import with_checkpoints
@@ -38,30 +38,31 @@ KINDS = [
     Kind("mixed", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}", 0, 24, False, ("[0-9]", "[A-Z]", "[a-z]")),
 ]
 
-SPAN = "struct<start int, kind int, end int, secret string>"
+#: Characters of the pieces in which a text is kept at hand while its secrets are masked.
+PIECE_BITS = 12
+PIECE = 1 << PIECE_BITS
 
 
-def find_spans(text: Column, number: int) -> Column:
-    """All leftmost, non-overlapping matches of a kind that are long enough and contain what it needs, as structs of ``SPAN`` (code points, end exclusive).
+def find_matches(text: Column, number: int) -> Column:
+    """All leftmost, non-overlapping matches of a kind: an array of kind, at (from 0), before, size and secret.
 
-    The text between the matches gives their places.
+    ``before`` counts the characters since the match before, ``size`` those of the match itself, so
+    their running sum gives the places.
     """
     kind = KINDS[number]
     between, whole = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     secret = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
-    matches = F.arrays_zip(between.alias("before"), whole.alias("whole"), secret.alias("secret"))
-    add = lambda spans, match: F.array_append(
-        spans,
-        F.struct(
-            (F.coalesce(F.get(spans, F.size(spans) - 1)["end"], F.lit(0)) + F.length(match["before"])).alias("start"), F.lit(number).alias("kind"),
-            (F.coalesce(F.get(spans, F.size(spans) - 1)["end"], F.lit(0)) + F.length(match["before"]) + F.length(match["whole"])).alias("end"),
-            match["secret"].alias("secret"),
-        ),
-    )
-    matched = F.filter(matches, lambda match: match["whole"].isNotNull())
-    fits = lambda span: reduce(lambda so_far, part: so_far & span["secret"].rlike(part), kind.contains, F.length(span["secret"]) >= kind.least)
-    spans = F.filter(F.aggregate(matched, F.array().cast(f"array<{SPAN}>"), add), fits)
-    return F.when(text.rlike(kind.pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    matches = F.filter(F.arrays_zip(between.alias("before"), whole.alias("whole"), secret.alias("secret")), lambda match: match["whole"].isNotNull())
+    found = F.transform(matches, lambda match, at: F.struct(
+        F.lit(number).alias("kind"), at.alias("at"), F.length(match["before"]).alias("before"), F.length(match["whole"]).alias("size"), match["secret"].alias("secret")
+    ))
+    return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast("array<struct<kind:int,at:int,before:int,size:int,secret:string>>"))
+
+
+def _is_secret(kind: Column, secret: Column) -> Column:
+    """Whether the match is long enough for its kind and contains what it needs."""
+    fits = [reduce(lambda so_far, part: so_far & secret.rlike(part), one.contains, F.length(secret) >= one.least) for one in KINDS]
+    return reduce(lambda so_far, number: so_far | ((kind == number) & fits[number]), range(len(KINDS)), F.lit(False))
 
 
 def scan_secrets(
@@ -72,6 +73,7 @@ def scan_secrets(
     Returns doc_id, text_key (a hash of the text, to join by where ids repeat) and secrets: an array
     of start, kind, end, owners, repositories (how many hold the same secret) and live, sorted by
     start and order of ``KINDS``.  A secret is live if at most ``most_owners`` owners hold it.
+    ``covered`` (where the secrets before it end) and ``area_live`` serve ``mask_secrets``.
     Spans may overlap between kinds, but not within one.  A null text counts as empty, a null owner
     or repository as one of its own.  Repeated rows are returned once each.
 
@@ -82,35 +84,55 @@ def scan_secrets(
     column = lambda name: F.col(f"`{name}`") if isinstance(name, str) else name
     body = F.coalesce(column(text).cast("string"), F.lit(""))
     rows = documents.select(column(doc_id).alias("doc_id"), column(repository).alias("repository"), column(owner).alias("owner"), body.alias("text"))
-    found = F.concat(*(find_spans(F.col("text"), number) for number in range(len(KINDS))))
+    found = F.concat(*(find_matches(F.col("text"), number) for number in range(len(KINDS))))
     rows = rows.select("doc_id", "repository", "owner", F.xxhash64("text").alias("text_key"), found.alias("found")).checkpoint()
-    spans = rows.where(F.size("found") > 0).select("doc_id", "text_key", "repository", "owner", F.explode("found").alias("span"))
-    spans = spans.withColumn("secret_key", F.xxhash64("span.secret"))
-    holders = spans.select("secret_key", F.struct("owner").alias("owner"), F.struct("owner", "repository").alias("repository")).distinct()
+    matches = rows.where(F.size("found") > 0).select("doc_id", "text_key", "repository", "owner", F.inline("found"))
+    matches = matches.withColumn("secret_key", F.when(_is_secret(F.col("kind"), F.col("secret")), F.xxhash64("secret"))).drop("secret")
+    holders = matches.where("secret_key is not null").select("secret_key", F.struct("owner").alias("owner"), F.struct("owner", "repository").alias("repository")).distinct()
     held = holders.groupBy("secret_key", "owner").agg(F.count("*").alias("repositories"))
     held = held.groupBy("secret_key").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+
+    one_text = ["doc_id", "text_key"]
+    places = Window.partitionBy(*one_text, "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    spans = matches.drop("repository", "owner").dropDuplicates([*one_text, "kind", "at"]).withColumn("end", F.sum(F.col("before") + F.col("size")).over(places).cast("int"))
     live = F.col("owners") <= most_owners
-    sure = F.col("span.kind").isin([number for number, kind in enumerate(KINDS) if kind.sure])
-    name = F.element_at(F.array(*(F.lit(kind.name) for kind in KINDS)), F.col("span.kind") + 1)
-    secret = F.struct("span.start", F.col("span.kind").alias("order"), name.alias("kind"), "span.end", "owners", "repositories", live.alias("live"))
-    judged = spans.dropDuplicates(["doc_id", "text_key", "span"]).join(held, "secret_key").where(sure | live)
+    sure = F.col("kind").isin([number for number, kind in enumerate(KINDS) if kind.sure])
+    judged = spans.withColumn("start", F.col("end") - F.col("size")).join(held, "secret_key").withColumn("live", live).where(sure | F.col("live"))
+    # Secrets that overlap form an area, which is masked as one.
+    earlier = Window.partitionBy(*one_text).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    judged = judged.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    areas = Window.partitionBy(*one_text).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    judged = judged.withColumn("area", F.count_if(F.col("start") >= F.col("covered")).over(areas))
+    judged = judged.withColumn("area_live", F.max("live").over(Window.partitionBy(*one_text, "area")))
+    name = F.element_at(F.array(*(F.lit(kind.name) for kind in KINDS)), F.col("kind") + 1)
+    secret = F.struct("start", F.col("kind").alias("order"), name.alias("kind"), "end", "owners", "repositories", "live", "covered", "area_live")
     judged = judged.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
     listed = F.transform("secrets", lambda item: item.dropFields("order"))
-    none = F.array().cast("array<struct<start:int,kind:string,end:int,owners:bigint,repositories:bigint,live:boolean>>")
+    none = F.array().cast("array<struct<start:int,kind:string,end:int,owners:bigint,repositories:bigint,live:boolean,covered:int,area_live:boolean>>")
     return rows.join(judged, same, "left").select("doc_id", "text_key", F.coalesce(listed, none).alias("secrets"))
 
 
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text given in pieces of ``PIECE`` characters."""
+    first, last = F.shiftright(start, PIECE_BITS), F.shiftright(end, PIECE_BITS)
+    piece = lambda at: F.coalesce(F.get(pieces, at), F.lit(""))
+    head = F.substr(piece(first), start.bitwiseAND(PIECE - 1) + 1, F.lit(PIECE))
+    within = F.substr(piece(first), start.bitwiseAND(PIECE - 1) + 1, end - start)
+    between = F.array_join(F.slice(pieces, first + 2, last - first - 1), "")
+    return F.when(first == last, within).otherwise(F.concat(head, between, F.substr(piece(last), F.lit(1), end.bitwiseAND(PIECE - 1))))
+
+
 def mask_secrets(text: Column, secrets: Column) -> Column:
     """The text with each secret replaced by ``<SECRET>``, or ``<EXAMPLE>`` if it isn't live; overlapping ones become one."""
-    last = lambda areas: F.get(areas, F.size(areas) - 1)
-    area = lambda start, end, live: F.struct(start.alias("start"), end.alias("end"), live.alias("live"))
-    join = lambda areas, item: F.when(
-        item["start"] < last(areas)["end"],
-        F.array_append(F.slice(areas, F.lit(1), F.size(areas) - 1), area(last(areas)["start"], F.greatest(last(areas)["end"], item["end"]), last(areas)["live"] | item["live"])),
-    ).otherwise(F.array_append(areas, area(item["start"], item["end"], item["live"])))
-    areas = F.aggregate(secrets, F.array().cast("array<struct<start:int,end:int,live:boolean>>"), join)
-    before = lambda item, at: text.substr(F.coalesce(F.get(areas, at - 1)["end"], F.lit(0)) + 1, item["start"] - F.coalesce(F.get(areas, at - 1)["end"], F.lit(0)))
-    parts = F.transform(areas, lambda item, at: F.concat(before(item, at), F.when(item["live"], "<SECRET>").otherwise("<EXAMPLE>")))
-    rest = text.substr(F.coalesce(last(areas)["end"], F.lit(0)) + 1, F.length(text))
-    return F.when(F.size(secrets) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text)
+    heads = F.filter(secrets, lambda item: item["start"] >= item["covered"])
+    last = F.get(secrets, F.size(secrets) - 1)
+    mark = lambda item: F.when(item["area_live"], "<SECRET>").otherwise("<EXAMPLE>")
+
+    def masked(pieces: Column) -> Column:
+        shown = F.transform(heads, lambda item: F.concat(_cut(pieces, item["covered"], item["start"]), mark(item)))
+        return F.concat(F.array_join(shown, ""), _cut(pieces, F.greatest(last["covered"], last["end"]), F.length(text)))
+
+    # In a lambda, the pieces are made once for each text.
+    pieces = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
+    return F.when(F.size(secrets) > 0, F.get(F.transform(pieces, masked), F.lit(0))).otherwise(text)

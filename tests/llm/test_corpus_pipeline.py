@@ -48,6 +48,16 @@ def test_stages(spark, corpus):
     assert all(masked[doc_id] == row for doc_id, row in original.items() if doc_id != 5)
 
 
+def test_other_languages_go(spark, corpus):
+    documents = spark.read.parquet(f"{corpus}/documents.parquet")
+    # made-up letters of a language that no document is labelled with
+    foreign = "".join(random.Random(9).choice("абвгдежзиклмнопрст ") for _ in range(900))
+    mixed = documents.unionByName(documents.limit(1).selectExpr("77L as doc_id", f"'{foreign}' as text", "cast(null as string) as lang", "source", "900L as n_chars", "fingerprint", "score"))
+    kept = lambda **languages: {row.doc_id for row in corpus_pipeline.keep_languages(spark, mixed, corpus, **languages).collect()}
+    assert 77 not in kept() and 1 in kept()
+    assert 1 in kept(languages=["en"]) and not kept(languages=["fr"])
+
+
 def test_repeated_and_missing_ids(spark, corpus):
     rng = random.Random(8)
     one, two, three = (" ".join(f"w{rng.randrange(10_000)}" for _ in range(100)) for _ in range(3))
