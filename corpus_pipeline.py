@@ -19,12 +19,22 @@ from paymetrics.llm.simhash import near_duplicates
 from paymetrics.session import new_work_dir
 
 
-def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language; null texts and texts without a letter go."""
+#: Least cosine with a known language, for texts long enough to judge by it (characters).  A text in an unknown
+#: language comes out near 0, and so may a sentence of a few words in a known one.
+LEAST_COSINE, JUDGED_LENGTH = 0.15, 200
+
+
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: list[str] | None = None) -> DataFrame:
+    """Keep documents in the given languages, by default in any that the labelled documents show.
+
+    Null texts and texts without a letter go, and so do longer texts that are unlike every language.
+    """
     profiles = learn_languages(docs)
     if not profiles.names:  # nothing is labelled: any letter counts
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(F.col("text"), profiles)["lang"] != UNDETERMINED)
+    judged = docs.withColumn("_language", language_of(F.col("text"), profiles))
+    name, alike = F.col("_language.lang"), (F.col("_language.score") >= LEAST_COSINE) | (F.length("text") < JUDGED_LENGTH)
+    return judged.where((name != UNDETERMINED) & alike & (F.lit(True) if languages is None else name.isin(languages))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
