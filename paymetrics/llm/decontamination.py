@@ -1,16 +1,20 @@
 """Benchmark items inside documents, also edited or paraphrased ones.
 
-Word n-grams of the items are the seeds: a document that holds one is compared with that item
-around the seed by Smith-Waterman alignment, which allows for changed, added and missing words.
-So an edited copy needs ``GRAM`` unchanged words in a row somewhere.  Only where a large benchmark
-shares very many n-grams with ordinary text are the most frequent ones left out.
+The pairs of neighbouring words of an item, without its most frequent ones, are its seeds.  A document
+that holds enough of an item's seeds close together is compared with the item there by
+Smith-Waterman alignment, which allows for changed, added and missing words.
+
+How many seeds are enough follows from the least share of the item that counts as a copy.  A changed
+or missing word breaks two pairs at most, and too many of them end the likeness.  So copies with
+changed and missing words always keep enough seeds, whatever else the documents hold.  Only copies
+with words added between most of the item's own can stay below.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +24,12 @@ from pyspark.sql import functions as F
 
 from .blocks import columns, text_blocks
 
-#: Words of a seed, and neighbouring n-grams of which the rarest is always one: any passage of
-#: GRAM + WINDOW - 1 unchanged words holds a seed, however common its words are.
-GRAM, WINDOW = 3, 4
-#: All other n-grams are seeds too, the rarest first, up to one place to compare for so many words of the documents, or this many places.
-WORDS_A_PLACE, FEWEST_PLACES = 10, 1_000_000
 #: Scores of two equal words, of two different ones, and of a word without partner.
 SAME, CHANGED, MISSING = 2, -1, -1
-#: Words of benchmark text that are looked for at a time.
-BLOCK_WORDS = 500_000
+#: Words of benchmark text that are looked for at a time, and the fewest words of an item.
+BLOCK_WORDS, LEAST_WORDS = 2_000_000, 3
+#: Places where documents and items share a seed that a task compares at once.
+MOST_HITS = 2_000_000
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -46,62 +47,95 @@ class Items:
     ids: list
     vocabulary: pa.Array
     words: list[np.ndarray]
-    grams: np.ndarray
-    #: For each n-gram, where it stands: (item, position).
-    places: list[list[tuple[int, int]]]
+    #: The distinct pairs of neighbouring words, where each one's places begin, and the places: item and position.
+    pairs: np.ndarray
+    begins: np.ndarray
+    item: np.ndarray
+    at: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple]) -> Items:
         words, starts = plain_words(pa.array([text for _, text in rows], pa.string()))
         coded = words.dictionary_encode()
         numbers = coded.indices.to_numpy().astype(np.int64)
-        items = [numbers[start:stop] for start, stop in zip(starts[:-1], starts[1:])]
-        places = defaultdict(list)
-        for item, own in enumerate(items):
-            for at, gram in enumerate(_grams(own, len(coded.dictionary)).tolist()):
-                places[gram].append((item, at))
-        grams = sorted(places)
-        return cls([item for item, _ in rows], coded.dictionary, items, np.array(grams, np.int64), [places[gram] for gram in grams])
+        owner = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(starts))
+        first = np.flatnonzero((owner[1:] == owner[:-1]) & (np.diff(starts)[owner[1:]] >= LEAST_WORDS))
+        pairs, which = np.unique(numbers[first] * len(coded.dictionary) + numbers[first + 1], return_inverse=True)
+        first = first[np.argsort(which, kind="stable")]
+        begins = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(pairs)))])
+        items = [numbers[start:stop].astype(np.int32) for start, stop in zip(starts[:-1], starts[1:])]
+        return cls([item for item, _ in rows], coded.dictionary, items, pairs, begins, owner[first], (first - starts[owner[first]]).astype(np.int32))
 
     def found(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' words as numbers (-1: in no item), their starts, and all n-grams of the items: positions and numbers."""
+        """The texts' words as numbers (-1: in no item), their starts, and all pairs of the items: positions and numbers."""
         words, starts = plain_words(texts)
         numbers = pc.fill_null(pc.index_in(words, value_set=self.vocabulary), -1).to_numpy().astype(np.int64)
-        known = numbers >= 0
-        at = np.flatnonzero(np.logical_and.reduce([known[place : len(known) - GRAM + 1 + place] for place in range(GRAM)])) if len(known) >= GRAM else np.empty(0, np.int64)
-        at = at[np.searchsorted(starts, at, side="right") == np.searchsorted(starts, at + GRAM - 1, side="right")]
-        grams = sum(numbers[at + place] * len(self.vocabulary) ** (GRAM - 1 - place) for place in range(GRAM))
-        near = np.searchsorted(self.grams, grams).clip(max=max(len(self.grams) - 1, 0))
-        hit = self.grams[near] == grams if len(self.grams) else np.zeros(len(at), bool)
+        at = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0))
+        at = at[~np.isin(at + 1, starts)]
+        pairs = numbers[at] * len(self.vocabulary) + numbers[at + 1]
+        near = np.searchsorted(self.pairs, pairs).clip(max=max(len(self.pairs) - 1, 0))
+        hit = self.pairs[near] == pairs if len(self.pairs) else np.zeros(len(at), bool)
         return numbers, starts, at[hit], near[hit]
 
-    def seeds(self, counts: np.ndarray, most: int) -> Items:
-        """The same items with only those n-grams that serve as seeds, by how often the documents hold each.
-
-        These are the rarest ones that together lead to at most ``most`` places, and the rarest of every
-        ``WINDOW`` neighbouring ones.  N-grams that no document holds don't count as neighbours: an
-        edited copy has them where its words differ, and they can't lead to it.
-        """
-        number = {place: gram for gram, places in enumerate(self.places) for place in places}
-        led = counts * np.array([len(places) for places in self.places], np.int64)
-        order = np.argsort(led, kind="stable")
-        rare = np.zeros(len(counts), bool)
-        rare[order[np.cumsum(led[order]) <= most]] = True
-        kept = {place for place, gram in number.items() if rare[gram] and counts[gram]}
-        for item, words in enumerate(self.words):
-            own = [number[item, at] for at in range(len(words) - GRAM + 1)]
-            for at in range(max(1, len(own) - WINDOW + 1) if own else 0):
-                held = [place for place in range(at, min(at + WINDOW, len(own))) if counts[own[place]]]
-                if held:
-                    kept.add((item, min(held, key=lambda place: (counts[own[place]], -place))))
-        seeds = [(gram, [place for place in places if place in kept]) for gram, places in zip(self.grams.tolist(), self.places)]
-        seeds = [(gram, places) for gram, places in seeds if places]
-        return Items(self.ids, self.vocabulary, self.words, np.array([gram for gram, _ in seeds], np.int64), [places for _, places in seeds])
-
-
-def _grams(words: np.ndarray, base: int) -> np.ndarray:
-    count = max(len(words) - GRAM + 1, 0)
-    return sum(words[place : place + count] * base ** (GRAM - 1 - place) for place in range(GRAM))
+    def kept_pairs(self, least_share: float) -> np.ndarray:
+        """How many pairs of each item any copy keeps whose words were only changed or left out."""
+        lengths = np.array([len(words) for words in self.words], np.int64)
+        edits = np.floor((1 - least_share) * SAME * lengths / (SAME - CHANGED) + 1e-9).astype(np.int64)
+        return np.maximum(lengths - 1 - 2 * edits, 1)
+
+    def seeds(self, counts: np.ndarray, least_share: float) -> Items:
+        """The same items without the pairs that the documents (``counts``) hold most often: half as many as every copy keeps."""
+        pair = np.repeat(np.arange(len(self.pairs)), np.diff(self.begins))
+        order = np.lexsort((-counts[pair], self.item))
+        sizes = np.bincount(self.item, minlength=len(self.ids))
+        rank = np.empty(len(pair), np.int64)
+        rank[order] = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        rare = rank >= self.kept_pairs(least_share)[self.item] // 2
+        begins = np.concatenate([[0], np.cumsum(np.bincount(pair[rare], minlength=len(self.pairs)))])
+        return Items(self.ids, self.vocabulary, self.words, self.pairs, begins, self.item[rare], self.at[rare])
+
+    def regions(self, starts: np.ndarray, at: np.ndarray, pairs: np.ndarray, least_share: float) -> Iterator[tuple[int, int, int, int]]:
+        """Parts of the texts that hold enough seeds of an item: text, item, and first and last word, merged where they overlap."""
+        places = np.diff(self.begins)[pairs]
+        owner = np.searchsorted(starts, at, side="right") - 1
+        ends = np.cumsum(places)
+        kept, begin = self.kept_pairs(least_share), 0
+        least = kept - kept // 2
+        lengths = np.array([len(words) for words in self.words], np.int64)
+        while begin < len(at):
+            stop = int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + MOST_HITS, side="right"))
+            if stop < len(at):  # whole texts only
+                whole = int(np.searchsorted(owner, owner[stop]))
+                stop = whole if whole > begin else int(np.searchsorted(owner, owner[stop], side="right"))
+            sizes = places[begin:stop]
+            hit = np.repeat(self.begins[pairs[begin:stop]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            text, item = np.repeat(owner[begin:stop], sizes), self.item[hit]
+            shift = np.repeat(at[begin:stop] - starts[owner[begin:stop]], sizes) - self.at[hit]
+            order = np.lexsort((shift, item, text))
+            text, item, shift = text[order], item[order], shift[order]
+            last = np.arange(len(order)) + least[item] - 1
+            inside = np.flatnonzero(last < len(order))
+            last = last[inside]
+            near = (text[last] == text[inside]) & (item[last] == item[inside]) & (shift[last] - shift[inside] <= lengths[item[inside]] // 2)
+            first, last = inside[near], last[near]
+            margin = lengths[item[first]] // 4 + 2
+            low, high = np.maximum(shift[first] - margin, 0), shift[last] + lengths[item[first]] + margin
+            yield from _merged(zip(text[first].tolist(), item[first].tolist(), low.tolist(), high.tolist()))
+            begin = stop
+
+
+def _merged(parts: Iterable[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """Sorted parts of texts, joined where those of the same text and item overlap."""
+    before = None
+    for part in parts:
+        if before and part[:2] == before[:2] and part[2] <= before[3]:
+            before = (*before[:3], max(before[3], part[3]))
+        else:
+            if before:
+                yield before
+            before = part
+    if before:
+        yield before
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -123,42 +157,30 @@ def _most_score(known: np.ndarray) -> int:
     return int((sums - np.minimum.accumulate(sums)).max())
 
 
-def _regions(hits: list[tuple[int, int]], length: int, words: int) -> Iterator[tuple[int, int]]:
-    """Parts of a text to compare, merged where they overlap, for seeds at (position in text, in item)."""
-    margin = length // 4 + 2
-    start = stop = -1
-    for low in sorted({at - place - margin for at, place in hits}):
-        if low > stop and stop >= 0:
-            yield start, stop
-            start = -1
-        start, stop = max(low, 0) if start < 0 else start, min(low + length + 2 * margin, words)
-    yield start, stop
-
-
-def benchmark_blocks(documents: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> Iterator[Items]:
+def benchmark_blocks(
+    documents: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id", item_text: str = "text", least_share: float = 0.5
+) -> Iterator[Items]:
     """The benchmark in blocks of bounded size, each with its seeds.
 
-    N-grams are counted over all documents; each task sends one count for each n-gram of the block, and one of its words.
+    Pairs are counted over all documents; each task sends one count for each pair of the block.
     """
 
     def count(items: Items):
         def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(items.grams) + 1, np.int64)
+            total = np.zeros(len(items.pairs), np.int64)
             for block in text_blocks(batches):
-                words, _, _, grams = items.found(block.column("text"))
-                total += np.bincount(grams, minlength=len(total))
-                total[-1] += len(words)
+                total += np.bincount(items.found(block.column("text"))[3], minlength=len(total))
             seen = np.flatnonzero(total)
-            yield pa.record_batch({"gram": seen, "times": total[seen]})
+            yield pa.record_batch({"pair": seen, "times": total[seen]})
 
         return partial
 
     def finished(rows: list[tuple]) -> Items:
         items, source = Items.of(rows), columns(documents, text=text).select(F.col("text").cast("string"))
-        counts = np.zeros(len(items.grams) + 1, np.int64)
-        for gram, times in source.mapInArrow(count(items), "gram long, times long").groupBy("gram").agg(F.sum("times")).collect():
-            counts[gram] = times
-        return items.seeds(counts[:-1], max(int(counts[-1]) // WORDS_A_PLACE, FEWEST_PLACES))
+        counts = np.zeros(len(items.pairs), np.int64)
+        for pair, times in source.mapInArrow(count(items), "pair long, times long").groupBy("pair").agg(F.sum("times")).collect():
+            counts[pair] = times
+        return items.seeds(counts, least_share)
 
     rows, words = [], 0
     for row in columns(benchmark, item=item_id, text=item_text).where("text is not null").toLocalIterator():
@@ -175,23 +197,22 @@ def matches(text: Column, items: Items, id_type: str, least_share: float = 0.5)
     """An array of the items that the text holds: item_id, score, share, first_word and last_word.
 
     ``share`` is the score of the best alignment in the score of the whole item with itself;
-    ``first_word`` and ``last_word`` count the text's words from 0.  Items with fewer than ``GRAM``
-    words are never found.  Null and empty texts hold nothing.
+    ``first_word`` and ``last_word`` count the text's words from 0.  Items with fewer than ``LEAST_WORDS``
+    words are never found.  The seeds must have been chosen for the same ``least_share`` or a higher one.  Null and empty texts hold nothing.
     """
 
-    def held(words: np.ndarray, hits: dict[int, list[tuple[int, int]]], known: np.ndarray) -> Iterator[dict]:
-        for item, places in sorted(hits.items()):
-            own = items.words[item]
-            least = least_share * SAME * len(own)
-            known[own] = True
-            near = [(start, stop) for start, stop in _regions(places, len(own), len(words)) if _most_score(known[words[start:stop]]) >= least]
-            known[own] = False
-            found = [(*align(own, words[start:stop]), start) for start, stop in near]
-            score, end, start = max(found, key=lambda best: best[0], default=(0, 0, 0))
-            if found and score >= least:
-                size = align(own[::-1], words[start : start + end][::-1])[1]
-                share = score / (SAME * len(own))
-                yield {"item_id": items.ids[item], "score": score, "share": share, "first_word": start + end - size, "last_word": start + end - 1}
+    def held(words: np.ndarray, item: int, parts: list[tuple[int, int]], known: np.ndarray) -> Iterator[dict]:
+        own = items.words[item]
+        least = least_share * SAME * len(own)
+        known[own] = True
+        near = [(start, stop) for start, stop in parts if _most_score(known[words[start:stop]]) >= least]
+        known[own] = False
+        found = [(*align(own, words[start:stop]), start) for start, stop in near]
+        score, end, start = max(found, key=lambda best: best[0], default=(0, 0, 0))
+        if found and score >= least:
+            size = align(own[::-1], words[start : start + end][::-1])[1]
+            share = score / (SAME * len(own))
+            yield {"item_id": items.ids[item], "score": score, "share": share, "first_word": start + end - size, "last_word": start + end - 1}
 
     @F.arrow_udf(f"array<struct<item_id {id_type}, score int, share double, first_word int, last_word int>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -199,13 +220,11 @@ def matches(text: Column, items: Items, id_type: str, least_share: float = 0.5)
         for texts in batches:
             lists: list[list[dict]] = []
             for block in text_blocks([pa.record_batch({"text": texts})]):
-                numbers, starts, at, grams = items.found(block.column("text"))
-                hits: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
-                owners = np.searchsorted(starts, at, side="right") - 1
-                for owner, place, gram in zip(owners.tolist(), at.tolist(), grams.tolist()):
-                    for item, within in items.places[gram]:
-                        hits[owner][item].append((place - int(starts[owner]), within))
-                lists += [list(held(numbers[starts[row] : starts[row + 1]], hits[row], known)) if row in hits else [] for row in range(len(block))]
+                numbers, starts, at, pairs = items.found(block.column("text"))
+                rows: list[list[dict]] = [[] for _ in range(len(block))]
+                for (row, item), parts in groupby(items.regions(starts, at, pairs, least_share), key=lambda part: part[:2]):
+                    rows[row] += held(numbers[starts[row] : starts[row + 1]], item, [part[2:] for part in parts], known)
+                lists += rows
             ids = pa.array(items.ids).type
             kind = kind or pa.list_(pa.struct({"item_id": ids, "score": pa.int32(), "share": pa.float64(), "first_word": pa.int32(), "last_word": pa.int32()}))
             yield pa.array(lists, kind)
@@ -222,7 +241,7 @@ def find_benchmark(
     """
     kind = benchmark.schema[item_id].dataType.simpleString()
     source, found = columns(documents, doc_id=doc_id, text=text), None
-    for items in benchmark_blocks(documents, benchmark, text=text, item_id=item_id, item_text=item_text):
+    for items in benchmark_blocks(documents, benchmark, text=text, item_id=item_id, item_text=item_text, least_share=least_share):
         block = source.select("doc_id", F.explode(matches(F.col("text"), items, kind, least_share)).alias("held")).select("doc_id", "held.*")
         found = block if found is None else found.unionAll(block)
     if found is None:

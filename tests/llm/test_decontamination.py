@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from paymetrics.llm import decontamination
 from paymetrics.llm.decontamination import Items, align, find_benchmark
 
 
@@ -63,9 +66,50 @@ def test_copies_with_few_unchanged_words_in_a_row(spark):
         assert sorted(row.doc_id for row in found) == list(range(len(places)))
 
 
-def test_frequent_ngrams_give_way_to_rare_ones():
-    items = Items.of([(1, "a b c d e f g h")])
-    seeds = lambda counts, most: [int(np.flatnonzero(items.grams == gram)[0]) for gram in items.seeds(np.array(counts), most).grams]
-    assert seeds([9, 9, 9, 9, 9, 9], 54) == [0, 1, 2, 3, 4, 5]
-    assert seeds([9, 0, 9, 9, 1, 9], 1) == [3, 4]
-    assert seeds([0, 0, 0, 0, 0, 0], 54) == []
+def _edited(rng: random.Random, item: list[str], style: str) -> list[str]:
+    """A made-up copy with some words replaced, left out or added."""
+    if style == "every third":
+        return [word if n % 3 else "changed" for n, word in enumerate(item)]
+    copy = []
+    for word in item:
+        chance = rng.random()
+        copy += ["changed"] if chance < 0.12 else [] if chance < 0.2 else [word, "added"] if chance < 0.28 else [word]
+    return copy
+
+
+@pytest.mark.parametrize("least_share", [0.4, 0.6])
+def test_recall_against_aligning_every_pair(spark, least_share):
+    rng = random.Random(11)
+    words = [a + b for a in "bcdfglmnprstvz" for b in ("an", "el", "ir", "os", "ut")]
+    items = [[rng.choice(words) for _ in range(rng.randrange(15, 60))] for _ in range(12)]
+    texts = []
+    for n in range(240):
+        around = [rng.choice(words) for _ in range(rng.randrange(0, 80))]
+        texts.append([*around, *_edited(rng, items[n % 12], "every third" if n % 2 else "mixed"), *around[::-1]])
+    number = {word: n for n, word in enumerate([*words, "changed", "added"])}
+    coded = lambda text: np.array([number[word] for word in text])
+    wanted = {(n, m) for n, text in enumerate(texts) for m, item in enumerate(items) if align(coded(item), coded(text))[0] >= least_share * 2 * len(item)}
+    benchmark = spark.createDataFrame([(m, " ".join(item)) for m, item in enumerate(items)], "item_id long, text string")
+    documents = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in find_benchmark(documents, benchmark, least_share=least_share).collect()}
+    assert found <= wanted and len(wanted) > 60
+    assert len(found) >= 0.98 * len(wanted), (len(found), len(wanted))
+
+
+def test_frequent_pairs_are_no_seeds():
+    items = Items.of([(1, "a b c d e f g h i j"), (2, "a b"), (3, None)])
+    assert items.kept_pairs(0.7).tolist() == [5, 1, 1]
+    seeds = items.seeds(np.array([9, 1, 9, 1, 1, 1, 0, 1, 1]), 0.7)
+    assert seeds.at.tolist() == [1, 3, 4, 5, 6, 7, 8] and len(seeds.pairs) == 9
+
+
+def test_regions_do_not_depend_on_how_much_is_compared_at_once(monkeypatch):
+    rng = random.Random(12)
+    items = Items.of([(n, " ".join(rng.choice("abcdefgh") for _ in range(12))) for n in range(6)])
+    texts = pa.array([" ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(200))) for _ in range(30)])
+    _, starts, at, pairs = items.found(texts)
+    regions = lambda: list(items.regions(starts, at, pairs, 0.5))
+    whole = regions()
+    for most in (1, 100, 5000):
+        monkeypatch.setattr(decontamination, "MOST_HITS", most)
+        assert regions() == whole and len(whole) > 30
