@@ -51,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents that hold a benchmark item, also an edited one."""
     benchmark = table(spark, sf_dir, "benchmark")
     kind, clean = benchmark.schema["item_id"].dataType.simpleString(), docs
-    for items in benchmark_blocks(docs, benchmark):
+    for items in benchmark_blocks(docs, benchmark, least_share=LEAKED_SHARE):
         clean = clean.where(F.size(matches(F.col("text"), items, kind, LEAKED_SHARE)) == 0)
     return clean
 
