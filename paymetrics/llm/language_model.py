@@ -32,6 +32,9 @@ from .blocks import columns, split_words, text_blocks
 END, NOTHING = np.uint64(0x9E3779B97F4A7C15), np.uint32(0)
 #: Logarithms are kept in a byte, in steps of this part of a power of ten.
 STEPS = 20
+#: What a count is worth less in new text, after one or two words: the same everywhere, so that scores
+#: don't depend on how the corpus is cut into shards.
+DISCOUNT = 0.75
 #: Text bytes whose trigrams are counted together before they are sent.
 COUNTED_BYTES = 8 << 20
 #: Trigrams of a shard that wait at least before they are merged with the others.
@@ -89,12 +92,6 @@ def _shards(first: np.ndarray, rest: np.ndarray, bits: int, frequent: np.ndarray
     return (first >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
 
 
-def _discount(times: np.ndarray) -> float:
-    """What each count is worth less in new text, by the numbers of n-grams seen once and twice."""
-    once, twice = int((times == 1).sum()), int((times == 2).sum())
-    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
-
-
 def _log_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The decimal logarithms of sums of numbers given by theirs; ``one`` must be finite."""
     return np.logaddexp(one * np.log(10), other * np.log(10)) / np.log(10)
@@ -108,10 +105,9 @@ def _children(parents: np.ndarray, parent_count: int, times: np.ndarray) -> dict
     """Pointers, back-off weights and probabilities of the nodes whose parents are given in order."""
     number = np.bincount(parents, minlength=parent_count)
     total = np.bincount(parents, times, parent_count)
-    discount = _discount(times)
     level = {f"pointer_{name}": part for name, part in elias_fano.encode(np.concatenate([[0], np.cumsum(number)])).items()}
-    backoff = np.where(number > 0, discount * number / np.maximum(total, 1), 1.0)
-    return level | {"backoff": _code(backoff), "share": _code((times - discount) / total[parents])}
+    backoff = np.where(number > 0, DISCOUNT * number / np.maximum(total, 1), 1.0)
+    return level | {"backoff": _code(backoff), "share": _code((times - DISCOUNT) / total[parents])}
 
 
 def build_shard(first: np.ndarray, rest: np.ndarray, times: np.ndarray) -> dict[str, np.ndarray]:

@@ -48,15 +48,13 @@ def test_scores(spark, monkeypatch, shard_chars):
         base = sum(math.log10((ones[token] + 1) / (ones.total() + len(ones) + 1)) for token in tokens)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in ones for token in tokens))
         assert math.isclose(row.base_score, base, rel_tol=1e-9)
-        if shard_chars == 10**9:
-            assert abs(row.score - plain_score(tokens, trie.discount, ones, pairs, triples)) <= 0.08 * len(tokens)
+        assert abs(row.score - plain_score(tokens, trie.discount, ones, pairs, triples)) <= 0.08 * len(tokens)
 
 
 def plain_score(tokens, discount, ones, pairs, triples) -> float:
     def seen(grams: Counter, context: tuple) -> list[int]:
         return [times for gram, times in grams.items() if gram[:-1] == context]
 
-    less = {grams_name: language_model._discount(np.array(list(grams.values()))) for grams_name, grams in (("pairs", pairs), ("triples", triples))}
     cached: dict = {}
 
     def share(gram: tuple) -> float:
@@ -64,7 +62,7 @@ def plain_score(tokens, discount, ones, pairs, triples) -> float:
             if len(gram) == 1:
                 cached[gram] = (ones[gram[0]] - discount if gram[0] in ones else max(discount * len(ones), 1)) / ones.total()
             else:
-                grams, cut = (pairs, less["pairs"]) if len(gram) == 2 else (triples, less["triples"])
+                grams, cut = pairs if len(gram) == 2 else triples, language_model.DISCOUNT
                 times = seen(grams, gram[:-1])
                 cached[gram] = share(gram[1:]) * (cut * len(times) / sum(times) if times else 1) + ((grams[gram] - cut) / sum(times) if gram in grams else 0)
         return cached[gram]
@@ -87,7 +85,7 @@ def test_frequent_words_are_spread_over_the_shards(spark, monkeypatch):
     for doc_id, row in scored[0].items():
         other = scored[1][doc_id]
         assert (row.n_known, row.base_score) == (other.n_known, other.base_score)
-        assert abs(row.score - other.score) < 0.04 * row.n_tokens
+        assert abs(row.score - other.score) < 0.005 * row.n_tokens
 
 
 def test_nothing_to_learn_from(spark):
