@@ -27,6 +27,8 @@ from .blocks import columns, split_words, text_blocks
 BITS = 64
 #: Probes that share a part's bits are compared pair by pair up to this number; larger groups link through midpoints.
 PAIRED = 64
+#: A probe is a row to shuffle, which costs about as much as so many comparisons.
+PROBE_COST = 16
 #: Fingerprints looked at to choose the parts and thresholds; the choice changes the cost, never the result.
 SAMPLE = 2000
 
@@ -91,7 +93,8 @@ def plan_probes(sample: np.ndarray, rows: int, distance: int) -> list[tuple[list
 
     For each number of parts, dynamic programming over the parts shares out the thresholds.  A
     part's candidates are the share of sampled pairs within its threshold, or what even bits would
-    give if that is more, times all pairs.
+    give if that is more, times all pairs; but no more than ``PAIRED`` a row, as larger groups link
+    through midpoints.
     """
     sample = sample if len(sample) else np.zeros(1, np.uint64)
     one, other = np.triu_indices(len(sample), 1)
@@ -104,7 +107,7 @@ def plan_probes(sample: np.ndarray, rows: int, distance: int) -> list[tuple[list
             for near in range(distance + 1):
                 probes = sum(comb(len(group), flips) for flips in range(near + 1))
                 share = max(float((apart <= near).mean()) if len(apart) else 0, probes / 2 ** len(group))
-                cost[near] = rows * probes + share * rows**2 / 2
+                cost[near] = rows * (PROBE_COST * probes + min(share * rows, PAIRED) / 2)
             step: dict[int, tuple[float, list]] = {}
             for used, (spent, chosen) in states.items():
                 for near, more in cost.items():

@@ -146,12 +146,15 @@ def pack_tightly(
     _cut(source, rank_file, longest, end_id).write.option("compression", "zstd").parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
+    # One row per task, with how many pieces of each length the tasks before it hold.
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     found = pieces.groupBy("task", "length").agg(F.count("*").alias("pieces"))
-    found.withColumn("before", F.coalesce(F.sum("pieces").over(earlier), F.lit(0))).write.parquet(f"{folder}/numbers")
+    numbered = found.withColumn("before", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)))
+    gathered = numbered.groupBy("task").agg(*(F.map_from_entries(F.collect_list(F.struct("length", name))).alias(name) for name in ("pieces", "before")))
+    gathered.write.parquet(f"{folder}/numbers")
     numbers = spark.read.parquet(f"{folder}/numbers")
     counts = np.zeros(longest + 1, np.int64)
-    for length, total in numbers.groupBy("length").agg(F.sum("pieces")).collect():
+    for length, total in numbers.select(F.explode("pieces").alias("length", "pieces")).groupBy("length").agg(F.sum("pieces")).collect():
         counts[length] = total
     plan = plan_packing(counts, longest)
 
@@ -159,8 +162,8 @@ def pack_tightly(
     def place(lengths: pa.Array, number: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(list(map(pa.array, plan.place(lengths.to_numpy(), number.to_numpy()))), ["sequence_id", "offset"])
 
-    numbered = pieces.join(numbers.drop("pieces"), ["task", "length"])
-    placed = numbered.withColumn("place", place("length", F.col("number") + F.col("before")))
+    joined = pieces.join(numbers.select("task", "before"), "task")
+    placed = joined.withColumn("place", place("length", F.col("number") + F.element_at("before", F.col("length"))))
     return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
 
 
