@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymetrics.llm.decontamination import benchmark_blocks, matches
@@ -32,9 +32,12 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages:
     profiles = learn_languages(docs)
     if not profiles.names:  # nothing is labelled: any letter counts
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = docs.withColumn("_language", language_of(F.col("text"), profiles))
-    name, alike = F.col("_language.lang"), (F.col("_language.score") >= LEAST_COSINE) | (F.length("text") < JUDGED_LENGTH)
-    return judged.where((name != UNDETERMINED) & alike & (F.lit(True) if languages is None else name.isin(languages))).select(docs.columns)
+
+    def kept(found: Column) -> Column:
+        alike = (found["score"] >= LEAST_COSINE) | (F.length("text") < JUDGED_LENGTH)
+        return (found["lang"] != UNDETERMINED) & alike & (F.lit(True) if languages is None else found["lang"].isin(languages))
+
+    return docs.where(F.exists(F.array(language_of(F.col("text"), profiles)), kept))  # judges each text once
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
