@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymetrics.functions.time import NS_PER_SECOND, floor_div, ns_to_date
@@ -204,48 +204,43 @@ def mart_totals_reconciliation(
 ) -> DataFrame:
     """Each mart's totals against its input: check_name, expected, actual, passed.
 
-    Every figure is a global aggregate, so the result is one row per check.
+    Every input and every mart is aggregated once, to one row that holds all its figures.
     """
 
-    def count_of(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("long").alias(name))
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
 
-    def sum_of(df: DataFrame, col, name: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("long").alias(name))
+    def figures(df: DataFrame, expected: dict[str, Column] = {}, actual: dict[str, Column] = {}) -> DataFrame:
+        none = F.lit(None).cast("long")
+        row = lambda name, of, held: F.struct(F.lit(name).alias("check_name"), of.cast("long").alias("expected"), held.cast("long").alias("actual"))
+        rows = [row(name, figure, none) for name, figure in expected.items()] + [row(name, none, figure) for name, figure in actual.items()]
+        return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
-    day_totals = failure_opportunity.groupBy("transaction_date").agg(
-        F.sum("failed_payment_value").alias("total"),
+    rows = F.count(F.lit(1))
+    days = failure_opportunity.groupBy("transaction_date").agg(
+        F.sum("failed_transaction_count").alias("declines"),
+        F.sum("failed_payment_value").alias("value"),
         F.max("cumulative_failed_value_share_of_day").alias("top"),
     )
-    positive = day_totals.filter(F.col("total") > 0)
-    checks = [
-        ("merchant_health_total", count_of(txn, "e"), sum_of(merchant_health, "total_transactions", "a")),
-        ("monetization_total", count_of(txn, "e"), sum_of(monetization, "total_transactions", "a")),
-        (
-            "card_auth_eligible",
-            count_of(attempts.filter(F.col("payment_method_type") == "card"), "e"),
-            sum_of(card_auth, "eligible_transactions", "a"),
-        ),
-        ("failure_count", count_of(failures, "e"), sum_of(failure_opportunity, "failed_transaction_count", "a")),
-        (
-            "customer_attempts",
-            count_of(txn.filter(F.col("status").isin(SUCCEEDED, DECLINED)), "e"),
-            sum_of(customer_health, F.col("failure_count") + F.col("successful_payment_count"), "a"),
-        ),
-        (
-            "pareto_days",
-            count_of(positive, "e"),
-            count_of(positive.filter(F.col("top") == F.lit(100).cast("decimal(38,2)")), "a"),
+    positive = F.col("value") > 0
+    customers = customer_health.select((F.col("failure_count") + F.col("successful_payment_count")).alias("attempts"))
+    decisive = F.count_if(F.col("status").isin(SUCCEEDED, DECLINED))
+    found = [
+        figures(txn, {"merchant_health_total": rows, "monetization_total": rows, "customer_attempts": decisive}),
+        figures(attempts, {"card_auth_eligible": F.count_if(F.col("payment_method_type") == "card")}),
+        figures(failures, {"failure_count": rows}),
+        figures(merchant_health, actual={"merchant_health_total": total("total_transactions")}),
+        figures(monetization, actual={"monetization_total": total("total_transactions")}),
+        figures(card_auth, actual={"card_auth_eligible": total("eligible_transactions")}),
+        figures(customers, actual={"customer_attempts": total("attempts")}),
+        figures(
+            days,
+            {"pareto_days": F.count_if(positive)},
+            {"pareto_days": F.count_if(positive & (F.col("top") == 100)), "failure_count": total("declines")},
         ),
     ]
-    # Each figure is a one-row aggregate; line them up per check with a tiny
-    # grouped aggregation rather than joining single rows.
-    rows = []
-    for name, e, a in checks:
-        rows.append(e.select(F.lit(name).alias("check_name"), F.col("e").alias("expected"), F.lit(None).cast("long").alias("actual")))
-        rows.append(a.select(F.lit(name).alias("check_name"), F.lit(None).cast("long").alias("expected"), F.col("a").alias("actual")))
     return (
-        reduce(DataFrame.unionByName, rows)
+        reduce(DataFrame.unionByName, found)
         .groupBy("check_name")
         .agg(F.max("expected").alias("expected"), F.max("actual").alias("actual"))
         .withColumn("passed", F.col("expected") == F.col("actual"))

@@ -577,6 +577,35 @@ def streaming_daily_load(spark, root, store=None):
     return result
 
 
+def live_refund_volume(spark, root, store=None):
+    """Refund volume per payment day, with payments and refunds both read as live feeds.
+
+    Runs twice: the restart from the checkpoint must add nothing."""
+    from paymetrics.sources.raw import table_path
+    from paymetrics.streaming import stream_refund_volume
+
+    configure(spark)
+    store = store or new_work_dir(spark, "refund-volume")
+    feeds = table_path(root, "transactions"), table_path(root, "refunds")
+    for _ in range(2):
+        result = stream_refund_volume(spark, *feeds, f"{store}/totals", f"{store}/checkpoint")
+    return result
+
+
+def overdue_payment_alerts(spark, root, store=None):
+    """Payments without a final outcome within a day, reported from the live event log.
+
+    Runs twice: the restart from the checkpoint must repeat no alert."""
+    from paymetrics.sources.raw import table_path
+    from paymetrics.streaming import watch_overdue_payments
+
+    configure(spark)
+    store = store or new_work_dir(spark, "overdue")
+    for _ in range(2):
+        result = watch_overdue_payments(spark, table_path(root, "payment_events"), store, f"{store}/checkpoint")
+    return result
+
+
 # --------------------------------------------------------------------------- dashboard extras
 
 

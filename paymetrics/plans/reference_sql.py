@@ -1235,6 +1235,36 @@ SELECT * FROM (
 )
 """)
 
+LIVE_REFUND_VOLUME_SQL = with_models("""
+SELECT t.transaction_date AS metric_date, t.currency, count(*) AS matched_refunds,
+  CAST(sum(r.refund_amount) AS DECIMAL(31,2)) AS refund_volume
+FROM stage_transactions t JOIN stage_refunds r ON t.transaction_id = r.transaction_id
+  AND r.refund_created_at BETWEEN t.transaction_created_at AND t.transaction_created_at + INTERVAL 720 HOURS
+WHERE coalesce(t.record_created_at <= t.transaction_created_at + INTERVAL 1080 HOURS, true)
+  AND coalesce(r.record_created_at <= r.refund_created_at + INTERVAL 1080 HOURS, true)
+GROUP BY ALL
+""")
+
+_HOUR_NS = 3_600_000_000_000
+
+OVERDUE_PAYMENT_ALERTS_SQL = f"""
+WITH counted AS (
+  SELECT * FROM payment_events WHERE coalesce(record_created_at - event_created_at <= {48 * _HOUR_NS}, true)
+), intents AS (
+  SELECT object_id AS transaction_id, event_type, event_created_at AS happened_at FROM counted WHERE event_type LIKE 'payment_intent.%'
+), created AS (
+  SELECT transaction_id, min(happened_at) AS created_at, min(happened_at) + {24 * _HOUR_NS} AS deadline_at
+  FROM intents WHERE event_type = 'payment_intent.created' GROUP BY transaction_id
+), timely AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY happened_at DESC, event_type DESC) AS place,
+    bool_or(event_type IN ('payment_intent.succeeded', 'payment_intent.payment_failed', 'payment_intent.canceled'))
+      OVER (PARTITION BY transaction_id) AS settled
+  FROM intents JOIN created USING (transaction_id) WHERE happened_at <= deadline_at
+)
+SELECT transaction_id, created_at, deadline_at, event_type AS last_event_type FROM timely
+WHERE place = 1 AND NOT settled AND deadline_at + {48 * _HOUR_NS} <= (SELECT max(event_created_at) FROM counted)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_transactions": _model("stage_transactions"),
     "stage_customers": _model("stage_customers"),
@@ -1317,4 +1347,6 @@ REFERENCE_SQL: dict[str, str] = {
     "star_subtotals": with_models(STAR_SUBTOTALS_SQL),
     "baseline_drift_report": BASELINE_DRIFT_REPORT_SQL,
     "customer_health_refresh": _model("customer_payment_health"),
+    "live_refund_volume": LIVE_REFUND_VOLUME_SQL,
+    "overdue_payment_alerts": OVERDUE_PAYMENT_ALERTS_SQL,
 }

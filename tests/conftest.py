@@ -31,7 +31,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paymetrics-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paymetrics-tests-"))
     yield session
 
 

@@ -27,6 +27,8 @@ STORED = {
     "publish_merchant_health",
     "incremental_mart_refresh",
     "customer_health_refresh",
+    "live_refund_volume",
+    "overdue_payment_alerts",
 }
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from compare import diff
 from paymetrics.plans.models import Models
 from paymetrics.sources.raw import read_raw, table_path
-from paymetrics.streaming import ingest_events, stream_daily_load
+from paymetrics.streaming import ingest_events, stream_daily_load, stream_refund_volume, watch_overdue_payments
 from paymetrics.streaming.ingest import STREAMED_MONETIZATION_COLUMNS
 
 
@@ -71,3 +73,49 @@ def test_late_refund_restates_its_payment_day(spark, scratch):
     refunds = table(spark, "refunds", {"transaction_id": "a", "amount_minor": 100})
     assert float(stream_daily_load(spark, source, refunds.limit(0), *places).first().refund_volume) == 0
     assert float(stream_daily_load(spark, source, refunds, *places).first().refund_volume) == 1
+
+
+def test_refunds_match_payments_of_either_feed_once(spark, scratch):
+    from rows import ns, table
+
+    day = lambda number, hour=0: ns(dt.datetime(2025, 9, 1, hour) + dt.timedelta(days=number))
+    payments, refunds = f"{scratch}/payments", f"{scratch}/refunds"
+    args = (payments, refunds, f"{scratch}/totals", f"{scratch}/ckpt")
+    found = lambda: sorted((str(r.metric_date), r.matched_refunds, float(r.refund_volume)) for r in stream_refund_volume(spark, *args).collect())
+    paid = lambda *rows: table(spark, "transactions", *rows).coalesce(1).write.mode("append").parquet(payments)
+    returned = lambda *rows: table(spark, "refunds", *rows).coalesce(1).write.mode("append").parquet(refunds)
+
+    paid({"transaction_id": "a", "transaction_created_at": day(0)})
+    returned(  # b's payment comes later; the third is too long after its payment, the fourth before it
+        {"transaction_id": "a", "refund_created_at": day(30), "amount_minor": 100},
+        {"transaction_id": "b", "refund_created_at": day(3), "amount_minor": 200},
+        {"transaction_id": "a", "refund_created_at": day(30, 1), "amount_minor": 400},
+        {"transaction_id": "a", "refund_created_at": day(-1), "amount_minor": 800},
+    )
+    assert found() == [("2025-09-01", 1, 1.0)]
+    paid({"transaction_id": "b", "transaction_created_at": day(2)})
+    assert found() == found() == [("2025-09-01", 1, 1.0), ("2025-09-03", 1, 2.0)]
+
+
+def test_each_overdue_payment_is_reported_once(spark, scratch):
+    from rows import ns, table
+
+    hour = lambda number: ns(dt.datetime(2025, 9, 1)) + number * 3_600_000_000_000
+    feed = f"{scratch}/events"
+
+    def alerts(*events):
+        """Alerts after these events (payment, kind, hour) arrived in one more file."""
+        if events:
+            rows = [{"event_id": f"{e}", "object_id": e[0], "event_type": e[1], "event_created_at": hour(e[2])} for e in events]
+            table(spark, "payment_events", *rows).coalesce(1).write.mode("append").parquet(feed)
+        found = watch_overdue_payments(spark, feed, f"{scratch}/store", f"{scratch}/ckpt", max_files_per_trigger=1)
+        return sorted((r.transaction_id, r.deadline_at, r.last_event_type) for r in found.collect())
+
+    created, action, paid, refunded = "payment_intent.created", "payment_intent.requires_action", "payment_intent.succeeded", "refund.created"
+    assert alerts(("stuck", created, 0), ("stuck", created, 0), ("stuck", action, 1), ("late", created, 2), ("fine", created, 2)) == []
+    assert alerts(("fine", paid, 26), ("late", paid, 27), ("unknown", action, 5)) == []
+    stuck, late = ("stuck", hour(24), action), ("late", hour(26), created)
+    assert alerts(("x", refunded, 72)) == [stuck]  # any event moves the clock
+    assert alerts(("x", refunded, 74), ("stuck", paid, 73)) == [late, stuck]
+    assert alerts(("stuck", created, 0), ("y", refunded, 400)) == [late, stuck]  # a repeated delivery
+    assert alerts() == [late, stuck]
