@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymetrics.operators.audits import EVENT_STATUS
+from paymetrics.operators.audits import EVENT_STATUS, latest_rows
 
 
 def merchant_attribute_history(txn: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -122,3 +122,32 @@ def payment_state_replay(events: DataFrame) -> DataFrame:
             "unreadable_events",
         )
     )
+
+
+#: What a customer snapshot history follows.
+TRACKED = ("customer_segment", "customer_value_segment", "risk_level", "account_status")
+
+
+def snapshot_changes(known: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers that a new snapshot shows with other values than ``known``, for the first time, again, or no more.
+
+    ``known`` holds the changes of all earlier snapshots: customer_id, snapshot_date, present and the
+    tracked values.  ``customers`` is the staged snapshot; of repeated ids the latest row counts.
+    """
+    state = F.struct("present", *TRACKED)
+    before = known.groupBy("customer_id").agg(F.max_by(state, "snapshot_date").alias("before"))
+    now = latest_rows(customers, "customer_id").withColumn("present", F.lit(True)).select("customer_id", state.alias("now"))
+    absent = F.struct(F.lit(False).alias("present"), *(F.lit(None).cast("string").alias(name) for name in TRACKED))
+    both = before.join(now, "customer_id", "full").select("customer_id", *(F.coalesce(side, absent).alias(side) for side in ("before", "now")))
+    return both.where(~F.col("before").eqNullSafe(F.col("now"))).select("customer_id", "now.*")
+
+
+def customer_versions(changes: DataFrame) -> DataFrame:
+    """Each customer's versions with the dates between which they held, from the stored changes."""
+    in_order = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    until = F.lead("snapshot_date").over(in_order)
+    return (
+        changes.withColumns({"valid_to": until, "version": F.sum(F.col("present").cast("int")).over(in_order).cast("int")})
+        .where("present")
+        .select("customer_id", "version", *TRACKED, F.col("snapshot_date").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    )
