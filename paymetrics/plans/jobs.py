@@ -753,3 +753,12 @@ def customer_health_refresh(spark, root, day: dt.date = dt.date(2026, 8, 1), sto
     storage.publish(Models(spark, storage.stored_raw(spark, store)).customer_payment_health, mart, ["transaction_date"])
     storage.land_and_load_day(spark, {"transactions": payments}, store, day)
     return build.refresh_customer_health(spark, store, mart, day)
+
+
+def erase_customers(spark, root, store: str | None = None):
+    """Load the raw tables into a store and erase the persons who left from it."""
+    from paymetrics.plans.erasure import erase_customers
+
+    raw, store = _raw(spark, root), store or new_work_dir(spark, "erasure")
+    build.load_tables({table: raw[table] for table in (*ENTITY_TABLES, *FACT_TABLES)}, store)
+    return erase_customers(spark, store)

@@ -1265,6 +1265,25 @@ SELECT transaction_id, created_at, deadline_at, event_type AS last_event_type FR
 WHERE place = 1 AND NOT settled AND deadline_at + {48 * _HOUR_NS} <= (SELECT max(event_created_at) FROM counted)
 """
 
+ERASE_CUSTOMERS_SQL = f"""
+WITH persons AS (
+  SELECT customer_unique_id FROM customers GROUP BY 1 HAVING bool_and(coalesce({_low('account_status')} = 'closed', false))
+), gone AS (
+  SELECT customer_id FROM customers WHERE customer_unique_id IN (FROM persons)
+), methods AS (
+  SELECT payment_method_id FROM payment_methods WHERE customer_id IN (FROM gone)
+)
+SELECT 'customers' AS table_name, count(*) AS rows_before,
+  count(*) FILTER (WHERE customer_id IN (FROM gone)) AS rows_removed, 0::BIGINT AS rows_changed FROM customers
+UNION ALL
+SELECT 'payment_methods', count(*), count(*) FILTER (WHERE customer_id IN (FROM gone)), 0 FROM payment_methods
+UNION ALL
+SELECT 'transactions', count(*), 0, count(*) FILTER (WHERE customer_id IN (FROM gone) OR payment_method_id IN (FROM methods))
+FROM transactions
+UNION ALL
+SELECT 'payment_events', count(*), 0, count(*) FILTER (WHERE customer_id IN (FROM gone)) FROM payment_events
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_transactions": _model("stage_transactions"),
     "stage_customers": _model("stage_customers"),
@@ -1347,6 +1366,7 @@ REFERENCE_SQL: dict[str, str] = {
     "star_subtotals": with_models(STAR_SUBTOTALS_SQL),
     "baseline_drift_report": BASELINE_DRIFT_REPORT_SQL,
     "customer_health_refresh": _model("customer_payment_health"),
+    "erase_customers": ERASE_CUSTOMERS_SQL,
     "live_refund_volume": LIVE_REFUND_VOLUME_SQL,
     "overdue_payment_alerts": OVERDUE_PAYMENT_ALERTS_SQL,
 }

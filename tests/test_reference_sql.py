@@ -27,6 +27,7 @@ STORED = {
     "publish_merchant_health",
     "incremental_mart_refresh",
     "customer_health_refresh",
+    "erase_customers",
     "live_refund_volume",
     "overdue_payment_alerts",
 }
