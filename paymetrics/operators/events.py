@@ -143,6 +143,19 @@ def payment_parties(raw_txn: DataFrame) -> DataFrame:
     )
 
 
+def _no_unknown_parent(adjustments: DataFrame, raw_txn: DataFrame) -> DataFrame:
+    """One row if every adjustment's payment is known; else reading it fails.
+
+    Joined to the events, it is read before any of them: a check on the events
+    themselves would miss those that a later filter or limit leaves out.
+    """
+    unknown = adjustments.join(raw_txn, "transaction_id", "left_anti")
+    found = unknown.agg(F.count(F.lit(1)).alias("unknown_parents"), F.min("transaction_id").alias("first_unknown"))
+    message = F.concat(F.lit("unknown parent payment: "), F.coalesce(F.col("first_unknown"), F.lit("null")))
+    failure = F.raise_error(message).cast("boolean")
+    return found.filter(F.when(F.col("unknown_parents") > 0, failure).otherwise(True))
+
+
 def adjustment_events(
     raw_refunds: DataFrame,
     raw_disputes: DataFrame,
@@ -150,12 +163,14 @@ def adjustment_events(
     api_version: str = "synthetic-v1",
     livemode: bool = False,
     source_system: str = "synthetic",
+    strict: bool = True,
 ) -> DataFrame:
     """One event per refund row and per dispute row, with the parent's parties.
 
-    Payload strings are as delivered.  A refund or dispute whose parent
-    payment is unknown makes the job fail, whatever is read of the result, so
-    no partial event log is ever produced.  Only payments that have a refund
+    Payload strings are as delivered.  If ``strict``, a refund or dispute
+    whose parent payment is unknown makes the job fail, whatever is read of
+    the result, so no partial event log is ever produced; otherwise its event
+    stays, with null customer and merchant.  Only payments that have a refund
     or dispute are looked up.
     """
     refunds = raw_refunds.select(
@@ -186,12 +201,10 @@ def adjustment_events(
     )
     adjustments = refunds.unionByName(disputes)
     parents = raw_txn.join(adjustments.select("transaction_id"), "transaction_id", "left_semi")
-    parties = payment_parties(parents).withColumn("__known", F.lit(True))
-    joined = adjustments.join(parties, "transaction_id", "left")
-    unknown = F.concat(F.lit("unknown parent payment: "), F.coalesce(F.col("transaction_id"), F.lit("null")))
-    # In a filter, as Spark leaves out columns that nobody reads.
-    checked = joined.filter(F.when(F.col("__known").isNull(), F.raise_error(unknown).cast("boolean")).otherwise(True))
-    return _with_envelope(checked, api_version, livemode, source_system)
+    joined = adjustments.join(payment_parties(parents), "transaction_id", "left")
+    if strict:
+        joined = joined.crossJoin(F.broadcast(_no_unknown_parent(adjustments, raw_txn)))
+    return _with_envelope(joined, api_version, livemode, source_system)
 
 
 def event_log(
@@ -212,15 +225,22 @@ def event_log(
 
 
 def event_log_daily(
-    raw_txn: DataFrame, raw_refunds: DataFrame, raw_disputes: DataFrame, day: dt.date, **envelope
+    raw_txn: DataFrame,
+    raw_refunds: DataFrame,
+    raw_disputes: DataFrame,
+    day: dt.date,
+    strict: bool = True,
+    **envelope,
 ) -> DataFrame:
     """The event log of UTC ``day``: its payments' events (even past midnight)
-    and events of refunds and disputes created that day."""
+    and events of refunds and disputes created that day (``strict`` as in
+    ``adjustment_events``)."""
     lifecycle = payment_events(raw_txn.filter(on_day("transaction_created_at", day)), **envelope)
     adjustments = adjustment_events(
         raw_refunds.filter(on_day("refund_created_at", day)),
         raw_disputes.filter(on_day("dispute_created_at", day)),
         raw_txn,
+        strict=strict,
         **envelope,
     )
     return event_log(lifecycle, adjustments, day)
