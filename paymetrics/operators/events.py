@@ -137,9 +137,13 @@ def payment_events(
 
 
 def payment_parties(raw_txn: DataFrame) -> DataFrame:
-    """One row per payment id with its customer and merchant (taken once per id)."""
-    return raw_txn.groupBy("transaction_id").agg(
-        F.min("customer_id").alias("customer_id"), F.min("merchant_id").alias("merchant_id")
+    """One row per payment id with the customer and merchant of its latest version.
+
+    That is its row with the highest ``data_version``, where null is lowest.
+    """
+    latest = F.max(F.struct("data_version", "customer_id", "merchant_id")).alias("latest")
+    return raw_txn.groupBy("transaction_id").agg(latest).select(
+        "transaction_id", "latest.customer_id", "latest.merchant_id"
     )
 
 

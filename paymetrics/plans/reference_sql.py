@@ -841,8 +841,8 @@ PAYMENT_LIFECYCLE_EVENTS_SQL = _lifecycle()
 
 def _adjustments(refund_where: str = "", dispute_where: str = "") -> str:
     return f"""
-WITH parents AS (SELECT transaction_id, min(customer_id) AS customer_id, min(merchant_id) AS merchant_id
-                 FROM transactions GROUP BY transaction_id),
+WITH parents AS (SELECT transaction_id, customer_id, merchant_id FROM transactions
+                 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY data_version DESC NULLS LAST) = 1),
 a AS (
   SELECT 'refund.created' AS event_type, 'refund' AS object_type, refund_id AS object_id, transaction_id,
     refund_created_at AS ts_ns,
@@ -859,6 +859,8 @@ FROM a LEFT JOIN parents p ON a.transaction_id = p.transaction_id
 """
 
 
+ADJUSTMENT_EVENTS_SQL = _adjustments()
+
 _LAST_DAY = "(SELECT max(transaction_date) FROM stage_transactions)"
 
 
@@ -1339,6 +1341,7 @@ REFERENCE_SQL: dict[str, str] = {
     "refundable_payments": with_models(REFUNDABLE_PAYMENTS_SQL),
     "disputable_payments": with_models(DISPUTABLE_PAYMENTS_SQL),
     "payment_lifecycle_events": PAYMENT_LIFECYCLE_EVENTS_SQL,
+    "adjustment_events": ADJUSTMENT_EVENTS_SQL,
     "event_log_daily": with_models(EVENT_LOG_DAILY_SQL),
     "read_raw_tables": READ_RAW_TABLES_SQL,
     "table_row_counts": TABLE_ROW_COUNTS_SQL,

@@ -81,3 +81,14 @@ def test_strict_run_fails_whatever_part_is_read(spark):
     for read in (known.count, disputes.collect, adjusted.limit(1).collect, adjusted.isEmpty):
         with pytest.raises(Exception, match="unknown parent payment"):
             read()
+
+
+def test_parties_are_those_of_the_latest_payment_version(spark):
+    txn = table(
+        spark, "transactions",
+        {"customer_id": "cus_a", "merchant_id": "mer_z", "data_version": None},
+        {"customer_id": "cus_c", "merchant_id": "mer_b", "data_version": 2},
+        {"customer_id": "cus_b", "merchant_id": "mer_c", "data_version": 1},
+    )
+    got = events.adjustment_events(table(spark, "refunds", {}), table(spark, "disputes", {}), txn).collect()
+    assert [(r.customer_id, r.merchant_id) for r in got] == [("cus_c", "mer_b")] * 2
